@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylake.operators import cleaning
-from staylake.plans import kpis
-from staylake.sources.tables import read_table
+from staylake.operators import cleaning, normalize, profiling, quality, sketches, versions
+from staylake.plans import kpis, metrics
+from staylake.schemas import DATE_COLUMNS
+from staylake.sources.tables import read_table, read_tables
 
 
 def _curated(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -115,3 +116,198 @@ def avg_booking_duration(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.repeat_customers(curated_bookings(spark, source_dir))
+
+
+# --- date normalization -----------------------------------------------------
+
+def normalize_apartment_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listing creation dates: strict d/M/yyyy text rewritten as ISO text, else NULL."""
+    return normalize.normalize_dates(read_table(spark, source_dir, "apartments"),
+                                     DATE_COLUMNS["apartments"], strict=True)
+
+
+def normalize_booking_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Booking, check-in and check-out dates: lenient day-first text rewritten as ISO text."""
+    return normalize.normalize_dates(read_table(spark, source_dir, "bookings"),
+                                     DATE_COLUMNS["bookings"])
+
+
+def normalize_viewing_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """View times: lenient day-first text rewritten as ISO dates."""
+    return normalize.normalize_dates(read_table(spark, source_dir, "user_viewing"),
+                                     DATE_COLUMNS["user_viewing"])
+
+
+def unparsed_date_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per table and date column: values missing after normalization, and the row count."""
+    return normalize.unparsed_counts({
+        "apartments": (normalize_apartment_dates(spark, source_dir), DATE_COLUMNS["apartments"]),
+        "bookings": (normalize_booking_dates(spark, source_dir), DATE_COLUMNS["bookings"]),
+        "user_viewing": (normalize_viewing_dates(spark, source_dir), DATE_COLUMNS["user_viewing"]),
+    })
+
+
+# --- versions ---------------------------------------------------------------
+
+def listing_latest_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current state of each listing: latest modification time, then highest price."""
+    return versions.latest_version(read_table(spark, source_dir, "apartments"), "id",
+                                   ["last_modified_timestamp", "price"])
+
+
+def booking_latest_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current state of each booking: latest update time, then greatest status text."""
+    return versions.latest_version(read_table(spark, source_dir, "bookings"), "booking_id",
+                                   ["updated_at", "booking_status"])
+
+
+def booking_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often a booking's status changes from one value to another between versions."""
+    return versions.status_transitions(read_table(spark, source_dir, "bookings"))
+
+
+# --- quality ----------------------------------------------------------------
+
+def orphan_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bookings pointing to a listing id absent from the listings table."""
+    return quality.orphan_bookings(read_table(spark, source_dir, "bookings"),
+                                   read_table(spark, source_dir, "apartments"))
+
+
+def reversed_stays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bookings whose check-out date lies before the check-in date."""
+    return quality.reversed_stays(read_table(spark, source_dir, "bookings"))
+
+
+def attribute_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listing ids whose attribute rows disagree, with the differing columns."""
+    return quality.attribute_conflicts(read_table(spark, source_dir, "apartment_attributes"))
+
+
+def bookings_with_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each booking paired with the city of every attribute row of its listing."""
+    return quality.bookings_with_city(read_table(spark, source_dir, "bookings"),
+                                      read_table(spark, source_dir, "apartment_attributes"))
+
+
+# --- booking metrics --------------------------------------------------------
+
+def next_booking_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.next_booking_gap(curated_bookings(spark, source_dir))
+
+
+def total_bookings_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.total_bookings_per_user(curated_bookings(spark, source_dir))
+
+
+def weekly_bookings_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.weekly_bookings_by_year(curated_bookings(spark, source_dir))
+
+
+def repeat_customer_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.repeat_customer_share(curated_bookings(spark, source_dir))
+
+
+def user_rebooking_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.user_rebooking_streaks(curated_bookings(spark, source_dir))
+
+
+def double_booked_nights(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.double_booked_nights(curated_bookings(spark, source_dir))
+
+
+def listing_monthly_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.listing_monthly_occupancy(curated_bookings(spark, source_dir))
+
+
+def city_weekly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.city_weekly_revenue(curated_bookings(spark, source_dir),
+                                       curated_apartment_attributes(spark, source_dir))
+
+
+def table_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last five bookings rows by booking key."""
+    return metrics.table_preview(read_table(spark, source_dir, "bookings"))
+
+
+# --- listing metrics --------------------------------------------------------
+
+def city_listing_price_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.city_listing_price_stats(read_table(spark, source_dir, "apartments"),
+                                            read_table(spark, source_dir, "apartment_attributes"))
+
+
+def approx_listing_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.approx_listing_price_quantiles(read_table(spark, source_dir, "apartments"),
+                                                  read_table(spark, source_dir, "apartment_attributes"))
+
+
+# --- viewing metrics --------------------------------------------------------
+
+def listing_views_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.listing_views_weekly(read_table(spark, source_dir, "user_viewing"))
+
+
+def wishlist_rate_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.wishlist_rate_by_city(read_table(spark, source_dir, "user_viewing"),
+                                         read_table(spark, source_dir, "apartment_attributes"))
+
+
+def view_to_booking_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.view_to_booking_conversion(read_table(spark, source_dir, "user_viewing"),
+                                              read_table(spark, source_dir, "bookings"))
+
+
+def user_engagement_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.user_engagement_summary(read_table(spark, source_dir, "user_viewing"),
+                                           read_table(spark, source_dir, "bookings"))
+
+
+def late_view_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.late_view_events(read_table(spark, source_dir, "user_viewing"))
+
+
+def user_viewing_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.user_viewing_sessions(read_table(spark, source_dir, "user_viewing"))
+
+
+def approx_distinct_viewers_per_listing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_distinct_viewers_per_listing(read_table(spark, source_dir, "user_viewing"))
+
+
+def approx_weekly_distinct_viewers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_weekly_distinct_viewers(read_table(spark, source_dir, "user_viewing"))
+
+
+def approx_top_viewed_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.top_viewed_listings(read_table(spark, source_dir, "user_viewing"))
+
+
+# --- profiles ---------------------------------------------------------------
+
+def _sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return read_tables(spark, source_dir)
+
+
+def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.column_profile(_sources(spark, source_dir))
+
+
+def null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.null_counts(_sources(spark, source_dir))
+
+
+def columns_with_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.columns_with_nulls(_sources(spark, source_dir))
+
+
+def numeric_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.numeric_profile(_sources(spark, source_dir))
+
+
+def categorical_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.categorical_profile(_sources(spark, source_dir))
+
+
+def profile_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.profile_table(_sources(spark, source_dir))

@@ -69,8 +69,9 @@ def with_session_start(df: DataFrame, keys: Sequence[str], time_col: str, bucket
         "__start", F.when(F.col("__prev").isNull() | ~continues(F.col("__prev"), t), t)
     ).drop("__prev").withColumn(_B, bucket)
 
+    # A range frame gives rows with equal times the same running value.
     running_w = (Window.partitionBy(*keys, _B).orderBy(t)
-                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+                 .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     starts = starts.withColumn("__local_start", F.max("__start").over(running_w))
 
     summary = starts.groupBy(*keys, _B).agg(F.max("__start").alias("__bucket_start"))
