@@ -10,10 +10,14 @@ fresh workspace folder under the session's checkpoint directory (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylake.operators import cleaning, normalize, profiling, quality, sketches, versions
-from staylake.plans import kpis, metrics
-from staylake.schemas import DATE_COLUMNS
+from staylake.plans import kpis, layers, metrics
+from staylake.schemas import DATE_COLUMNS, SOURCE_TABLES
+from staylake.session import workspace
+from staylake.sources.csv import export_single_csv, read_csv_inferred, read_csv_text
+from staylake.sources.store import TableStore
 from staylake.sources.tables import read_table, read_tables
 
 
@@ -311,3 +315,91 @@ def categorical_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def profile_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.profile_table(_sources(spark, source_dir))
+
+
+# --- layered jobs -------------------------------------------------------------
+
+def _stage_frame(spark: SparkSession, results) -> DataFrame:
+    return layers.stage_report(spark, results)
+
+
+def _landed(spark: SparkSession, source_dir: str, name: str,
+            tables: tuple[str, ...] = SOURCE_TABLES) -> tuple[layers.Warehouse, list]:
+    wh = layers.Warehouse.at(spark, workspace(spark, name))
+    return wh, layers.extract_source_tables(read_tables(spark, source_dir, tables), wh.landing)
+
+
+def extract_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Snapshot the four source tables to landing CSV; rows and status per table."""
+    _, results = _landed(spark, source_dir, "extract")
+    return spark.createDataFrame([(r.table_name, r.rows_read, r.status) for r in results],
+                                 "table_name string, row_count bigint, status string")
+
+
+def build_raw_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the source tables, then type them into the raw layer; rows read and written."""
+    wh, _ = _landed(spark, source_dir, "raw")
+    return _stage_frame(spark, layers.build_raw_layer(wh.landing, wh.raw))
+
+
+def build_curated_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the source tables, then clean and type them into the curated layer."""
+    wh, _ = _landed(spark, source_dir, "curated")
+    return _stage_frame(spark, layers.build_curated_layer(wh.landing, wh.curated))
+
+
+def build_presentation_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land and curate the source tables, then publish the seven KPI tables; rows per KPI."""
+    wh, _ = _landed(spark, source_dir, "presentation")
+    layers.build_curated_layer(wh.landing, wh.curated)
+    results = layers.build_presentation_layer(wh.curated, wh.presentation)
+    return spark.createDataFrame([(r.table_name, r.rows_written) for r in results],
+                                 "table_name string, row_count bigint")
+
+
+def run_all_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All four stages in order; rows written per layer and table."""
+    wh = layers.Warehouse.at(spark, workspace(spark, "warehouse"))
+    report = layers.run_all_layers(read_tables(spark, source_dir), wh)
+    return spark.createDataFrame(report, "layer string, table_name string, row_count bigint")
+
+
+def landing_bookings_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The landing CSV of bookings read back with every column as text."""
+    wh, _ = _landed(spark, source_dir, "landing-bookings", ("bookings",))
+    return wh.landing.read("bookings", reader=read_csv_text)
+
+
+def typed_csv_read(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The landing CSV of bookings read back with column types guessed from the values."""
+    wh, _ = _landed(spark, source_dir, "typed-csv", ("bookings",))
+    return wh.landing.read("bookings", reader=read_csv_inferred)
+
+
+def export_cleaned_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date-normalized bookings exported as one headered CSV file, read back as text."""
+    store = TableStore(spark, workspace(spark, "export"))
+    store.write("bookings", normalize_booking_dates(spark, source_dir), writer=export_single_csv)
+    return store.read("bookings", reader=read_csv_text)
+
+
+def booking_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validate every booking: valid rows and quarantined rows (with a reason) are
+    written as two tables; the result is both read back, reason NULL when valid."""
+    store = TableStore(spark, workspace(spark, "quarantine"))
+    checked = quality.classify_bookings(read_table(spark, source_dir, "bookings"),
+                                        read_table(spark, source_dir, "apartments")).checkpoint()
+    store.write_group({
+        "bookings": checked.filter(F.col("reason").isNull()).drop("reason"),
+        "bookings_quarantine": checked.filter(F.col("reason").isNotNull()),
+    })
+    valid = store.read("bookings").withColumn("reason", F.lit(None).cast("string"))
+    return valid.unionByName(store.read("bookings_quarantine"))
+
+
+def listing_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validity intervals of every listing version, written as a history table."""
+    store = TableStore(spark, workspace(spark, "price-history"))
+    store.write("listing_price_history",
+                versions.price_history(read_table(spark, source_dir, "apartments")))
+    return store.read("listing_price_history")
