@@ -16,11 +16,14 @@ the same code works on HDFS, object stores and local disks.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _new_snapshot_id() -> str:
@@ -106,3 +109,104 @@ class TableStore:
         if reader is None:
             return self.spark.read.format(self.fmt).load(path)
         return reader(self.spark, path)
+
+
+class BucketedTable:
+    """A keyed table stored in hash buckets, updated bucket by bucket.
+
+    Rows live in ``<root>/data/<snapshot>/__bucket=<k>/``.  A snapshot's manifest,
+    ``<root>/_manifests/<snapshot>.json``, maps every bucket to the data folder
+    that currently holds it, plus the ids of the batches applied so far.  An
+    update rewrites only the buckets its rows touch and then publishes one new
+    manifest, so readers see the old table or the new one, never a mix, and
+    the untouched buckets are not copied.
+    """
+
+    BUCKET = "__bucket"
+
+    def __init__(self, spark: SparkSession, root: str, key: list[str], buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = list(key)
+        self.buckets = buckets
+        sc = spark.sparkContext
+        self._jvm = sc._jvm
+        self._Path = self._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(sc._jsc.hadoopConfiguration())
+
+    def bucket_of(self) -> Column:
+        """The bucket of a row: a hash of the key columns modulo the bucket count."""
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
+
+    # -- manifests ---------------------------------------------------------------
+    def _manifest_dir(self) -> str:
+        return f"{self.root}/_manifests"
+
+    def latest_manifest(self) -> dict | None:
+        d = self._Path(self._manifest_dir())
+        if not self._fs.exists(d):
+            return None
+        names = sorted(s.getPath().getName() for s in self._fs.listStatus(d))
+        if not names:
+            return None
+        stream = self._fs.open(self._Path(f"{self._manifest_dir()}/{names[-1]}"))
+        try:
+            text = self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return json.loads(text)
+
+    def _publish(self, manifest: dict, snapshot: str) -> None:
+        out = self._fs.create(self._Path(f"{self._manifest_dir()}/{snapshot}.json"), False)
+        try:
+            out.write(bytearray(json.dumps(manifest, sort_keys=True).encode("utf-8")))
+        finally:
+            out.close()
+
+    def applied(self) -> set[str]:
+        m = self.latest_manifest()
+        return set(m["applied"]) if m else set()
+
+    # -- reading -----------------------------------------------------------------
+    def read(self, only_buckets: list[int] | None = None) -> DataFrame | None:
+        """The current rows (optionally only some buckets), without the bucket column."""
+        m = self.latest_manifest()
+        if m is None:
+            return None
+        wanted = m["buckets"] if only_buckets is None else {
+            k: v for k, v in m["buckets"].items() if int(k) in set(only_buckets)}
+        paths = [f"{v}/{self.BUCKET}={k}" for k, v in sorted(wanted.items())]
+        schema = StructType.fromJson(json.loads(m["schema"]))
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    # -- writing -----------------------------------------------------------------
+    def replace_buckets(self, rows: DataFrame, touched: list[int], batch_id: str | None = None) -> None:
+        """Publish ``rows`` as the full content of the ``touched`` buckets.
+
+        Every row must belong to a touched bucket.  A touched bucket without rows
+        becomes empty.  ``batch_id`` is recorded in the manifest.
+        """
+        snapshot = _new_snapshot_id()
+        data = f"{self.root}/data/{snapshot}"
+        old = self.latest_manifest() or {"buckets": {}, "applied": [], "schema": None}
+        with_bucket = rows.withColumn(self.BUCKET, self.bucket_of())
+        # No shuffle by bucket: each task writes its own rows of every bucket it
+        # holds, so a large bucket is still written by many tasks.
+        with_bucket.write.mode("errorifexists").partitionBy(self.BUCKET).parquet(data)
+        written = {int(s.getPath().getName().split("=")[1])
+                   for s in self._fs.listStatus(self._Path(data))
+                   if s.getPath().getName().startswith(f"{self.BUCKET}=")}
+        buckets = dict(old["buckets"])
+        for k in touched:
+            if k in written:
+                buckets[str(k)] = data
+            else:
+                buckets.pop(str(k), None)
+        stray = written - set(touched)
+        if stray:
+            raise ValueError(f"rows outside the touched buckets: {sorted(stray)[:5]}")
+        applied = list(old["applied"]) + ([batch_id] if batch_id else [])
+        self._publish({"buckets": buckets, "applied": applied,
+                       "schema": old["schema"] or rows.schema.json()}, snapshot)
