@@ -124,18 +124,23 @@ class BucketedTable:
 
     BUCKET = "__bucket"
 
-    def __init__(self, spark: SparkSession, root: str, key: list[str], buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, key: list[str], buckets: int = 64,
+                 bucket_expr: Column | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = list(key)
         self.buckets = buckets
+        self._bucket_expr = bucket_expr
         sc = spark.sparkContext
         self._jvm = sc._jvm
         self._Path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(sc._jsc.hadoopConfiguration())
 
     def bucket_of(self) -> Column:
-        """The bucket of a row: a hash of the key columns modulo the bucket count."""
+        """The bucket of a row: a hash of the key columns modulo the bucket count,
+        or the given bucket expression (for example a day number)."""
+        if self._bucket_expr is not None:
+            return self._bucket_expr.cast("int")
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
 
     # -- manifests ---------------------------------------------------------------
