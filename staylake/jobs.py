@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.operators import cleaning, normalize, profiling, quality, sketches, versions
-from staylake.plans import kpis, layers, metrics
+from staylake.plans import kpis, layers, metrics, model
 from staylake.schemas import DATE_COLUMNS, SOURCE_TABLES
 from staylake.session import workspace
 from staylake.sources.csv import export_single_csv, read_csv_inferred, read_csv_text
@@ -403,3 +403,11 @@ def listing_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
     store.write("listing_price_history",
                 versions.price_history(read_table(spark, source_dir, "apartments")))
     return store.read("listing_price_history")
+
+
+def booking_cancellation_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cancellation probability of every booking from a model trained on earlier bookings."""
+    feats = model.booking_features(read_table(spark, source_dir, "bookings"),
+                                   read_table(spark, source_dir, "user_viewing"),
+                                   read_table(spark, source_dir, "apartment_attributes"))
+    return model.train_and_score(feats)
