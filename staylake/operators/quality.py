@@ -73,3 +73,28 @@ def bookings_with_city(bookings: DataFrame, attributes: DataFrame) -> DataFrame:
                         "booking_status", "total_price")
     a = attributes.select(F.col("id").alias("__id"), "cityname", "state")
     return b.join(a, b["apartment_id"] == a["__id"], "inner").drop("__id")
+
+
+# Reference SQL (DuckDB dialect) over views named after the source tables.
+def _iso(col: str) -> str:
+    return (f"CASE WHEN regexp_matches(trim({col}), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( |T|$)') "
+            f"THEN CAST(try_strptime(substr(trim({col}), 1, 10), '%Y-%m-%d') AS DATE) END")
+
+
+ORPHAN_BOOKINGS_SQL = """
+SELECT b.* FROM bookings b
+WHERE NOT EXISTS (SELECT 1 FROM apartments a WHERE a.id = b.apartment_id)
+"""
+
+REVERSED_STAYS_SQL = f"""
+SELECT booking_id, user_id, apartment_id, ci AS checkin_date, co AS checkout_date,
+       CAST(ci - co AS INTEGER) AS nights_reversed
+FROM (SELECT *, {_iso('checkin_date')} AS ci, {_iso('checkout_date')} AS co FROM bookings) d
+WHERE co < ci
+"""
+
+BOOKINGS_WITH_CITY_SQL = """
+SELECT b.booking_id, b.user_id, b.apartment_id, b.booking_date, b.booking_status, b.total_price,
+       a.cityname, a.state
+FROM bookings b JOIN apartment_attributes a ON b.apartment_id = a.id
+"""

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from staylake.functions.dates import iso_date, iso_week, iso_year, view_time
 from staylake.functions.flags import is_true, is_wishlisted
-from staylake.operators.cleaning import filter_confirmed
+from staylake.operators.cleaning import (
+    CURATED_ATTRIBUTE_KEYS_SQL,
+    CURATED_BOOKINGS_SQL,
+    _iso_date_sql,
+    filter_confirmed,
+)
 from staylake.operators.ordered import (
     hour_bucket,
     month_bucket,
@@ -287,3 +292,101 @@ def sessionize_views(timed: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -
 def user_viewing_sessions(views: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Sessions per user from the distinct, timed view rows."""
     return sessionize_views(timed_views(views), gap_minutes)
+
+
+# Reference SQL (DuckDB dialect) over views named after the source tables.
+_CB_CTE = f"WITH cb AS ({CURATED_BOOKINGS_SQL})"
+
+TOTAL_BOOKINGS_PER_USER_SQL = f"""
+{_CB_CTE}
+SELECT user_id, count(*) AS total_bookings, count(DISTINCT booking_id) AS distinct_bookings,
+       min(booking_date) AS first_booking, max(booking_date) AS last_booking
+FROM cb GROUP BY 1
+"""
+
+WEEKLY_BOOKINGS_BY_YEAR_SQL = f"""
+{_CB_CTE}
+SELECT CAST(isoyear(booking_date) AS INTEGER) AS iso_year,
+       CAST(weekofyear(booking_date) AS INTEGER) AS week,
+       count(*) AS bookings,
+       count(*) FILTER (WHERE booking_status = 'confirmed') AS confirmed,
+       CAST(coalesce(sum(total_price) FILTER (WHERE booking_status = 'confirmed'), 0)
+            AS DECIMAL(20,2)) AS confirmed_revenue
+FROM cb WHERE booking_date IS NOT NULL GROUP BY 1, 2
+"""
+
+DOUBLE_BOOKED_NIGHTS_SQL = f"""
+{_CB_CTE},
+stays AS (SELECT DISTINCT booking_id, apartment_id, checkin_date, checkout_date FROM cb
+          WHERE booking_status = 'confirmed' AND checkout_date > checkin_date),
+nights AS (SELECT booking_id, apartment_id,
+                  CAST(unnest(generate_series(checkin_date, checkout_date - 1, INTERVAL 1 DAY)) AS DATE) AS night
+           FROM stays)
+SELECT apartment_id, night, CAST(count(DISTINCT booking_id) AS INTEGER) AS stays
+FROM nights GROUP BY 1, 2 HAVING count(DISTINCT booking_id) >= 2
+"""
+
+LISTING_MONTHLY_OCCUPANCY_SQL = f"""
+{_CB_CTE},
+stays AS (SELECT DISTINCT booking_id, apartment_id, checkin_date, checkout_date FROM cb
+          WHERE booking_status = 'confirmed' AND checkout_date > checkin_date),
+nights AS (SELECT DISTINCT apartment_id,
+                  CAST(unnest(generate_series(checkin_date, checkout_date - 1, INTERVAL 1 DAY)) AS DATE) AS night
+           FROM stays)
+SELECT apartment_id, CAST(year(night) AS INTEGER) AS year, CAST(month(night) AS INTEGER) AS month,
+       CAST(count(*) AS INTEGER) AS booked_nights,
+       CAST(max(day(last_day(night))) AS INTEGER) AS days_in_month,
+       count(*) / max(day(last_day(night))) AS occupancy
+FROM nights GROUP BY 1, 2, 3
+"""
+
+CITY_WEEKLY_REVENUE_SQL = f"""
+{_CB_CTE}, cat AS ({CURATED_ATTRIBUTE_KEYS_SQL})
+SELECT cat.cityname, CAST(isoyear(cb.booking_date) AS INTEGER) AS iso_year,
+       CAST(weekofyear(cb.booking_date) AS INTEGER) AS week,
+       count(*) AS bookings, CAST(sum(cb.total_price) AS DECIMAL(20,2)) AS revenue
+FROM cb JOIN cat ON cb.apartment_id = cat.id
+WHERE cb.booking_status = 'confirmed' AND cb.booking_date IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+_ISO_VIEW = _iso_date_sql("viewed_at")
+
+LISTING_VIEWS_WEEKLY_SQL = f"""
+WITH v AS (SELECT *, {_ISO_VIEW} AS d FROM (SELECT DISTINCT * FROM user_viewing) x)
+SELECT apartment_id, CAST(isoyear(d) AS INTEGER) AS iso_year, CAST(weekofyear(d) AS INTEGER) AS week,
+       count(*) AS views, count(DISTINCT user_id) AS viewers,
+       count(*) FILTER (WHERE lower(trim(is_wishlisted)) = 'true') AS wishlisted
+FROM v WHERE d IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+WISHLIST_RATE_BY_CITY_SQL = """
+WITH v AS (SELECT DISTINCT * FROM user_viewing),
+a AS (SELECT DISTINCT id, cityname FROM apartment_attributes WHERE cityname IS NOT NULL)
+SELECT a.cityname, count(*) AS views,
+       count(*) FILTER (WHERE lower(trim(v.is_wishlisted)) = 'true') AS wishlisted,
+       (count(*) FILTER (WHERE lower(trim(v.is_wishlisted)) = 'true')) / count(*) AS rate
+FROM v JOIN a ON v.apartment_id = a.id GROUP BY 1
+"""
+
+LATE_VIEW_EVENTS_SQL = """
+WITH v AS (SELECT DISTINCT * FROM user_viewing),
+t AS (SELECT *, CASE
+        WHEN regexp_matches(trim(viewed_at), '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+          THEN try_strptime(trim(viewed_at), '%Y-%m-%d %H:%M:%S')
+        WHEN regexp_matches(trim(viewed_at), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+          THEN CAST(try_strptime(trim(viewed_at), '%Y-%m-%d') AS TIMESTAMP) END AS view_time
+      FROM v)
+SELECT user_id, apartment_id, view_time, ingested_at,
+       CAST(floor(epoch(ingested_at - view_time) / 60) AS BIGINT) AS delay_minutes
+FROM t WHERE view_time IS NOT NULL AND ingested_at > view_time + INTERVAL 1 HOUR
+"""
+
+TABLE_PREVIEW_SQL = """
+WITH h AS (SELECT * FROM bookings ORDER BY booking_id, updated_at LIMIT 5),
+t AS (SELECT * FROM bookings ORDER BY booking_id DESC, updated_at DESC LIMIT 5),
+u AS (SELECT 'head' AS "end", * FROM h UNION ALL SELECT 'tail', * FROM t)
+SELECT "end", CAST(row_number() OVER (PARTITION BY "end" ORDER BY booking_id, updated_at) AS INTEGER) AS pos,
+       booking_id, updated_at, user_id, apartment_id, booking_status, total_price
+FROM u
+"""
