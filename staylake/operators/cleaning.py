@@ -101,11 +101,11 @@ def raw_table(df: DataFrame, table_name: str) -> DataFrame:
     return apply_schema(df, TYPE_MAP.get(table_name, {}))
 
 
-# Reference SQL (DuckDB dialect) for the curated and raw forms, over views named
+# Equivalent SQL (DuckDB dialect) for the curated and raw forms, over views named
 # after the source tables.  Used by the tests as an independent statement of
 # what the Spark plans compute.
 
-def _iso_date_sql(col: str) -> str:
+def iso_date_sql(col: str) -> str:
     return (f"CASE WHEN regexp_matches(trim({col}), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( |T|$)') "
             f"THEN CAST(try_strptime(substr(trim({col}), 1, 10), '%Y-%m-%d') AS DATE) END")
 
@@ -126,9 +126,9 @@ _VIEWING_COLS = ("user_id", "apartment_id", "viewed_at", "is_wishlisted", "call_
 
 CURATED_BOOKINGS_SQL = f"""
 SELECT booking_id, user_id, apartment_id,
-       {_iso_date_sql('booking_date')} AS booking_date,
-       {_iso_date_sql('checkin_date')} AS checkin_date,
-       {_iso_date_sql('checkout_date')} AS checkout_date,
+       {iso_date_sql('booking_date')} AS booking_date,
+       {iso_date_sql('checkin_date')} AS checkin_date,
+       {iso_date_sql('checkout_date')} AS checkout_date,
        total_price, booking_status, updated_at
 FROM (SELECT DISTINCT * FROM bookings) d
 WHERE {_not_null_sql(_BOOKING_COLS)}
@@ -136,7 +136,7 @@ WHERE {_not_null_sql(_BOOKING_COLS)}
 
 CURATED_APARTMENTS_SQL = f"""
 SELECT id, title, source, price, currency,
-       {_iso_date_sql('listing_created_on')} AS listing_created_on,
+       {iso_date_sql('listing_created_on')} AS listing_created_on,
        is_active, CAST(last_modified_timestamp AS DATE) AS last_modified_timestamp
 FROM (SELECT DISTINCT * FROM apartments) d
 WHERE {_not_null_sql(_APARTMENT_COLS)}
@@ -151,7 +151,7 @@ WHERE {_not_null_sql(_ATTRIBUTE_COLS)}
 """
 
 CURATED_USER_VIEWING_SQL = f"""
-SELECT user_id, apartment_id, {_iso_date_sql('viewed_at')} AS viewed_at,
+SELECT user_id, apartment_id, {iso_date_sql('viewed_at')} AS viewed_at,
        is_wishlisted, call_to_action, ingested_at
 FROM (SELECT DISTINCT * FROM user_viewing) d
 WHERE {_not_null_sql(_VIEWING_COLS)}
@@ -159,9 +159,9 @@ WHERE {_not_null_sql(_VIEWING_COLS)}
 
 RAW_BOOKINGS_SQL = f"""
 SELECT booking_id, user_id, apartment_id,
-       {_iso_date_sql('booking_date')} AS booking_date,
-       {_iso_date_sql('checkin_date')} AS checkin_date,
-       {_iso_date_sql('checkout_date')} AS checkout_date,
+       {iso_date_sql('booking_date')} AS booking_date,
+       {iso_date_sql('checkin_date')} AS checkin_date,
+       {iso_date_sql('checkout_date')} AS checkout_date,
        total_price, booking_status, updated_at
 FROM bookings
 """

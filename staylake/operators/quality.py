@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.dates import iso_date
+from staylake.operators.cleaning import iso_date_sql
 
 VALID_STATUSES = ("confirmed", "pending", "canceled")
 
@@ -75,12 +76,7 @@ def bookings_with_city(bookings: DataFrame, attributes: DataFrame) -> DataFrame:
     return b.join(a, b["apartment_id"] == a["__id"], "inner").drop("__id")
 
 
-# Reference SQL (DuckDB dialect) over views named after the source tables.
-def _iso(col: str) -> str:
-    return (f"CASE WHEN regexp_matches(trim({col}), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( |T|$)') "
-            f"THEN CAST(try_strptime(substr(trim({col}), 1, 10), '%Y-%m-%d') AS DATE) END")
-
-
+# Equivalent SQL (DuckDB dialect) over views named after the source tables.
 ORPHAN_BOOKINGS_SQL = """
 SELECT b.* FROM bookings b
 WHERE NOT EXISTS (SELECT 1 FROM apartments a WHERE a.id = b.apartment_id)
@@ -89,7 +85,7 @@ WHERE NOT EXISTS (SELECT 1 FROM apartments a WHERE a.id = b.apartment_id)
 REVERSED_STAYS_SQL = f"""
 SELECT booking_id, user_id, apartment_id, ci AS checkin_date, co AS checkout_date,
        CAST(ci - co AS INTEGER) AS nights_reversed
-FROM (SELECT *, {_iso('checkin_date')} AS ci, {_iso('checkout_date')} AS co FROM bookings) d
+FROM (SELECT *, {iso_date_sql('checkin_date')} AS ci, {iso_date_sql('checkout_date')} AS co FROM bookings) d
 WHERE co < ci
 """
 

@@ -149,7 +149,7 @@ def compute_kpis(curated: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-# Reference SQL (DuckDB dialect) for each KPI over views named after the source
+# Equivalent SQL (DuckDB dialect) for each KPI over views named after the source
 # tables; the curated CTEs restate the curated layer.  Half-up means are computed
 # in integer hundredths so that no floating-point mean is involved.
 

@@ -16,7 +16,7 @@ from staylake.functions.flags import is_true, is_wishlisted
 from staylake.operators.cleaning import (
     CURATED_ATTRIBUTE_KEYS_SQL,
     CURATED_BOOKINGS_SQL,
-    _iso_date_sql,
+    iso_date_sql,
     filter_confirmed,
 )
 from staylake.operators.ordered import (
@@ -294,7 +294,7 @@ def user_viewing_sessions(views: DataFrame, gap_minutes: int = SESSION_GAP_MINUT
     return sessionize_views(timed_views(views), gap_minutes)
 
 
-# Reference SQL (DuckDB dialect) over views named after the source tables.
+# Equivalent SQL (DuckDB dialect) over views named after the source tables.
 _CB_CTE = f"WITH cb AS ({CURATED_BOOKINGS_SQL})"
 
 TOTAL_BOOKINGS_PER_USER_SQL = f"""
@@ -350,7 +350,7 @@ WHERE cb.booking_status = 'confirmed' AND cb.booking_date IS NOT NULL
 GROUP BY 1, 2, 3
 """
 
-_ISO_VIEW = _iso_date_sql("viewed_at")
+_ISO_VIEW = iso_date_sql("viewed_at")
 
 LISTING_VIEWS_WEEKLY_SQL = f"""
 WITH v AS (SELECT *, {_ISO_VIEW} AS d FROM (SELECT DISTINCT * FROM user_viewing) x)
