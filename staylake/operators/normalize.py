@@ -38,3 +38,58 @@ def unparsed_counts(tables: dict[str, tuple[DataFrame, tuple[str, ...]]]) -> Dat
             F.col("__rows").alias("rows"))
             .select("table_name", "u.column_name", "u.unparsed", "rows"))
     return reduce(DataFrame.unionByName, parts)
+
+
+# Equivalent SQL (DuckDB dialect) over views named after the source tables.
+_TIME_SQL = r"( ([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?)?"
+_DAY_FIRST_SQL = [r"^([0-9]{1,2})" + sep + r"([0-9]{1,2})" + sep + r"([0-9]{4})" + _TIME_SQL + "$"
+                  for sep in ("/", "-", r"\.")]
+_YEAR_FIRST_SQL = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _TIME_SQL + "$"
+_STRICT_SQL = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+
+
+def _ymd_sql(y: str, m: str, d: str) -> str:
+    return f"CAST(try_strptime({y} || '-' || lpad({m}, 2, '0') || '-' || lpad({d}, 2, '0'), '%Y-%m-%d') AS DATE)"
+
+
+def dayfirst_iso_sql(col: str) -> str:
+    t = f"trim({col})"
+    whens = []
+    for pattern in _DAY_FIRST_SQL:
+        parsed = _ymd_sql(*(f"regexp_extract({t}, '{pattern}', {i})" for i in (3, 2, 1)))
+        whens.append(f"WHEN regexp_matches({t}, '{pattern}') THEN {parsed}")
+    year_first = _ymd_sql(*(f"regexp_extract({t}, '{_YEAR_FIRST_SQL}', {i})" for i in (1, 2, 3)))
+    whens.append(f"WHEN regexp_matches({t}, '{_YEAR_FIRST_SQL}') THEN {year_first}")
+    return f"strftime(CASE {' '.join(whens)} END, '%Y-%m-%d')"
+
+
+def strict_iso_sql(col: str) -> str:
+    t = f"trim({col})"
+    parsed = _ymd_sql(*(f"regexp_extract({t}, '{_STRICT_SQL}', {i})" for i in (3, 2, 1)))
+    return f"strftime(CASE WHEN regexp_matches({t}, '{_STRICT_SQL}') THEN {parsed} END, '%Y-%m-%d')"
+
+
+NORMALIZE_APARTMENT_DATES_SQL = f"""
+SELECT * REPLACE ({strict_iso_sql('listing_created_on')} AS listing_created_on) FROM apartments
+"""
+
+NORMALIZE_BOOKING_DATES_SQL = f"""
+SELECT * REPLACE ({dayfirst_iso_sql('booking_date')} AS booking_date,
+                  {dayfirst_iso_sql('checkin_date')} AS checkin_date,
+                  {dayfirst_iso_sql('checkout_date')} AS checkout_date) FROM bookings
+"""
+
+NORMALIZE_VIEWING_DATES_SQL = f"""
+SELECT * REPLACE ({dayfirst_iso_sql('viewed_at')} AS viewed_at) FROM user_viewing
+"""
+
+UNPARSED_DATE_COUNTS_SQL = f"""
+WITH a AS ({NORMALIZE_APARTMENT_DATES_SQL}), b AS ({NORMALIZE_BOOKING_DATES_SQL}),
+v AS ({NORMALIZE_VIEWING_DATES_SQL})
+SELECT 'apartments' AS table_name, 'listing_created_on' AS column_name,
+       count(*) FILTER (WHERE listing_created_on IS NULL) AS unparsed, count(*) AS rows FROM a
+UNION ALL SELECT 'bookings', 'booking_date', count(*) FILTER (WHERE booking_date IS NULL), count(*) FROM b
+UNION ALL SELECT 'bookings', 'checkin_date', count(*) FILTER (WHERE checkin_date IS NULL), count(*) FROM b
+UNION ALL SELECT 'bookings', 'checkout_date', count(*) FILTER (WHERE checkout_date IS NULL), count(*) FROM b
+UNION ALL SELECT 'user_viewing', 'viewed_at', count(*) FILTER (WHERE viewed_at IS NULL), count(*) FROM v
+"""

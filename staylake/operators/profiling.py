@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType, IntegralType, StringType
 
+from staylake.schemas import SOURCE_COLUMNS
+
 _NUMERIC = (IntegralType, DecimalType, DoubleType, FloatType)
 
 
@@ -162,3 +164,62 @@ def preview_rows(df: DataFrame, order: list[str], n: int = 5, tail: bool = False
     """First (or last) ``n`` rows by ``order``, as a bounded top-n."""
     cols = [F.col(c).desc() if tail else F.col(c).asc() for c in order]
     return df.orderBy(*cols).limit(n)
+
+
+# Equivalent SQL (DuckDB dialect) over views named after the source tables, for
+# the source columns listed in ``schemas.SOURCE_COLUMNS``.
+def _missing_sql(col: str, kind: str) -> str:
+    return f"({col} IS NULL OR isnan({col}))" if kind == "double" else f"{col} IS NULL"
+
+
+_NUMERIC_KINDS = ("bigint", "int", "double", "decimal(10,2)")
+
+
+def _null_counts_sql() -> str:
+    parts = [f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+             f"count(*) FILTER (WHERE {_missing_sql(c, k)}) AS missing FROM {t}"
+             for t, cols in SOURCE_COLUMNS.items() for c, k in cols]
+    return "\nUNION ALL ".join(parts)
+
+
+def _column_profile_sql() -> str:
+    parts = [f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({i + 1} AS INTEGER) AS position, "
+             f"'{k}' AS data_type, count(*) FILTER (WHERE NOT ({_missing_sql(c, k)})) AS present FROM {t}"
+             for t, cols in SOURCE_COLUMNS.items() for i, (c, k) in enumerate(cols)]
+    return "\nUNION ALL ".join(parts)
+
+
+def _categorical_sql() -> str:
+    parts = []
+    for t, cols in SOURCE_COLUMNS.items():
+        for c, k in cols:
+            if k != "string":
+                continue
+            parts.append(
+                f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+                f"(SELECT count({c}) FROM {t}) AS count, (SELECT count(DISTINCT {c}) FROM {t}) AS distinct_values, "
+                f"(SELECT {c} FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS top, "
+                f"(SELECT count(*) FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC LIMIT 1) AS freq")
+    return "\nUNION ALL ".join(parts)
+
+
+def _numeric_sql() -> str:
+    parts = []
+    for t, cols in SOURCE_COLUMNS.items():
+        for c, k in cols:
+            if k not in _NUMERIC_KINDS:
+                continue
+            v = f"CAST({c} AS DOUBLE)"
+            parts.append(
+                f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(v) AS count, avg(v) AS mean, "
+                f"stddev_samp(v) AS std, min(v) AS min, quantile_cont(v, 0.25) AS p25, "
+                f"quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max "
+                f"FROM (SELECT {v} AS v FROM {t}) x WHERE v IS NOT NULL AND NOT isnan(v)")
+    return "\nUNION ALL ".join(parts)
+
+
+NULL_COUNTS_SQL = _null_counts_sql()
+COLUMNS_WITH_NULLS_SQL = f"SELECT * FROM ({NULL_COUNTS_SQL}) n WHERE missing > 0"
+COLUMN_PROFILE_SQL = _column_profile_sql()
+CATEGORICAL_PROFILE_SQL = _categorical_sql()
+NUMERIC_PROFILE_SQL = _numeric_sql()

@@ -390,3 +390,97 @@ SELECT "end", CAST(row_number() OVER (PARTITION BY "end" ORDER BY booking_id, up
        booking_id, updated_at, user_id, apartment_id, booking_status, total_price
 FROM u
 """
+
+NEXT_BOOKING_GAP_SQL = f"""
+{_CB_CTE}
+SELECT booking_id, user_id, booking_date, nd AS next_booking_date,
+       CAST(nd - booking_date AS INTEGER) AS days_between
+FROM (SELECT *, lead(booking_date) OVER (PARTITION BY user_id
+                 ORDER BY booking_date ASC NULLS FIRST, booking_id) AS nd FROM cb) x
+"""
+
+_QUALIFYING_SQL = """
+days AS (SELECT user_id, booking_date, count(*) AS n FROM cb
+         WHERE booking_date IS NOT NULL GROUP BY 1, 2),
+nx AS (SELECT *, lead(booking_date) OVER (PARTITION BY user_id ORDER BY booking_date) AS nd FROM days),
+q AS (SELECT user_id, booking_date FROM nx WHERE n >= 2 OR nd - booking_date <= 30)
+"""
+
+REPEAT_CUSTOMER_SHARE_SQL = f"""
+{_CB_CTE}, {_QUALIFYING_SQL},
+b AS (SELECT CAST(weekofyear(booking_date) AS INTEGER) AS week, count(DISTINCT user_id) AS bookers
+      FROM cb WHERE booking_date IS NOT NULL GROUP BY 1),
+r AS (SELECT CAST(weekofyear(booking_date) AS INTEGER) AS week, count(DISTINCT user_id) AS repeaters
+      FROM q GROUP BY 1)
+SELECT b.week, b.bookers, coalesce(r.repeaters, 0) AS repeaters,
+       coalesce(r.repeaters, 0) / b.bookers AS share
+FROM b LEFT JOIN r ON b.week = r.week
+"""
+
+USER_REBOOKING_STREAKS_SQL = f"""
+{_CB_CTE},
+d AS (SELECT user_id, booking_date,
+             lag(booking_date) OVER (PARTITION BY user_id ORDER BY booking_date) AS prev
+      FROM cb WHERE booking_date IS NOT NULL),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR booking_date - prev > 30 THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY user_id ORDER BY booking_date ROWS UNBOUNDED PRECEDING) AS chain FROM d),
+c AS (SELECT user_id, chain, count(*) AS n FROM s GROUP BY 1, 2)
+SELECT user_id, sum(n) AS bookings, CAST(max(n) AS INTEGER) AS longest_chain,
+       CAST(count(*) FILTER (WHERE n >= 2) AS INTEGER) AS chains
+FROM c GROUP BY 1
+"""
+
+VIEW_TO_BOOKING_CONVERSION_SQL = f"""
+WITH v AS (SELECT user_id, apartment_id, min({iso_date_sql('viewed_at')}) AS first_view
+           FROM user_viewing WHERE user_id IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT user_id, apartment_id, max({iso_date_sql('booking_date')}) AS last_booking
+      FROM bookings WHERE user_id IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT v.apartment_id, count(*) AS viewers,
+             count(*) FILTER (WHERE b.last_booking >= v.first_view) AS converted
+      FROM v LEFT JOIN b ON v.user_id = b.user_id AND v.apartment_id = b.apartment_id GROUP BY 1),
+l AS (SELECT DISTINCT apartment_id FROM user_viewing)
+SELECT l.apartment_id, coalesce(p.viewers, 0) AS viewers, coalesce(p.converted, 0) AS converted,
+       CASE WHEN coalesce(p.viewers, 0) > 0 THEN p.converted / p.viewers END AS conversion
+FROM l LEFT JOIN p ON l.apartment_id = p.apartment_id
+"""
+
+_VIEW_TIME_SQL = """CASE
+  WHEN regexp_matches(trim(viewed_at), '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+    THEN try_strptime(trim(viewed_at), '%Y-%m-%d %H:%M:%S')
+  WHEN regexp_matches(trim(viewed_at), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+    THEN CAST(try_strptime(trim(viewed_at), '%Y-%m-%d') AS TIMESTAMP) END"""
+
+USER_VIEWING_SESSIONS_SQL = f"""
+WITH t AS (SELECT user_id, apartment_id, {_VIEW_TIME_SQL} AS view_time
+           FROM (SELECT DISTINCT * FROM user_viewing) v),
+p AS (SELECT *, lag(view_time) OVER (PARTITION BY user_id ORDER BY view_time) AS prev
+      FROM t WHERE view_time IS NOT NULL),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR view_time > prev + INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY user_id ORDER BY view_time ROWS UNBOUNDED PRECEDING) AS sid FROM p)
+SELECT user_id, min(view_time) AS session_start, max(view_time) AS session_end,
+       count(*) AS views, count(DISTINCT apartment_id) AS listings
+FROM s GROUP BY user_id, sid
+"""
+
+BOOKING_STATUS_TRANSITIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM bookings),
+o AS (SELECT booking_status AS to_status,
+             lag(booking_status) OVER w AS from_status, row_number() OVER w AS pos
+      FROM d WINDOW w AS (PARTITION BY booking_id ORDER BY updated_at ASC NULLS FIRST,
+                                                         booking_status ASC NULLS FIRST))
+SELECT from_status, to_status, count(*) AS transitions FROM o WHERE pos > 1 GROUP BY 1, 2
+"""
+
+CITY_LISTING_PRICE_STATS_SQL = """
+WITH cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY
+                 last_modified_timestamp DESC NULLS LAST, price DESC NULLS LAST) AS rn FROM apartments) x
+             WHERE rn = 1),
+act AS (SELECT id, price FROM cur
+        WHERE lower(trim(is_active)) IN ('true', 't', 'yes', 'y', '1') AND price IS NOT NULL),
+cities AS (SELECT DISTINCT id, cityname FROM apartment_attributes WHERE cityname IS NOT NULL),
+p AS (SELECT cityname, price FROM act JOIN cities USING (id))
+SELECT cityname, count(*) AS listings, min(price) AS min_price,
+       CAST(floor(quantile_cont(CAST(price * 100 AS BIGINT), 0.5) + 0.5) / 100 AS DECIMAL(10,2)) AS median_price,
+       max(price) AS max_price
+FROM p GROUP BY 1
+"""

@@ -59,3 +59,23 @@ DATE_COLUMNS: dict[str, tuple[str, ...]] = {
 CONFIRMED = "confirmed"
 REPEAT_WINDOW_DAYS = 30
 DAYS_PER_MONTH = 30
+
+# Columns of the operational source tables and their Spark type names, in order.
+SOURCE_COLUMNS: dict[str, tuple[tuple[str, str], ...]] = {
+    "apartments": (
+        ("id", "bigint"), ("title", "string"), ("source", "string"), ("price", "decimal(10,2)"),
+        ("currency", "string"), ("listing_created_on", "string"), ("is_active", "string"),
+        ("last_modified_timestamp", "timestamp_ntz")),
+    "apartment_attributes": (
+        ("id", "bigint"), ("category", "string"), ("body", "string"), ("amenities", "string"),
+        ("bathrooms", "double"), ("bedrooms", "int"), ("fee", "decimal(10,2)"), ("has_photo", "string"),
+        ("pets_allowed", "string"), ("square_feet", "int"), ("address", "string"), ("cityname", "string"),
+        ("state", "string"), ("latitude", "double"), ("longitude", "double")),
+    "bookings": (
+        ("booking_id", "bigint"), ("user_id", "bigint"), ("apartment_id", "bigint"),
+        ("booking_date", "string"), ("checkin_date", "string"), ("checkout_date", "string"),
+        ("total_price", "decimal(10,2)"), ("booking_status", "string"), ("updated_at", "timestamp_ntz")),
+    "user_viewing": (
+        ("user_id", "bigint"), ("apartment_id", "bigint"), ("viewed_at", "string"),
+        ("is_wishlisted", "string"), ("call_to_action", "string"), ("ingested_at", "timestamp_ntz")),
+}
