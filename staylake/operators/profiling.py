@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType, IntegralType, StringType
 
+from staylake.operators.quantiles import exact_quantiles
 from staylake.schemas import SOURCE_COLUMNS
 
 _NUMERIC = (IntegralType, DecimalType, DoubleType, FloatType)
@@ -87,9 +88,9 @@ def numeric_profile(tables: dict[str, DataFrame], exact: bool = True,
     """count, mean, sample std, min, quartiles and max of every numeric column.
 
     Present values only (NULL and NaN skipped).  ``exact`` quartiles interpolate
-    linearly at ``q * (count - 1)``; they keep a histogram of each column's
-    distinct values, so for very high-cardinality columns at large scale pass
-    ``exact=False`` to use bounded-memory ``percentile_approx``.
+    linearly at ``q * (count - 1)`` and are found by histogram refinement
+    (``operators.quantiles``), so no column's values are held in one place;
+    ``exact=False`` uses one pass of ``percentile_approx`` instead.
     """
     spark = next(iter(tables.values())).sparkSession
     values = _numeric_values(tables)
@@ -100,12 +101,14 @@ def numeric_profile(tables: dict[str, DataFrame], exact: bool = True,
         return base
     present = values.filter(F.col("value").isNotNull() & ~F.isnan("value"))
     qs = [0.25, 0.5, 0.75]
-    quart = (F.percentile("value", F.array(*[F.lit(q) for q in qs])) if exact
-             else F.percentile_approx("value", qs, accuracy).cast("array<double>"))
-    stats = present.groupBy("table_name", "column_name").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        quart.alias("q"), F.max("value").alias("max"))
+    keys = ["table_name", "column_name"]
+    moments = [F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
+               F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max")]
+    if exact:
+        stats = present.groupBy(*keys).agg(*moments).join(exact_quantiles(present, keys, "value", qs), keys)
+    else:
+        stats = present.groupBy(*keys).agg(
+            *moments, F.percentile_approx("value", qs, accuracy).cast("array<double>").alias("q"))
     return (base.join(stats, ["table_name", "column_name"], "left")
             .select("table_name", "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
                     "mean", "std", "min",

@@ -25,6 +25,7 @@ from staylake.operators.ordered import (
     with_neighbor,
     with_session_start,
 )
+from staylake.operators.quantiles import exact_quantiles
 from staylake.operators.versions import latest_version
 from staylake.plans.kpis import qualifying_repeat_days
 from staylake.schemas import CONFIRMED, REPEAT_WINDOW_DAYS
@@ -168,16 +169,19 @@ def current_active_prices(apartments: DataFrame, attributes: DataFrame) -> DataF
 
 
 def city_listing_price_stats(apartments: DataFrame, attributes: DataFrame) -> DataFrame:
-    """Count, min, exact median (half up to cents) and max price per city."""
+    """Count, min, exact median (half up to cents) and max price per city.
+
+    The median comes from ``operators.quantiles.exact_quantiles`` over prices in
+    cents, so a large city's prices are never gathered in one buffer.
+    """
     pairs = current_active_prices(apartments, attributes)
-    cents = (F.col("price") * 100).cast("bigint")
-    med = F.percentile(cents, F.lit(0.5))
-    return pairs.groupBy("cityname").agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.min("price").alias("min_price"),
-        (F.floor(med + F.lit(0.5)).cast("decimal(20,0)") / 100).cast("decimal(10,2)").alias("median_price"),
-        F.max("price").alias("max_price"),
-    )
+    cents = pairs.select("cityname", (F.col("price") * 100).cast("double").alias("cents"))
+    med = exact_quantiles(cents, ["cityname"], "cents", [0.5]).select(
+        "cityname", (F.floor(F.col("q")[0] + F.lit(0.5)).cast("decimal(20,0)") / 100)
+        .cast("decimal(10,2)").alias("median_price"))
+    stats = pairs.groupBy("cityname").agg(
+        F.count(F.lit(1)).alias("listings"), F.min("price").alias("min_price"), F.max("price").alias("max_price"))
+    return stats.join(med, "cityname").select("cityname", "listings", "min_price", "median_price", "max_price")
 
 
 def approx_listing_price_quantiles(apartments: DataFrame, attributes: DataFrame,
