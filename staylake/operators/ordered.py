@@ -27,7 +27,8 @@ def _order_struct(order: Sequence[str]) -> Column:
 
 
 def with_neighbor(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-                  bucket: Column, out: str, direction: str = "next") -> DataFrame:
+                  bucket: Column, out: str, direction: str = "next",
+                  keep_bucket: bool = False) -> DataFrame:
     """Add ``out``: ``value`` of the next (or previous) row of the same key in
     ``order`` (ascending, NULLs first); NULL at the end of the sequence.
 
@@ -49,8 +50,9 @@ def with_neighbor(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     summary = summary.select(*keys, _B, shift("__edge", 1).over(bucket_w).alias("__across"))
 
     joined = d.join(summary, on=[*keys, _B], how="inner")
-    return joined.withColumn(out, F.coalesce("__local", "__across").getField("v")).drop(
-        "__local", "__across", _B)
+    out_df = joined.withColumn(out, F.coalesce("__local", "__across").getField("v")).drop(
+        "__local", "__across")
+    return out_df if keep_bucket else out_df.drop(_B)
 
 
 def with_session_start(df: DataFrame, keys: Sequence[str], time_col: str, bucket: Column,
@@ -63,11 +65,13 @@ def with_session_start(df: DataFrame, keys: Sequence[str], time_col: str, bucket
     one run when ``continues`` accepts a zero gap.
     """
     keys = list(keys)
-    with_prev = with_neighbor(df, keys, [time_col], time_col, bucket, "__prev", "prev")
+    # The bucket column is kept, so the second pass reuses the (key, bucket)
+    # partitioning of the first instead of shuffling the rows again.
+    with_prev = with_neighbor(df, keys, [time_col], time_col, bucket, "__prev", "prev", keep_bucket=True)
     t = F.col(time_col)
     starts = with_prev.withColumn(
         "__start", F.when(F.col("__prev").isNull() | ~continues(F.col("__prev"), t), t)
-    ).drop("__prev").withColumn(_B, bucket)
+    ).drop("__prev")
 
     # A range frame gives rows with equal times the same running value.
     running_w = (Window.partitionBy(*keys, _B).orderBy(t)
