@@ -24,13 +24,32 @@ RECOMMENDED_CONF = {
 }
 
 
+# Sizing for large clusters (hundreds of executors, tens of terabytes per job):
+# many initial shuffle partitions that AQE coalesces to ~256 MB each, 256 MB
+# file splits, skewed partitions split when 4x the median and above 512 MB, and
+# broadcast joins only below a checked 64 MB size.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "staylake",
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """A SparkSession with the recommended settings (existing session reused)."""
+                  conf: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """A SparkSession with the recommended settings (existing session reused).
+
+    ``cluster`` adds ``CLUSTER_CONF``; ``conf`` overrides both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **(conf or {})}.items():
+    base = {**RECOMMENDED_CONF, **(CLUSTER_CONF if cluster else {})}
+    for k, v in {**base, "spark.ui.enabled": "false", **(conf or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
