@@ -15,6 +15,7 @@ taken with ``DataFrame.observe`` during the writes, so no table is scanned twice
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -45,6 +46,26 @@ class StageError(RuntimeError):
         self.results = results
 
 
+# Tables of a stage are independent, so their Spark jobs are submitted from a few
+# threads at once; small tables then do not leave the cluster idle.
+STAGE_THREADS = 4
+
+
+def _each_table(names, work) -> tuple[list, dict[str, BaseException]]:
+    """Run ``work(name)`` for every table concurrently; results in input order,
+    failures collected per table instead of stopping the others."""
+    def guarded(name):
+        try:
+            return name, work(name), None
+        except Exception as exc:  # each table is tried; the stage fails afterwards
+            return name, None, exc
+    with ThreadPoolExecutor(max_workers=STAGE_THREADS) as pool:
+        outcomes = list(pool.map(guarded, list(names)))
+    results = [r for _, r, e in outcomes if e is None]
+    failures = {n: e for n, _, e in outcomes if e is not None}
+    return results, failures
+
+
 def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     obs = Observation(name)
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
@@ -62,18 +83,16 @@ def extract_source_tables(sources: dict[str, DataFrame], landing: TableStore) ->
     previous landing copy stays current.  Every table is tried; the stage raises
     ``StageError`` afterwards if any failed.
     """
-    results, failures = [], {}
-    for name, df in sources.items():
-        try:
-            if df.isEmpty():
-                results.append(StageResult(name, 0, 0, "skipped"))
-                continue
-            counted, obs = _counted(df, f"extract_{name}")
-            landing.write(name, counted, writer=write_csv)
-            n = _rows(obs)
-            results.append(StageResult(name, n, n, "written"))
-        except Exception as exc:  # each table is tried; the stage fails afterwards
-            failures[name] = exc
+    def extract(name: str) -> StageResult:
+        df = sources[name]
+        if df.isEmpty():
+            return StageResult(name, 0, 0, "skipped")
+        counted, obs = _counted(df, f"extract_{name}")
+        landing.write(name, counted, writer=write_csv)
+        n = _rows(obs)
+        return StageResult(name, n, n, "written")
+
+    results, failures = _each_table(sources, extract)
     if failures:
         raise StageError("extract", failures, results)
     return results
@@ -81,18 +100,15 @@ def extract_source_tables(sources: dict[str, DataFrame], landing: TableStore) ->
 
 def _type_landing(landing: TableStore, target: TableStore, stage: str, transform,
                   tables: tuple[str, ...]) -> list[StageResult]:
-    results, failures = [], {}
-    for name in tables:
+    def load(name: str) -> StageResult:
         if not landing.exists(name):
-            results.append(StageResult(name, None, None, "skipped"))
-            continue
-        try:
-            text, read_obs = _counted(landing.read(name, reader=read_csv_text), f"{stage}_read_{name}")
-            out, write_obs = _counted(transform(text, name), f"{stage}_write_{name}")
-            target.write(name, out)
-            results.append(StageResult(name, _rows(read_obs), _rows(write_obs), "written"))
-        except Exception as exc:  # each table is tried; the stage fails afterwards
-            failures[name] = exc
+            return StageResult(name, None, None, "skipped")
+        text, read_obs = _counted(landing.read(name, reader=read_csv_text), f"{stage}_read_{name}")
+        out, write_obs = _counted(transform(text, name), f"{stage}_write_{name}")
+        target.write(name, out)
+        return StageResult(name, _rows(read_obs), _rows(write_obs), "written")
+
+    results, failures = _each_table(tables, load)
     if failures:
         raise StageError(stage, failures, results)
     return results
@@ -119,7 +135,11 @@ def build_presentation_layer(curated: TableStore, presentation: TableStore) -> l
     frames = {t: curated.read(t) for t in SOURCE_TABLES}
     kpi_frames = compute_kpis(frames)
     counted = {t: _counted(df, f"kpi_{t}") for t, df in kpi_frames.items()}
-    presentation.write_group({t: df for t, (df, _) in counted.items()})
+    staged, failures = _each_table(counted, lambda t: (t, presentation.stage(t, counted[t][0])))
+    if failures:
+        raise StageError("presentation", failures, [])
+    for t, snap in staged:
+        presentation.commit(t, snap)
     return [StageResult(t, None, _rows(obs), "written") for t, (_, obs) in counted.items()]
 
 

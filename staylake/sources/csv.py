@@ -55,9 +55,16 @@ def timestamps_as_text(df: DataFrame) -> DataFrame:
     return df.select(out)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write headered CSV part files (one per partition) to ``path``."""
-    timestamps_as_text(df).write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+# Rows per landing file.  Multi-line CSV cannot be split inside a file, so files
+# are capped at this many rows (without a shuffle) to keep reads parallel.
+MAX_ROWS_PER_FILE = 100_000
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists",
+              max_rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
+    """Write headered CSV part files to ``path``: one or more per partition."""
+    (timestamps_as_text(df).write.mode(mode).options(**WRITE_OPTIONS)
+     .option("maxRecordsPerFile", max_rows_per_file).csv(path))
 
 
 def _restore_empty(df: DataFrame) -> DataFrame:
