@@ -175,3 +175,18 @@ FILL_PETS_DEFAULT_SQL = (
 ACTIVE_LISTINGS_SQL = (
     "SELECT * FROM apartments WHERE lower(trim(is_active)) IN ('true', 't', 'yes', 'y', '1')")
 CONFIRMED_BOOKINGS_SQL = "SELECT * FROM bookings WHERE booking_status = 'confirmed'"
+
+_ATTRIBUTE_TYPED_SQL = """id, category, body, amenities,
+       CASE WHEN isfinite(bathrooms) THEN TRY_CAST(trunc(bathrooms) AS INTEGER) END AS bathrooms,
+       bedrooms, fee, has_photo, pets_allowed, square_feet, address, cityname, state,
+       TRY_CAST(CAST(latitude AS VARCHAR) AS DECIMAL(10,8)) AS latitude,
+       TRY_CAST(CAST(longitude AS VARCHAR) AS DECIMAL(11,8)) AS longitude"""
+
+RAW_APARTMENT_ATTRIBUTES_SQL = f"SELECT {_ATTRIBUTE_TYPED_SQL} FROM apartment_attributes"
+
+CURATED_APARTMENT_ATTRIBUTES_SQL = f"""
+SELECT {_ATTRIBUTE_TYPED_SQL}
+FROM (SELECT * REPLACE (coalesce(pets_allowed, 'False') AS pets_allowed)
+      FROM (SELECT DISTINCT * FROM apartment_attributes) d) f
+WHERE {_not_null_sql(_ATTRIBUTE_COLS)}
+"""

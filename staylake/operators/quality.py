@@ -94,3 +94,37 @@ SELECT b.booking_id, b.user_id, b.apartment_id, b.booking_date, b.booking_status
        a.cityname, a.state
 FROM bookings b JOIN apartment_attributes a ON b.apartment_id = a.id
 """
+
+BOOKING_QUARANTINE_SQL = f"""
+WITH ids AS (SELECT DISTINCT id FROM apartments),
+d AS (SELECT b.*, ids.id IS NOT NULL AS known,
+             {iso_date_sql('b.booking_date')} AS bd, {iso_date_sql('b.checkin_date')} AS ci,
+             {iso_date_sql('b.checkout_date')} AS co
+      FROM bookings b LEFT JOIN ids ON b.apartment_id = ids.id)
+SELECT booking_id, user_id, apartment_id, booking_date, checkin_date, checkout_date, total_price,
+       booking_status, updated_at,
+       CASE WHEN user_id IS NULL THEN 'missing_user'
+            WHEN bd IS NULL OR ci IS NULL OR co IS NULL THEN 'bad_date'
+            WHEN total_price IS NULL THEN 'missing_price'
+            WHEN total_price < 0 THEN 'negative_price'
+            WHEN co < ci THEN 'reversed_stay'
+            WHEN booking_status IS NULL
+                 OR lower(trim(booking_status)) NOT IN ('confirmed', 'pending', 'canceled') THEN 'bad_status'
+            WHEN NOT known THEN 'orphan_listing' END AS reason
+FROM d
+"""
+
+_CONFLICT_COLUMNS = ("category", "body", "amenities", "bathrooms", "bedrooms", "fee", "has_photo",
+                     "pets_allowed", "square_feet", "address", "cityname", "state", "latitude", "longitude")
+
+ATTRIBUTE_CONFLICTS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM apartment_attributes),
+g AS (SELECT id, count(*) AS versions,
+             {", ".join(f"(count(DISTINCT {c}) + CASE WHEN count({c}) < count(*) THEN 1 ELSE 0 END) > 1 AS d_{c}"
+                        for c in _CONFLICT_COLUMNS)}
+      FROM d GROUP BY id HAVING count(*) >= 2)
+SELECT id, versions,
+       list_filter([{", ".join(f"CASE WHEN d_{c} THEN '{c}' END" for c in _CONFLICT_COLUMNS)}],
+                   lambda x: x IS NOT NULL) AS differing_columns
+FROM g
+"""

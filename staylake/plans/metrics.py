@@ -488,3 +488,18 @@ SELECT cityname, count(*) AS listings, min(price) AS min_price,
        max(price) AS max_price
 FROM p GROUP BY 1
 """
+
+USER_ENGAGEMENT_SUMMARY_SQL = """
+WITH v AS (SELECT user_id, count(*) AS views, count(DISTINCT apartment_id) AS listings_viewed,
+                  count(*) FILTER (WHERE lower(trim(is_wishlisted)) = 'true') AS wishlisted
+           FROM (SELECT DISTINCT * FROM user_viewing) x WHERE user_id IS NOT NULL GROUP BY 1),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY updated_at DESC NULLS LAST,
+                                                  booking_status DESC NULLS LAST) AS rn
+                     FROM (SELECT DISTINCT * FROM bookings) d) x WHERE rn = 1),
+b AS (SELECT user_id, count(*) AS bookings, count(*) FILTER (WHERE booking_status = 'confirmed') AS confirmed
+      FROM l WHERE user_id IS NOT NULL GROUP BY 1)
+SELECT coalesce(v.user_id, b.user_id) AS user_id, coalesce(views, 0) AS views,
+       coalesce(listings_viewed, 0) AS listings_viewed, coalesce(wishlisted, 0) AS wishlisted,
+       coalesce(bookings, 0) AS bookings, coalesce(confirmed, 0) AS confirmed
+FROM v FULL OUTER JOIN b ON v.user_id = b.user_id
+"""
