@@ -21,8 +21,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.operators.cleaning import curate_table, raw_table
-from staylake.plans.kpis import compute_kpis
+from staylake.operators.cleaning import (
+    CURATED_APARTMENT_ATTRIBUTES_SQL,
+    CURATED_APARTMENTS_SQL,
+    CURATED_BOOKINGS_SQL,
+    CURATED_USER_VIEWING_SQL,
+    curate_table,
+    raw_table,
+)
+from staylake.operators.normalize import NORMALIZE_BOOKING_DATES_SQL
+from staylake.plans.kpis import (
+    AVERAGE_LISTING_PRICE_SQL,
+    AVG_BOOKING_DURATION_SQL,
+    BOOKINGS_PER_USER_SQL,
+    OCCUPANCY_RATE_SQL,
+    POPULAR_CITIES_SQL,
+    REPEAT_CUSTOMERS_SQL,
+    TOP_LISTINGS_SQL,
+    compute_kpis,
+)
 from staylake.schemas import SOURCE_TABLES
 from staylake.sources.csv import read_csv_text, write_csv
 from staylake.sources.store import TableStore
@@ -182,3 +199,47 @@ def stage_report(spark: SparkSession, results: list[StageResult]) -> DataFrame:
     return spark.createDataFrame(
         [(r.table_name, r.rows_read, r.rows_written) for r in results if r.status == "written"],
         "table_name string, rows_read bigint, rows_written bigint")
+
+
+# Equivalent SQL (DuckDB dialect) over views named after the source tables.
+def _landing_text_sql(source: str) -> str:
+    return f"""
+SELECT CAST(booking_id AS VARCHAR) AS booking_id, CAST(user_id AS VARCHAR) AS user_id,
+       CAST(apartment_id AS VARCHAR) AS apartment_id, booking_date, checkin_date, checkout_date,
+       CAST(total_price AS VARCHAR) AS total_price, booking_status,
+       strftime(updated_at, '%Y-%m-%d %H:%M:%S') AS updated_at
+FROM ({source}) s
+"""
+
+
+LANDING_BOOKINGS_TEXT_SQL = _landing_text_sql("SELECT * FROM bookings")
+EXPORT_CLEANED_CSV_SQL = _landing_text_sql(NORMALIZE_BOOKING_DATES_SQL)
+
+EXTRACT_SOURCE_TABLES_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, "
+    f"CASE WHEN count(*) > 0 THEN 'written' ELSE 'skipped' END AS status FROM {t}" for t in SOURCE_TABLES)
+
+BUILD_RAW_LAYER_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows_read, count(*) AS rows_written FROM {t}" for t in SOURCE_TABLES)
+
+_CURATED_SQL = {"apartments": CURATED_APARTMENTS_SQL, "apartment_attributes": CURATED_APARTMENT_ATTRIBUTES_SQL,
+                "bookings": CURATED_BOOKINGS_SQL, "user_viewing": CURATED_USER_VIEWING_SQL}
+
+BUILD_CURATED_LAYER_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_read, "
+    f"(SELECT count(*) FROM ({_CURATED_SQL[t]}) c) AS rows_written" for t in SOURCE_TABLES)
+
+_KPI_SQL = {"average_listing_price": AVERAGE_LISTING_PRICE_SQL, "occupancy_rate": OCCUPANCY_RATE_SQL,
+            "popular_cities": POPULAR_CITIES_SQL, "top_listings": TOP_LISTINGS_SQL,
+            "bookings_per_user": BOOKINGS_PER_USER_SQL, "avg_booking_duration": AVG_BOOKING_DURATION_SQL,
+            "repeat_customers": REPEAT_CUSTOMERS_SQL}
+
+BUILD_PRESENTATION_LAYER_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM ({sql}) k) AS row_count" for t, sql in _KPI_SQL.items())
+
+RUN_ALL_LAYERS_SQL = f"""
+SELECT 'landing' AS layer, table_name, row_count FROM ({EXTRACT_SOURCE_TABLES_SQL}) e WHERE row_count > 0
+UNION ALL SELECT 'raw', table_name, rows_written FROM ({BUILD_RAW_LAYER_SQL}) r WHERE rows_read > 0
+UNION ALL SELECT 'curated', table_name, rows_written FROM ({BUILD_CURATED_LAYER_SQL}) c WHERE rows_read > 0
+UNION ALL SELECT 'presentation', table_name, row_count FROM ({BUILD_PRESENTATION_LAYER_SQL}) p
+"""

@@ -448,14 +448,14 @@ SELECT l.apartment_id, coalesce(p.viewers, 0) AS viewers, coalesce(p.converted,
 FROM l LEFT JOIN p ON l.apartment_id = p.apartment_id
 """
 
-_VIEW_TIME_SQL = """CASE
+VIEW_TIME_SQL = """CASE
   WHEN regexp_matches(trim(viewed_at), '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
     THEN try_strptime(trim(viewed_at), '%Y-%m-%d %H:%M:%S')
   WHEN regexp_matches(trim(viewed_at), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
     THEN CAST(try_strptime(trim(viewed_at), '%Y-%m-%d') AS TIMESTAMP) END"""
 
 USER_VIEWING_SESSIONS_SQL = f"""
-WITH t AS (SELECT user_id, apartment_id, {_VIEW_TIME_SQL} AS view_time
+WITH t AS (SELECT user_id, apartment_id, {VIEW_TIME_SQL} AS view_time
            FROM (SELECT DISTINCT * FROM user_viewing) v),
 p AS (SELECT *, lag(view_time) OVER (PARTITION BY user_id ORDER BY view_time) AS prev
       FROM t WHERE view_time IS NOT NULL),
