@@ -262,6 +262,12 @@ def view_to_booking_conversion(spark: SparkSession, source_dir: str) -> DataFram
                                               read_table(spark, source_dir, "bookings"))
 
 
+def listing_conversion_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Views, viewers, wishlists, bookings and confirmed bookings per listing and ISO week."""
+    return metrics.listing_conversion_funnel(read_table(spark, source_dir, "user_viewing"),
+                                             curated_bookings(spark, source_dir))
+
+
 def user_engagement_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.user_engagement_summary(read_table(spark, source_dir, "user_viewing"),
                                            read_table(spark, source_dir, "bookings"))

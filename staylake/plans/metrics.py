@@ -264,6 +264,30 @@ def user_engagement_summary(views: DataFrame, bookings: DataFrame,
                                  ("views", "listings_viewed", "wishlisted", "bookings", "confirmed")])
 
 
+def listing_conversion_funnel(views: DataFrame, bookings: DataFrame,
+                              status: str = CONFIRMED) -> DataFrame:
+    """Per listing, ISO year and week: distinct views, distinct viewers, wishlisting
+    views, curated bookings made that week and the confirmed ones among them.
+
+    Views are weeks of the view date (ISO-only reading, distinct rows); bookings
+    are curated rows by booking date.  Each side is aggregated per (listing,
+    week) before the full outer join, so the join handles one row per listing
+    and week on each side; weeks with only views or only bookings show zeros.
+    """
+    v = (_distinct_views(views).withColumn("__d", iso_date("viewed_at")).filter(F.col("__d").isNotNull())
+         .groupBy("apartment_id", iso_year("__d").alias("iso_year"), iso_week("__d").alias("week"))
+         .agg(F.count(F.lit(1)).alias("views"), F.count_distinct("user_id").alias("viewers"),
+              F.count_if(is_wishlisted()).alias("wishlisted")))
+    b = (bookings.filter(F.col("booking_date").isNotNull())
+         .groupBy("apartment_id", iso_year("booking_date").alias("iso_year"), iso_week("booking_date").alias("week"))
+         .agg(F.count(F.lit(1)).alias("bookings"),
+              F.count_if(F.col("booking_status") == F.lit(status)).alias("confirmed")))
+    keys = ["apartment_id", "iso_year", "week"]
+    return v.join(b, keys, "full_outer").select(
+        *keys, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                 for c in ("views", "viewers", "wishlisted", "bookings", "confirmed")])
+
+
 def timed_views(views: DataFrame) -> DataFrame:
     """Distinct view rows with their parsed ``view_time`` (rows without one removed)."""
     return (_distinct_views(views).withColumn("view_time", view_time("viewed_at"))
@@ -503,3 +527,20 @@ SELECT coalesce(v.user_id, b.user_id) AS user_id, coalesce(views, 0) AS views,
        coalesce(bookings, 0) AS bookings, coalesce(confirmed, 0) AS confirmed
 FROM v FULL OUTER JOIN b ON v.user_id = b.user_id
 """
+
+LISTING_CONVERSION_FUNNEL_SQL = f"""
+{_CB_CTE},
+v AS (SELECT apartment_id, CAST(isoyear(d) AS INTEGER) AS iso_year, CAST(weekofyear(d) AS INTEGER) AS week,
+             count(*) AS views, count(DISTINCT user_id) AS viewers,
+             count(*) FILTER (WHERE lower(trim(is_wishlisted)) = 'true') AS wishlisted
+      FROM (SELECT *, {_ISO_VIEW} AS d FROM (SELECT DISTINCT * FROM user_viewing) x) y
+      WHERE d IS NOT NULL GROUP BY 1, 2, 3),
+b AS (SELECT apartment_id, CAST(isoyear(booking_date) AS INTEGER) AS iso_year,
+             CAST(weekofyear(booking_date) AS INTEGER) AS week, count(*) AS bookings,
+             count(*) FILTER (WHERE booking_status = 'confirmed') AS confirmed
+      FROM cb WHERE booking_date IS NOT NULL GROUP BY 1, 2, 3)
+SELECT coalesce(v.apartment_id, b.apartment_id) AS apartment_id, coalesce(v.iso_year, b.iso_year) AS iso_year,
+       coalesce(v.week, b.week) AS week, coalesce(views, 0) AS views, coalesce(viewers, 0) AS viewers,
+       coalesce(wishlisted, 0) AS wishlisted, coalesce(bookings, 0) AS bookings, coalesce(confirmed, 0) AS confirmed
+FROM v FULL OUTER JOIN b ON v.apartment_id = b.apartment_id AND v.iso_year = b.iso_year AND v.week = b.week
+"""
