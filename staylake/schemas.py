@@ -49,7 +49,7 @@ FILL_DEFAULTS: dict[str, dict[str, str]] = {
     "apartment_attributes": {"pets_allowed": "False"},
 }
 
-# Date columns that the exploration step rewrites to ISO text, and how strictly.
+# Date columns that the date-normalization step rewrites to ISO text.
 DATE_COLUMNS: dict[str, tuple[str, ...]] = {
     "apartments": ("listing_created_on",),
     "bookings": ("booking_date", "checkin_date", "checkout_date"),
