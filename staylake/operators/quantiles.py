@@ -7,7 +7,8 @@ with a bracket ``[lo, hi]`` holding it and the number of values below ``lo``.
 Every round:
 
 1. rows inside their target's bracket are binned into ``bins`` equal-width bins
-   (the target table is tiny, so it is broadcast to the scan);
+   (the target table has a few rows per group and is broadcast to the scan
+   when it holds at most ``BROADCAST_TARGET_ROWS`` rows);
 2. per target and bin, count/min/max are aggregated (partial aggregates, at
    most ``bins`` rows per target);
 3. a window over each target's bins finds the bin holding the rank, whose
@@ -28,6 +29,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# The target table (a few rows per group) is broadcast to the value scan only up
+# to this many rows; beyond it the join is left to the planner.
+BROADCAST_TARGET_ROWS = 200_000
+
+
+def _small(df: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(df) if rows <= BROADCAST_TARGET_ROWS else df
+
+
 def _targets(values: DataFrame, groups: list[str], value: str, qs: Sequence[float]) -> DataFrame:
     stats = values.groupBy(*groups).agg(F.count(F.lit(1)).alias("__n"), F.min(value).alias("__lo"),
                                         F.max(value).alias("__hi"))
@@ -64,7 +74,7 @@ def _refine(values: DataFrame, groups: list[str], qs: Sequence[float], bins: int
         if not active:
             break
         t = spark.createDataFrame(active, schema)
-        inside = values.join(F.broadcast(t), groups).filter((F.col("__v") >= F.col("__lo"))
+        inside = values.join(_small(t, len(active)), groups).filter((F.col("__v") >= F.col("__lo"))
                                                             & (F.col("__v") <= F.col("__hi")))
         width = (F.col("__hi") - F.col("__lo")) / F.lit(bins)
         b = F.when(width > 0, F.least(F.floor((F.col("__v") - F.col("__lo")) / width), F.lit(bins - 1))
@@ -94,7 +104,7 @@ def _refine(values: DataFrame, groups: list[str], qs: Sequence[float], bins: int
     single = [r for r in done if r[schema.fieldNames().index("__lo")] == r[schema.fieldNames().index("__hi")]]
     ranged = [r for r in done if r not in single]
     final = spark.createDataFrame(ranged, schema)
-    inside = values.join(F.broadcast(final), groups).filter(
+    inside = values.join(_small(final, len(ranged)), groups).filter(
         (F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi")))
     rank_w = Window.partitionBy(*groups, "qi", "rank").orderBy("__v")
     picked = (inside.withColumn("__r", F.col("below") + F.row_number().over(rank_w) - 1)
@@ -102,7 +112,7 @@ def _refine(values: DataFrame, groups: list[str], qs: Sequence[float], bins: int
               .select(*groups, "qi", "pos", "rank", F.col("__v").alias("x")))
     if small:
         # Groups small enough to sort in one task are ranked once, not per target.
-        st = F.broadcast(spark.createDataFrame(small, schema).select(*groups, "qi", "pos", "rank"))
+        st = _small(spark.createDataFrame(small, schema).select(*groups, "qi", "pos", "rank"), len(small))
         sizes = st.select(*groups).distinct()
         group_w = Window.partitionBy(*groups).orderBy("__v")
         ranked = (values.join(sizes, groups).withColumn("rank", (F.row_number().over(group_w) - 1).cast("bigint")))

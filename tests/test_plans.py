@@ -31,3 +31,8 @@ def test_popular_cities_aggregates_before_join(spark, sf001):
     plan = jobs.popular_cities(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     join_at = plan.find("Join Inner")
     assert join_at >= 0 and "Aggregate" in plan[join_at:]
+
+
+def test_curated_status_filter_reaches_scan(spark, sf001):
+    plan = jobs.top_listings(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    assert "EqualTo(booking_status,confirmed)" in plan
