@@ -33,6 +33,12 @@ def test_popular_cities_aggregates_before_join(spark, sf001):
     assert join_at >= 0 and "Aggregate" in plan[join_at:]
 
 
+def _pushed_filters(df):
+    leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
+    return [leaves.apply(i).metadata().apply("PushedFilters") for i in range(leaves.size())
+            if leaves.apply(i).nodeName().startswith("Scan")]
+
+
 def test_curated_status_filter_reaches_scan(spark, sf001):
-    plan = jobs.top_listings(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
-    assert "EqualTo(booking_status,confirmed)" in plan
+    (pushed,) = _pushed_filters(jobs.top_listings(spark, sf001))
+    assert "EqualTo(booking_status,confirmed)" in pushed
