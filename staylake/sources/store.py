@@ -123,6 +123,7 @@ class BucketedTable:
     """
 
     BUCKET = "__bucket"
+    writers_per_bucket = 4
 
     def __init__(self, spark: SparkSession, root: str, key: list[str], buckets: int = 64,
                  bucket_expr: Column | None = None):
@@ -197,9 +198,11 @@ class BucketedTable:
         data = f"{self.root}/data/{snapshot}"
         old = self.latest_manifest() or {"buckets": {}, "applied": [], "schema": None}
         with_bucket = rows.withColumn(self.BUCKET, self.bucket_of())
-        # No shuffle by bucket: each task writes its own rows of every bucket it
-        # holds, so a large bucket is still written by many tasks.
-        with_bucket.write.mode("errorifexists").partitionBy(self.BUCKET).parquet(data)
+        # Rows are clustered by bucket and spread over a few hash slices of the
+        # key: few files per bucket, yet a large bucket has several writers.
+        spread = F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.writers_per_bucket))
+        (with_bucket.repartition(self.BUCKET, spread).write.mode("errorifexists")
+         .partitionBy(self.BUCKET).parquet(data))
         written = {int(s.getPath().getName().split("=")[1])
                    for s in self._fs.listStatus(self._Path(data))
                    if s.getPath().getName().startswith(f"{self.BUCKET}=")}
