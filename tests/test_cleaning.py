@@ -1,5 +1,6 @@
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from staylake.operators.cleaning import (
@@ -7,6 +8,8 @@ from staylake.operators.cleaning import (
     clean_table,
     curate_table,
     drop_incomplete,
+    fill_defaults,
+    filter_active,
     incomplete_rows,
 )
 
@@ -62,16 +65,12 @@ def test_timestamp_text_round_trip(spark):
 
 def test_fill_defaults_requires_column(spark):
     df = spark.createDataFrame([(1,)], "id bigint")
-    try:
-        from staylake.operators.cleaning import fill_defaults
+    with pytest.raises(ValueError):
         fill_defaults(df, {"pets_allowed": "False"})
-    except ValueError:
-        return
-    raise AssertionError("absent column must raise")
 
 
 def test_flags_do_not_raise_under_ansi(spark):
-    df = spark.createDataFrame([("x",), ("1",)], "is_active string")
-    from staylake.operators.cleaning import filter_active
-    assert filter_active(df).count() == 1
-    assert df.select(F.lit(1)).count() == 2
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+    df = spark.createDataFrame([("x",), ("1",), (None,), ("yes ",)], "is_active string")
+    assert sorted(r.is_active for r in filter_active(df).collect()) == ["1", "yes "]
+    assert df.select(F.col("is_active").try_cast("boolean")).count() == 4
