@@ -94,31 +94,38 @@ def confirmed_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- the seven KPIs ---------------------------------------------------------
 
 def average_listing_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean price of active curated listings per ISO week of creation, half up to cents."""
     return kpis.average_listing_price(curated_apartments(spark, source_dir))
 
 
 def occupancy_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Curated bookings per check-in month as n / 30 * 100, month ascending."""
     return kpis.occupancy_rate(curated_bookings(spark, source_dir))
 
 
 def popular_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Curated bookings per listing city and ISO week of booking, most booked first."""
     return kpis.popular_cities(curated_bookings(spark, source_dir),
                                curated_apartment_attributes(spark, source_dir))
 
 
 def top_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Confirmed curated revenue per listing and ISO week, highest first, NULL on overflow."""
     return kpis.top_listings(curated_bookings(spark, source_dir))
 
 
 def bookings_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Curated bookings per user and ISO week of booking, user ascending."""
     return kpis.bookings_per_user(curated_bookings(spark, source_dir))
 
 
 def avg_booking_duration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean absolute stay length of confirmed curated bookings per ISO week of booking."""
     return kpis.avg_booking_duration(curated_bookings(spark, source_dir))
 
 
 def repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct users per ISO week whose next booking comes within 30 days."""
     return kpis.repeat_customers(curated_bookings(spark, source_dir))
 
 
@@ -197,34 +204,42 @@ def bookings_with_city(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- booking metrics --------------------------------------------------------
 
 def next_booking_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per curated booking: the same user's next booking date and the gap in days."""
     return metrics.next_booking_gap(curated_bookings(spark, source_dir))
 
 
 def total_bookings_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All-time curated bookings per user with first and last booking dates."""
     return metrics.total_bookings_per_user(curated_bookings(spark, source_dir))
 
 
 def weekly_bookings_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bookings, confirmed bookings and confirmed revenue per ISO year and week."""
     return metrics.weekly_bookings_by_year(curated_bookings(spark, source_dir))
 
 
 def repeat_customer_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per ISO week: booking users, those rebooking within 30 days, and the share."""
     return metrics.repeat_customer_share(curated_bookings(spark, source_dir))
 
 
 def user_rebooking_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per user: dated bookings, longest 30-day rebooking chain and number of chains."""
     return metrics.user_rebooking_streaks(curated_bookings(spark, source_dir))
 
 
 def double_booked_nights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listing nights covered by two or more confirmed stays."""
     return metrics.double_booked_nights(curated_bookings(spark, source_dir))
 
 
 def listing_monthly_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct booked nights and occupancy share per listing and calendar month."""
     return metrics.listing_monthly_occupancy(curated_bookings(spark, source_dir))
 
 
 def city_weekly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Confirmed bookings and exact revenue per listing city, ISO year and week."""
     return metrics.city_weekly_revenue(curated_bookings(spark, source_dir),
                                        curated_apartment_attributes(spark, source_dir))
 
@@ -237,11 +252,13 @@ def table_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- listing metrics --------------------------------------------------------
 
 def city_listing_price_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, min, exact median and max price of current active listings per city."""
     return metrics.city_listing_price_stats(read_table(spark, source_dir, "apartments"),
                                             read_table(spark, source_dir, "apartment_attributes"))
 
 
 def approx_listing_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate price quartiles of current active listings per city."""
     return metrics.approx_listing_price_quantiles(read_table(spark, source_dir, "apartments"),
                                                   read_table(spark, source_dir, "apartment_attributes"))
 
@@ -249,15 +266,18 @@ def approx_listing_price_quantiles(spark: SparkSession, source_dir: str) -> Data
 # --- viewing metrics --------------------------------------------------------
 
 def listing_views_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct views, viewers and wishlisting views per listing and ISO week."""
     return metrics.listing_views_weekly(read_table(spark, source_dir, "user_viewing"))
 
 
 def wishlist_rate_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of distinct views that wishlist the listing, per city."""
     return metrics.wishlist_rate_by_city(read_table(spark, source_dir, "user_viewing"),
                                          read_table(spark, source_dir, "apartment_attributes"))
 
 
 def view_to_booking_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per viewed listing: viewers, those who booked it on or after a view, and the share."""
     return metrics.view_to_booking_conversion(read_table(spark, source_dir, "user_viewing"),
                                               read_table(spark, source_dir, "bookings"))
 
@@ -269,27 +289,33 @@ def listing_conversion_funnel(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def user_engagement_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per user: views, listings viewed, wishlists, bookings and confirmed bookings."""
     return metrics.user_engagement_summary(read_table(spark, source_dir, "user_viewing"),
                                            read_table(spark, source_dir, "bookings"))
 
 
 def late_view_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct views that arrived more than an hour after they happened, with the delay."""
     return metrics.late_view_events(read_table(spark, source_dir, "user_viewing"))
 
 
 def user_viewing_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Browsing sessions per user, split after 30 minutes without a view."""
     return metrics.user_viewing_sessions(read_table(spark, source_dir, "user_viewing"))
 
 
 def approx_distinct_viewers_per_listing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct viewers and exact view rows per listing."""
     return sketches.approx_distinct_viewers_per_listing(read_table(spark, source_dir, "user_viewing"))
 
 
 def approx_weekly_distinct_viewers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct viewers and exact view rows per ISO year and week."""
     return sketches.approx_weekly_distinct_viewers(read_table(spark, source_dir, "user_viewing"))
 
 
 def approx_top_viewed_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 100 most viewed listings with their view counts."""
     return sketches.top_viewed_listings(read_table(spark, source_dir, "user_viewing"))
 
 
@@ -300,26 +326,32 @@ def _sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Position, type and present-value count of every source column."""
     return profiling.column_profile(_sources(spark, source_dir))
 
 
 def null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing values (NULL, or NaN in floating columns) per source column."""
     return profiling.null_counts(_sources(spark, source_dir))
 
 
 def columns_with_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The source columns with at least one missing value."""
     return profiling.columns_with_nulls(_sources(spark, source_dir))
 
 
 def numeric_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, min, exact quartiles and max of numeric columns."""
     return profiling.numeric_profile(_sources(spark, source_dir))
 
 
 def categorical_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, distinct values, most frequent value and its frequency of text columns."""
     return profiling.categorical_profile(_sources(spark, source_dir))
 
 
 def profile_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One exploration report row per source column combining all profiles."""
     return profiling.profile_table(_sources(spark, source_dir))
 
 
