@@ -38,6 +38,18 @@ def _small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_TARGET_ROWS else df
 
 
+def _bin(v, lo, hi, bins: int):
+    """Equal-width bin of ``v`` in ``[lo, hi]``.  Each term is scaled before it is
+    subtracted so extreme finite ranges do not overflow; the ends get their own
+    bins, and with an infinite end all finite values share bin 1 (their bracket
+    is finite in the next round)."""
+    n = F.lit(float(bins))
+    scaled = (v / n - lo / n) / (hi / n - lo / n) * n
+    infinite_end = lo.isin(float("-inf")) | hi.isin(float("inf"))
+    return (F.when(v == lo, F.lit(0)).when(v == hi, F.lit(bins - 1)).when(infinite_end, F.lit(1))
+            .otherwise(F.greatest(F.lit(0), F.least(F.floor(scaled), F.lit(bins - 1)))).cast("int"))
+
+
 def _targets(values: DataFrame, groups: list[str], value: str, qs: Sequence[float]) -> DataFrame:
     stats = values.groupBy(*groups).agg(F.count(F.lit(1)).alias("__n"), F.min(value).alias("__lo"),
                                         F.max(value).alias("__hi"))
@@ -76,9 +88,7 @@ def _refine(values: DataFrame, groups: list[str], qs: Sequence[float], bins: int
         t = spark.createDataFrame(active, schema)
         inside = values.join(_small(t, len(active)), groups).filter((F.col("__v") >= F.col("__lo"))
                                                             & (F.col("__v") <= F.col("__hi")))
-        width = (F.col("__hi") - F.col("__lo")) / F.lit(bins)
-        b = F.when(width > 0, F.least(F.floor((F.col("__v") - F.col("__lo")) / width), F.lit(bins - 1))
-                   ).otherwise(F.lit(0)).cast("int")
+        b = _bin(F.col("__v"), F.col("__lo"), F.col("__hi"), bins)
         keys = [*groups, "__n", "qi", "rank", "below", "pos", "__lo", "__hi"]
         hist = inside.groupBy(*keys, b.alias("bin")).agg(
             F.count(F.lit(1)).alias("c"), F.min("__v").alias("bmin"), F.max("__v").alias("bmax"))

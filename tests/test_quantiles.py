@@ -32,3 +32,12 @@ def test_single_task_path_matches_percentile(spark):
     df = _data(spark)
     got = {r.g: r.q for r in exact_quantiles(df, ["g"], "v", QS).collect()}
     assert got == _expected(df)
+
+
+def test_extreme_and_infinite_values(spark):
+    vals = [float("-inf"), -1e308, -1.0, 0.0, 2.0, 3.5, 1e308, 1e308, float("inf")] + [1.0] * 20
+    df = spark.createDataFrame([("x", v) for v in vals], "g string, v double")
+    qs = [0.0, 0.1, 0.5, 0.9, 1.0]
+    want = df.groupBy("g").agg(F.percentile("v", qs).alias("q")).collect()[0].q
+    got = exact_quantiles(df, ["g"], "v", qs, bins=4, final_rows=3).collect()[0].q
+    assert got == want
