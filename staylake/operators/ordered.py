@@ -63,28 +63,38 @@ def with_session_start(df: DataFrame, keys: Sequence[str], time_col: str, bucket
     Rows of a key are ordered by ``time_col`` (non-NULL).  A row starts a new run
     unless ``continues(previous_time, time)`` holds.  Equal times always stay in
     one run when ``continues`` accepts a zero gap.
+
+    One pass over the rows inside ``(key, bucket)`` partitions finds the starts
+    that follow another row of the same bucket; a per-bucket summary (first and
+    last time, latest such start) is then scanned per key to decide whether each
+    bucket's first row starts a run and which run carries into it.  The rows are
+    shuffled once.
     """
     keys = list(keys)
-    # The bucket column is kept, so the second pass reuses the (key, bucket)
-    # partitioning of the first instead of shuffling the rows again.
-    with_prev = with_neighbor(df, keys, [time_col], time_col, bucket, "__prev", "prev", keep_bucket=True)
     t = F.col(time_col)
-    starts = with_prev.withColumn(
-        "__start", F.when(F.col("__prev").isNull() | ~continues(F.col("__prev"), t), t)
-    ).drop("__prev")
-
+    d = df.withColumn(_B, bucket)
+    ordered = Window.partitionBy(*keys, _B).orderBy(t)
+    prev = F.lag(t, 1).over(ordered)
+    d = d.withColumn("__inner_start", F.when(prev.isNotNull() & ~continues(prev, t), t))
     # A range frame gives rows with equal times the same running value.
-    running_w = (Window.partitionBy(*keys, _B).orderBy(t)
-                 .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    starts = starts.withColumn("__local_start", F.max("__start").over(running_w))
+    running = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumn("__local_start", F.max("__inner_start").over(running))
+
+    summary = d.groupBy(*keys, _B).agg(F.min(t).alias("__first"), F.max(t).alias("__last"),
+                                       F.max("__inner_start").alias("__inner_max"))
+    by_bucket = Window.partitionBy(*keys).orderBy(_B)
+    prev_last = F.lag("__last", 1).over(by_bucket)
+    summary = summary.withColumn(
+        "__first_starts", prev_last.isNull() | ~continues(prev_last, F.col("__first")))
+    summary = summary.withColumn(
+        "__latest", F.greatest("__inner_max", F.when(F.col("__first_starts"), F.col("__first"))))
+    carried = F.max("__latest").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1))
+    summary = summary.select(*keys, _B, F.when(F.col("__first_starts"), F.col("__first"))
+                             .otherwise(carried).alias("__opening"))
 
-    summary = starts.groupBy(*keys, _B).agg(F.max("__start").alias("__bucket_start"))
-    carry_w = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(*keys, _B, F.max("__bucket_start").over(carry_w).alias("__carried"))
-
-    joined = starts.join(summary, on=[*keys, _B], how="inner")
-    return joined.withColumn(out, F.coalesce("__local_start", "__carried")).drop(
-        "__start", "__local_start", "__carried", _B)
+    joined = d.join(summary, on=[*keys, _B], how="inner")
+    return joined.withColumn(out, F.coalesce("__local_start", "__opening")).drop(
+        "__inner_start", "__local_start", "__opening", _B)
 
 
 def month_bucket(date_col: str) -> Column:
