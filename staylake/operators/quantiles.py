@@ -23,10 +23,12 @@ gives the same result as ``percentile``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 
 # The target table (a few rows per group) is broadcast to the value scan only up
@@ -50,34 +52,48 @@ def _bin(v, lo, hi, bins: int):
             .otherwise(F.greatest(F.lit(0), F.least(F.floor(scaled), F.lit(bins - 1)))).cast("int"))
 
 
-def _targets(values: DataFrame, groups: list[str], value: str, qs: Sequence[float]) -> DataFrame:
-    stats = values.groupBy(*groups).agg(F.count(F.lit(1)).alias("__n"), F.min(value).alias("__lo"),
-                                        F.max(value).alias("__hi"))
-    pos = [F.struct(F.lit(i).alias("qi"), (F.lit(q) * (F.col("__n") - 1)).alias("pos")) for i, q in enumerate(qs)]
-    t = stats.select(*groups, "__n", "__lo", "__hi", F.explode(F.array(*pos)).alias("p"))
-    lower = F.floor("p.pos").cast("bigint")
-    ranks = F.array(lower, F.least(lower + 1, F.col("__n") - 1))
-    return (t.select(*groups, "__n", "__lo", "__hi", F.col("p.qi").alias("qi"), F.col("p.pos").alias("pos"),
-                     F.explode(ranks).alias("rank"))
-            .dropDuplicates([*groups, "qi", "rank"])
-            .withColumn("below", F.lit(0).cast("bigint")))
+def _targets(values: DataFrame, groups: list[str], qs: Sequence[float],
+             group_stats: list[dict] | None) -> tuple[list[tuple], StructType]:
+    """Target rows (group, n, lo, hi, qi, pos, rank, below) built on the driver
+    from one small row per group: its value count, minimum and maximum."""
+    if group_stats is None:
+        group_stats = [r.asDict() for r in values.groupBy(*groups).agg(
+            F.count(F.lit(1)).alias("__n"), F.min("__v").alias("__lo"), F.max("__v").alias("__hi")).collect()]
+    schema = StructType([values.schema[g] for g in groups] + [
+        StructField("__n", LongType()), StructField("__lo", DoubleType()), StructField("__hi", DoubleType()),
+        StructField("qi", IntegerType()), StructField("pos", DoubleType()), StructField("rank", LongType()),
+        StructField("below", LongType())])
+    rows = []
+    for g in group_stats:
+        n = int(g["__n"])
+        if n == 0:
+            continue
+        for qi, q in enumerate(qs):
+            pos = q * (n - 1)
+            lower = math.floor(pos)
+            for rank in sorted({lower, min(lower + 1, n - 1)}):
+                rows.append((*[g[k] for k in groups], n, float(g["__lo"]), float(g["__hi"]), qi, pos, rank, 0))
+    return rows, schema
 
 
 def exact_quantiles(values: DataFrame, groups: Sequence[str], value: str, qs: Sequence[float],
-                    bins: int = 1024, final_rows: int = 1_000_000, max_rounds: int = 64) -> DataFrame:
+                    bins: int = 1024, final_rows: int = 1_000_000, max_rounds: int = 64,
+                    group_stats: list[dict] | None = None) -> DataFrame:
     """Exact linear-interpolation quantiles of ``value`` (non-NULL, non-NaN double)
-    per group: one row per group with ``q`` as an array in the order of ``qs``."""
+    per group: one row per group with ``q`` as an array in the order of ``qs``.
+
+    ``group_stats`` may pass, per group, the keys with ``__n``, ``__lo`` and
+    ``__hi`` (count, min and max) when the caller has aggregated them already.
+    """
     groups = list(groups)
     values = values.select(*groups, F.col(value).cast("double").alias("__v"))
-    return _refine(values, groups, qs, bins, final_rows, max_rounds)
+    return _refine(values, groups, qs, bins, final_rows, max_rounds, group_stats)
 
 
 def _refine(values: DataFrame, groups: list[str], qs: Sequence[float], bins: int,
-            final_rows: int, max_rounds: int) -> DataFrame:
+            final_rows: int, max_rounds: int, group_stats: list[dict] | None) -> DataFrame:
     spark = values.sparkSession
-    targets = _targets(values, groups, "__v", qs)
-    rows = targets.collect()  # one row per (group, quantile, rank): a handful per group
-    schema = targets.schema
+    rows, schema = _targets(values, groups, qs, group_stats)
     names = schema.fieldNames()
     small = [r for r in rows if r[names.index("__n")] <= final_rows]
     done: list = []
