@@ -22,7 +22,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +64,10 @@ def booking_features(bookings: DataFrame, views: DataFrame, attributes: DataFram
 def train_and_score(features: DataFrame, cutoff: str = "2023-07-01") -> DataFrame:
     """Fit a logistic regression on bookings made before ``cutoff`` and score all.
 
+    Features are scaled to unit deviation and fitted with Spark ML; scoring then
+    applies the fitted coefficients as one column expression
+    (``1 / (1 + exp(-(b + sum(w_i * x_i / sd_i))))``), so it runs inside
+    whole-stage codegen and the scored plan holds no model object.
     Returns booking_id, booking_date, split ('train'/'test'), canceled and
     p_canceled (the predicted probability of cancellation).
     """
@@ -75,7 +78,11 @@ def train_and_score(features: DataFrame, cutoff: str = "2023-07-01") -> DataFram
         StandardScaler(inputCol="raw_features", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="canceled", maxIter=50, regParam=0.01),
     ])
-    model = pipeline.fit(labeled.filter(F.col("split") == "train"))
-    scored = model.transform(labeled)
-    return scored.select("booking_id", "booking_date", "split", "canceled",
-                         vector_to_array("probability")[1].alias("p_canceled"))
+    fitted = pipeline.fit(labeled.filter(F.col("split") == "train"))
+    scaler, lr = fitted.stages[1], fitted.stages[2]
+    margin = F.lit(float(lr.intercept))
+    for name, w, sd in zip(FEATURES, lr.coefficients.toArray(), scaler.std.toArray()):
+        if sd > 0:
+            margin = margin + F.lit(float(w / sd)) * F.col(name)
+    return labeled.select("booking_id", "booking_date", "split", "canceled",
+                          (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("p_canceled"))
