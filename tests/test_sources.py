@@ -5,6 +5,7 @@ from staylake.sources.jdbc import jdbc_options
 
 
 def test_partitioned_jdbc_options():
+    # The URL, user and password are made up for this test; nothing connects.
     opts = jdbc_options("jdbc:postgresql://db.example/rent", "bookings", user="reader", password="made-up",
                         partition_column="booking_id", lower_bound=1, upper_bound=1_000_000, num_partitions=64)
     assert opts["partitionColumn"] == "booking_id" and opts["numPartitions"] == "64"
