@@ -8,6 +8,7 @@ without replacement in proportion to the weights.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,24 +16,27 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylake.llm.text import WORD_TABLE, chunks, encoded, keyed_texts, restore_key
+from staylake.llm.text import LOWER, chunks, encoded, keyed_texts, restore_key
 from staylake.session import checkpoint_root
 
 BUCKETS = 1 << 14
 BASE = np.uint64(0x9E3779B97F4A7C15)
 UNBASE = np.uint64(pow(int(BASE), -1, 1 << 64))
+# White space and control characters are 0, punctuation is 2, the rest belongs to words.
+KINDS = np.array([0 if c <= 32 else 2 if chr(c) in string.punctuation else 1 for c in range(256)], dtype=np.uint8)
 
 
 def ngram_buckets(texts: list[str | None], buckets: int = BUCKETS) -> tuple[np.ndarray, np.ndarray]:
     """The text number and hash bucket of each word and each pair of adjacent words.
 
-    All words are hashed together: a word's hash is a difference of running sums of
+    A run of punctuation counts as a word, and A-Z are lower-cased.  All words are hashed together: a word's hash is a difference of running sums of
     its bytes times powers of an odd number, modulo 2^64.
     """
-    lines = [encoded(t).translate(WORD_TABLE) + b" " for t in texts]
+    lines = [encoded(t).translate(LOWER) + b" " for t in texts]
     data = np.frombuffer(b"".join(lines), dtype=np.uint8)
-    inside = np.concatenate([[False], data != 32, [False]])
-    starts, ends = np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(inside[:-1] & ~inside[1:])
+    kinds = np.concatenate([[0], KINDS[data], [0]])
+    turns = kinds[1:] != kinds[:-1]
+    starts, ends = np.flatnonzero(turns & (kinds[1:] > 0)), np.flatnonzero(turns & (kinds[:-1] > 0))
     power = np.full(len(data) + 1, BASE, dtype=np.uint64)
     power[:1] = 1
     power = np.cumprod(power)
