@@ -129,7 +129,7 @@ def _in_order(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     ranked = docs.select(docs[id_column].alias("id"), docs[text_column].cast("string").alias("text")).withColumn(
         "rank", F.coalesce(F.col("id").cast("double"), F.lit(float("-inf"))))
     bounds = ranked.where("id is not null").approxQuantile("rank", [i / parts for i in range(1, parts)], 0.1 / parts)
-    splits = [float("-inf"), *sorted(set(bounds)), float("inf")]
+    splits = [float("-inf"), *sorted(set(bounds) or {0.0}), float("inf")]
     ranked = Bucketizer(splits=splits, inputCol="rank", outputCol="part").transform(ranked)
     first = sorted((r.part, r.rank) for r in ranked.groupBy("part").agg(F.min("rank").alias("rank")).collect())
     heads = docs.sparkSession.createDataFrame(

@@ -1,11 +1,18 @@
-"""Connected components of a link table, as repeated Spark joins."""
+"""Stored intermediate tables, and connected components by repeated joins."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.session import checkpoint_root
+from staylake.session import checkpoint_root, workspace
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """The rows written as Parquet to a new folder of the shared workspace and read from there."""
+    path = workspace(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
 
 
 def _fold(links: DataFrame) -> DataFrame:

@@ -20,9 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.llm.graph import components
+from staylake.llm.graph import components, stored
 from staylake.llm.text import LOWER, encoded
-from staylake.session import workspace
 
 # Three blocks of 21, 21 and 22 bits.
 BLOCKS = ((0, 21), (21, 42), (42, 64))
@@ -79,8 +78,10 @@ def _bridges(groups: DataFrame) -> DataFrame:
         bits = f"filter(sequence(0, 63), i -> i < {low} or i >= {high})"
         keys.append(f"array({kept}), {_flip(kept, bits)}")
     variants = groups.select("f", "g", F.explode(F.expr(f"concat({', '.join(keys)})")).alias("middle"))
-    shared = variants.groupBy("middle").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low <> high")
-    met = variants.join(shared.select("middle"), "middle")
+    # Few values join two groups; once they are stored, Spark knows that and need not shuffle the variants again.
+    shared = stored(variants.groupBy("middle").agg(F.min("g").alias("low"), F.max("g").alias("high"))
+                    .where("low <> high").select("middle"), "simhash")
+    met = variants.join(shared, "middle").checkpoint()
     left, right = met.alias("l"), met.alias("r")
     return (left.join(right, F.expr("l.middle = r.middle and l.g < r.g and bit_count(l.f ^ r.f) <= 3"))
             .select(F.col("l.g").alias("a"), F.col("r.g").alias("b")).distinct())
@@ -92,22 +93,29 @@ def _joined(table: DataFrame, groups: DataFrame, column: str) -> DataFrame:
     return (table.join(named, column, "left").withColumn(column, F.coalesce("component", column)).drop("component"))
 
 
+def _spread(prints: DataFrame) -> DataFrame:
+    """The same rows over all shuffle partitions: each is small, but grows a hundredfold in variants."""
+    return prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def link_fingerprints(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     """``(f, g)`` for distinct fingerprints ``f``: all that links of few bits can reach share ``g``."""
     if max_distance not in (2, 3):
         raise ValueError("max_distance must be 2 or 3")
+    prints = _spread(prints)
     groups = _joined(prints.select("f", F.col("f").alias("g")), components(_close_links(prints)), "g")
     if max_distance == 3:
-        groups = groups.checkpoint()
+        groups = _spread(groups).checkpoint()
         groups = _joined(groups, components(_bridges(groups)), "g")
     return groups
 
 
-def _grouped(stored: DataFrame, max_distance: int) -> DataFrame:
-    """``(row, id, fingerprint, g)`` of a stored table that has row, id and fingerprint."""
-    prints = stored.select(F.col("fingerprint").alias("f")).distinct()
-    linked = link_fingerprints(prints, max_distance).withColumnRenamed("f", "fingerprint").checkpoint()
-    return stored.join(linked, "fingerprint")
+def _grouped(table: DataFrame, max_distance: int) -> DataFrame:
+    """``(fingerprint, g, first)``: the group of each fingerprint, and the group's least ``place``."""
+    prints = table.groupBy("fingerprint").agg(F.min("place").alias("place"))
+    linked = link_fingerprints(prints.select(F.col("fingerprint").alias("f")), max_distance)
+    linked = linked.join(prints, linked.f == prints.fingerprint).select("fingerprint", "g", "place").checkpoint()
+    return linked.join(linked.groupBy("g").agg(F.min("place").alias("first")), "g").drop("place")
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -120,17 +128,12 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     fingerprint zero and are linked like any other.  Repeated rows come out as often
     as they went in, an empty table gives no rows, and other columns are not read.
     """
-    path = workspace(docs.sparkSession, "simhash")
-    docs.select(F.col(id_column).alias("id"), fingerprint_column(text_column, shingle_words).alias("fingerprint")
-                ).write.parquet(path)
-    stored = docs.sparkSession.read.parquet(path)
-    prints = stored.groupBy("fingerprint").agg(F.min("id").alias("least"))
-    linked = link_fingerprints(prints.select(F.col("fingerprint").alias("f")), max_distance)
-    linked = linked.join(prints, linked.f == prints.fingerprint).select("fingerprint", "g", "least").checkpoint()
-    named = linked.join(linked.groupBy("g").agg(F.min("least").alias("component_id")), "g")
-    return stored.join(named.select("fingerprint", "component_id"), "fingerprint").select(
-        F.col("id").alias(id_column), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
-        "component_id")
+    place = F.struct(F.col(id_column).isNull().alias("none"), F.col(id_column).alias("id"))
+    table = stored(docs.select(place.alias("place"), fingerprint_column(text_column, shingle_words).alias("fingerprint")),
+                   "simhash")
+    return table.join(_grouped(table, max_distance), "fingerprint").select(
+        F.col("place.id").alias(id_column), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+        F.col("first.id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -141,11 +144,9 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     a null id stays only where its whole group has none.  Texts without words are
     copies of each other.
     """
-    path = workspace(docs.sparkSession, "simhash")
-    docs.select(F.struct(*docs.columns).alias("document"), F.col(id_column).alias("id"),
-                F.monotonically_increasing_id().alias("row"),
-                fingerprint_column(text_column, shingle_words).alias("fingerprint")).write.parquet(path)
-    stored = docs.sparkSession.read.parquet(path)
-    grouped = _grouped(stored.select("row", "id", "fingerprint"), max_distance)
-    first = grouped.groupBy("g").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"))
-    return stored.join(first.select("first.row"), "row", "left_semi").select("document.*")
+    place = F.struct(F.col(id_column).isNull().alias("none"), F.col(id_column).alias("id"),
+                     F.monotonically_increasing_id().alias("row"))
+    table = stored(docs.select(F.struct(*docs.columns).alias("document"), place.alias("place"),
+                               fingerprint_column(text_column, shingle_words).alias("fingerprint")), "simhash")
+    first = _grouped(table.select("place", "fingerprint"), max_distance).select("first.row").distinct()
+    return table.withColumn("row", F.col("place.row")).join(first, "row", "left_semi").select("document.*")
