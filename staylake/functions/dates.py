@@ -15,7 +15,7 @@ _TIME = r"( ([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?)?"
 _DAY_FIRST = r"^([0-9]{1,2})([/.-])([0-9]{1,2})\2([0-9]{4})" + _TIME + "$"
 _YEAR_FIRST = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _TIME + "$"
 _STRICT_DMY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_VIEW_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_VIEW_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-5][0-9]:[0-5][0-9]$"
 _VIEW_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 

@@ -2,21 +2,21 @@
 
 Every function here takes a SparkSession and the folder holding the source
 tables (one Parquet dataset per table, named after it) and returns the report
-as a lazy DataFrame.  Jobs that write layers or maintained tables put them in a
-fresh workspace folder under the session's checkpoint directory (see
-``staylake.session.workspace``).
+as a lazy DataFrame.  The layers and the seven KPIs are written to the lasting
+warehouse (``staylake.session.warehouse_root``), where a rerun replaces them; other
+jobs that write tables use a fresh workspace folder (``staylake.session.workspace``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.operators import cleaning, normalize, profiling, quality, sketches, versions
 from staylake.plans import kpis, layers, metrics, model
 from staylake.schemas import DATE_COLUMNS, SOURCE_TABLES
-from staylake.session import workspace
-from staylake.sources.csv import export_single_csv, read_csv_inferred, read_csv_text
+from staylake.session import warehouse_root, workspace
+from staylake.sources.csv import read_csv_inferred, read_csv_text
 from staylake.sources.store import TableStore
 from staylake.sources.tables import read_table, read_tables
 
@@ -93,40 +93,52 @@ def confirmed_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- the seven KPIs ---------------------------------------------------------
 
+def _published(spark: SparkSession, name: str, report: DataFrame, *order: Column) -> DataFrame:
+    """Write a KPI to the presentation layer, in place of its last version, and read it in order."""
+    store = layers.Warehouse.at(spark, warehouse_root(spark)).presentation
+    store.write(name, report)
+    return store.read(name).orderBy(*order) if order else store.read(name)
+
+
 def average_listing_price(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean price of active curated listings per ISO week of creation, half up to cents."""
-    return kpis.average_listing_price(curated_apartments(spark, source_dir))
+    return _published(spark, "average_listing_price", kpis.average_listing_price(curated_apartments(spark, source_dir)))
 
 
 def occupancy_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Curated bookings per check-in month as n / 30 * 100, month ascending."""
-    return kpis.occupancy_rate(curated_bookings(spark, source_dir))
+    return _published(spark, "occupancy_rate", kpis.occupancy_rate(curated_bookings(spark, source_dir)),
+                      F.asc_nulls_first("month"))
 
 
 def popular_cities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Curated bookings per listing city and ISO week of booking, most booked first."""
-    return kpis.popular_cities(curated_bookings(spark, source_dir),
-                               curated_apartment_attributes(spark, source_dir))
+    report = kpis.popular_cities(curated_bookings(spark, source_dir), curated_apartment_attributes(spark, source_dir))
+    return _published(spark, "popular_cities", report, F.desc("booking_count"))
 
 
 def top_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Confirmed curated revenue per listing and ISO week, highest first, NULL on overflow."""
-    return kpis.top_listings(curated_bookings(spark, source_dir))
+    return _published(spark, "top_listings", kpis.top_listings(curated_bookings(spark, source_dir)),
+                      F.desc_nulls_last("total_revenue"))
 
 
 def bookings_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
     """Curated bookings per user and ISO week of booking, user ascending."""
-    return kpis.bookings_per_user(curated_bookings(spark, source_dir))
+    return _published(spark, "bookings_per_user", kpis.bookings_per_user(curated_bookings(spark, source_dir)),
+                      F.asc_nulls_first("user_id"))
 
 
 def avg_booking_duration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean absolute stay length of confirmed curated bookings per ISO week of booking."""
-    return kpis.avg_booking_duration(curated_bookings(spark, source_dir))
+    return _published(spark, "avg_booking_duration", kpis.avg_booking_duration(curated_bookings(spark, source_dir)),
+                      F.asc_nulls_first("week"))
 
 
 def repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct users per ISO week whose next booking comes within 30 days."""
-    return kpis.repeat_customers(curated_bookings(spark, source_dir))
+    return _published(spark, "repeat_customers", kpis.repeat_customers(curated_bookings(spark, source_dir)),
+                      F.asc_nulls_first("week"))
 
 
 # --- date normalization -----------------------------------------------------
@@ -361,34 +373,34 @@ def _stage_frame(spark: SparkSession, results) -> DataFrame:
     return layers.stage_report(spark, results)
 
 
-def _landed(spark: SparkSession, source_dir: str, name: str,
+def _landed(spark: SparkSession, source_dir: str,
             tables: tuple[str, ...] = SOURCE_TABLES) -> tuple[layers.Warehouse, list]:
-    wh = layers.Warehouse.at(spark, workspace(spark, name))
+    wh = layers.Warehouse.at(spark, warehouse_root(spark))
     return wh, layers.extract_source_tables(read_tables(spark, source_dir, tables), wh.landing)
 
 
 def extract_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Snapshot the four source tables to landing CSV; rows and status per table."""
-    _, results = _landed(spark, source_dir, "extract")
+    _, results = _landed(spark, source_dir)
     return spark.createDataFrame([(r.table_name, r.rows_read, r.status) for r in results],
                                  "table_name string, row_count bigint, status string")
 
 
 def build_raw_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the source tables, then type them into the raw layer; rows read and written."""
-    wh, _ = _landed(spark, source_dir, "raw")
+    wh, _ = _landed(spark, source_dir)
     return _stage_frame(spark, layers.build_raw_layer(wh.landing, wh.raw))
 
 
 def build_curated_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the source tables, then clean and type them into the curated layer."""
-    wh, _ = _landed(spark, source_dir, "curated")
+    wh, _ = _landed(spark, source_dir)
     return _stage_frame(spark, layers.build_curated_layer(wh.landing, wh.curated))
 
 
 def build_presentation_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land and curate the source tables, then publish the seven KPI tables; rows per KPI."""
-    wh, _ = _landed(spark, source_dir, "presentation")
+    wh, _ = _landed(spark, source_dir)
     layers.build_curated_layer(wh.landing, wh.curated)
     results = layers.build_presentation_layer(wh.curated, wh.presentation)
     return spark.createDataFrame([(r.table_name, r.rows_written) for r in results],
@@ -397,30 +409,23 @@ def build_presentation_layer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_all_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     """All four stages in order; rows written per layer and table."""
-    wh = layers.Warehouse.at(spark, workspace(spark, "warehouse"))
+    wh = layers.Warehouse.at(spark, warehouse_root(spark))
     report = layers.run_all_layers(read_tables(spark, source_dir), wh)
     return spark.createDataFrame(report, "layer string, table_name string, row_count bigint")
 
 
 def landing_bookings_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """The landing CSV of bookings read back with every column as text."""
-    wh, _ = _landed(spark, source_dir, "landing-bookings", ("bookings",))
+    wh, _ = _landed(spark, source_dir, ("bookings",))
     return wh.landing.read("bookings", reader=read_csv_text)
 
 
 def typed_csv_read(spark: SparkSession, source_dir: str) -> DataFrame:
     """The landing CSV of bookings read back with column types guessed from the values."""
-    wh, _ = _landed(spark, source_dir, "typed-csv", ("bookings",))
+    wh, _ = _landed(spark, source_dir, ("bookings",))
     return wh.landing.read("bookings", reader=read_csv_inferred)
 
 
-def export_cleaned_csv(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Date-normalized bookings exported as one headered CSV file, read back as text."""
-    store = TableStore(spark, workspace(spark, "export"))
-    store.write("bookings", normalize_booking_dates(spark, source_dir), writer=export_single_csv)
-    return store.read("bookings", reader=read_csv_text)
-
-
 def booking_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate every booking: valid rows and quarantined rows (with a reason) are
     written as two tables; the result is both read back, reason NULL when valid."""

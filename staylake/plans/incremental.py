@@ -1,9 +1,9 @@
-"""Incremental maintenance of keyed tables: upserts and additive folds.
+"""Incremental maintenance of keyed tables: upserts and revenue.
 
 Both operations rewrite only the hash buckets that a batch touches
 (``sources.store.BucketedTable``) and publish the result atomically, so a
-stopped merge leaves the previous table in force.  A batch id, when given, is
-recorded with the table; applying a recorded batch again is a no-op.
+stopped merge leaves the previous table in force.  Merging the same rows again,
+in any batch, changes nothing: what is stored decides, not a batch's name.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylake.functions.dates import iso_week
 from staylake.operators.versions import latest_version
-from staylake.plans.kpis import revenue_by_listing_week
 from staylake.schemas import CONFIRMED
 from staylake.sources.store import BucketedTable
 
@@ -24,47 +24,43 @@ def _touched(table: BucketedTable, batch: DataFrame) -> list[int]:
     return sorted(r[0] for r in batch.select(table.bucket_of().alias("b")).distinct().collect())
 
 
-def upsert_latest(table: BucketedTable, batch: DataFrame, rank_cols: Sequence[str],
-                  batch_id: str | None = None) -> bool:
+def upsert_latest(table: BucketedTable, batch: DataFrame, rank_cols: Sequence[str]) -> None:
     """Merge ``batch`` into ``table`` by its single key column.
 
     For every key in the batch the stored row and the batch rows compete; the
     one ranking highest by ``rank_cols`` (NULL lowest) wins, so an older
-    version never overwrites a newer one and keys are never deleted.  Returns
-    False when ``batch_id`` was already applied.
+    version never overwrites a newer one and keys are never deleted.
     """
-    if batch_id is not None and batch_id in table.applied():
-        return False
     (key,) = table.key
     touched = _touched(table, batch)
     stored = table.read(only_buckets=touched)
     combined = batch if stored is None else stored.unionByName(batch)
-    table.replace_buckets(latest_version(combined, key, rank_cols), touched, batch_id)
-    return True
+    table.replace_buckets(latest_version(combined, key, rank_cols), touched)
 
 
-def fold_revenue(table: BucketedTable, curated_bookings: DataFrame, batch_id: str,
-                 status: str = CONFIRMED) -> bool:
-    """Add the confirmed revenue of newly arrived curated bookings to a stored
-    (apartment_id, week) -> exact revenue table, without recomputing history.
+def fold_revenue(table: BucketedTable, curated_bookings: DataFrame, status: str = CONFIRMED) -> None:
+    """Add the confirmed revenue of newly arrived curated bookings to ``table``.
 
-    Sums are exact decimals; applying the same batch id twice is a no-op.
+    The table, keyed by listing and week, keeps one narrow row per distinct
+    booking row, so a row that comes again is known and not counted twice.
+    ``copies`` is for rows that only differed before they were curated; these
+    share their update time and so arrive together.
     """
-    if batch_id in table.applied():
-        return False
-    delta = revenue_by_listing_week(curated_bookings, status).select(
-        "apartment_id", "week", F.col("revenue").cast("decimal(38,2)").alias("revenue"))
+    rows = curated_bookings.filter(F.col("booking_status") == status)
+    delta = rows.groupBy(
+        "apartment_id", iso_week("booking_date").alias("week"), "booking_id", "updated_at",
+        F.xxhash64(*curated_bookings.columns).alias("row"), F.col("total_price").alias("price"),
+    ).agg(F.count("*").alias("copies"))
     touched = _touched(table, delta)
     stored = table.read(only_buckets=touched)
     combined = delta if stored is None else stored.unionByName(delta)
-    merged = (combined.groupBy("apartment_id", "week")
-              .agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue")))
-    table.replace_buckets(merged, touched, batch_id)
-    return True
+    merged = combined.groupBy([c for c in delta.columns if c != "copies"]).agg(F.max("copies").alias("copies"))
+    table.replace_buckets(merged, touched)
 
 
 def revenue_table_view(table: BucketedTable) -> DataFrame:
-    """The stored revenue table in the shape of ``kpis.top_listings``."""
-    return (table.read().select("apartment_id", "week",
-                                F.col("revenue").try_cast("decimal(10,2)").alias("total_revenue"))
+    """The stored revenue in the shape of ``kpis.top_listings``."""
+    revenue = F.sum((F.col("price") * F.col("copies").cast("decimal(10,0)")).cast("decimal(28,2)"))
+    return (table.read().groupBy("apartment_id", "week")
+            .agg(revenue.try_cast("decimal(10,2)").alias("total_revenue"))
             .orderBy(F.col("total_revenue").desc_nulls_last()))

@@ -29,7 +29,6 @@ from staylake.operators.cleaning import (
     curate_table,
     raw_table,
 )
-from staylake.operators.normalize import NORMALIZE_BOOKING_DATES_SQL
 from staylake.plans.kpis import (
     AVERAGE_LISTING_PRICE_SQL,
     AVG_BOOKING_DURATION_SQL,
@@ -40,7 +39,7 @@ from staylake.plans.kpis import (
     TOP_LISTINGS_SQL,
     compute_kpis,
 )
-from staylake.schemas import SOURCE_TABLES
+from staylake.schemas import SOURCE_COLUMNS, SOURCE_TABLES
 from staylake.sources.csv import read_csv_text, write_csv
 from staylake.sources.store import TableStore
 
@@ -143,13 +142,18 @@ def build_curated_layer(landing: TableStore, curated: TableStore,
     return _type_landing(landing, curated, "curated", curate_table, tables)
 
 
+def _empty_curated(spark: SparkSession, table: str) -> DataFrame:
+    """The curated table of a source that has never had a row."""
+    return curate_table(spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in SOURCE_COLUMNS[table])), table)
+
+
 def build_presentation_layer(curated: TableStore, presentation: TableStore) -> list[StageResult]:
     """Compute the seven KPIs from the curated layer and publish them together.
 
     All seven tables are written before any is committed, so a failure leaves
     the previous presentation tables in force and raises.
     """
-    frames = {t: curated.read(t) for t in SOURCE_TABLES}
+    frames = {t: curated.read(t) if curated.exists(t) else _empty_curated(curated.spark, t) for t in SOURCE_TABLES}
     kpi_frames = compute_kpis(frames)
     counted = {t: _counted(df, f"kpi_{t}") for t, df in kpi_frames.items()}
     staged, failures = _each_table(counted, lambda t: (t, presentation.stage(t, counted[t][0])))
@@ -213,7 +217,6 @@ FROM ({source}) s
 
 
 LANDING_BOOKINGS_TEXT_SQL = _landing_text_sql("SELECT * FROM bookings")
-EXPORT_CLEANED_CSV_SQL = _landing_text_sql(NORMALIZE_BOOKING_DATES_SQL)
 
 EXTRACT_SOURCE_TABLES_SQL = "\nUNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count, "

@@ -71,6 +71,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or local).rstrip("/")
 
 
+def warehouse_root(spark: SparkSession) -> str:
+    """The folder of the lasting layer tables: ``spark.staylake.warehouse.dir`` if set,
+    else a fixed one under the configured checkpoint folder."""
+    root = spark.conf.get("spark.staylake.warehouse.dir", None)
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return (root or f"{shared.rstrip('/')}/staylake/warehouse").rstrip("/")
+
+
 def workspace(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job, under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/staylake/{name}-{uuid.uuid4().hex[:12]}"

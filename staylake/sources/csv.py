@@ -8,6 +8,7 @@ keep all three apart:
 * quotes are escaped by doubling (RFC 4180), so any text survives;
 * NULL is written as an empty unquoted field, empty text as ``""``; on read the
   quoted empty field is mapped to a marker and then back to ``''``;
+* text that starts with that marker gets another one in front, and loses it on read;
 * rows are read with ``multiLine`` so quoted line breaks stay inside a value
   (each file is then read by one task, so landing copies are written as many
   part files to keep reads parallel).
@@ -15,7 +16,7 @@ keep all three apart:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Marker standing for a quoted empty field while parsing; mapped back to ''.
@@ -41,42 +42,38 @@ READ_OPTIONS = {
 }
 
 
-def timestamps_as_text(df: DataFrame) -> DataFrame:
-    """Render timestamp columns as ``yyyy-MM-dd HH:mm:ss``, adding the
-    microseconds only when they are not zero, so no precision is lost."""
+def landing_text(df: DataFrame) -> DataFrame:
+    """Prepare columns for CSV so that no value changes on its way.
+
+    Timestamps become ``yyyy-MM-dd HH:mm:ss`` with a fraction only where there is
+    one, independent of the session's time zone; text like the marker is escaped.
+    """
     out = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
         if f.dataType.typeName() in ("timestamp", "timestamp_ntz"):
-            frac = F.date_format(c, "SSSSSS")
-            c = F.concat(F.date_format(c, "yyyy-MM-dd HH:mm:ss"),
-                         F.when(frac != F.lit("000000"), F.concat(F.lit("."), frac)).otherwise(F.lit("")))
+            c = c.cast("string")
+        elif f.dataType.typeName() == "string":
+            c = F.when(c.startswith(_EMPTY_MARKER), F.concat(F.lit(_EMPTY_MARKER), c)).otherwise(c)
         out.append(c.alias(f.name))
     return df.select(out)
 
 
-# Rows per landing file.  Multi-line CSV cannot be split inside a file, so files
-# are capped at this many rows (without a shuffle) to keep reads parallel.
-MAX_ROWS_PER_FILE = 100_000
-
-
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists",
-              max_rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
-    """Write headered CSV part files to ``path``: one or more per partition."""
-    (timestamps_as_text(df).write.mode(mode).options(**WRITE_OPTIONS)
-     .option("maxRecordsPerFile", max_rows_per_file).csv(path))
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write headered CSV part files to ``path``, one per task."""
+    landing_text(df).write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
-def _restore_empty(df: DataFrame) -> DataFrame:
-    return df.select([
-        F.when(F.col(f"`{c}`") == F.lit(_EMPTY_MARKER), F.lit("")).otherwise(F.col(f"`{c}`")).alias(c)
-        for c in df.columns
-    ])
+def _restored(name: str) -> Column:
+    """A text column with the marker undone: alone it stands for empty text, in front it is an escape."""
+    c = F.col(f"`{name}`")
+    return F.when(c.startswith(_EMPTY_MARKER), F.substring(c, 2, 2**31 - 1)).otherwise(c).alias(name)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read headered CSV with every column as text, empty text kept apart from NULL."""
-    return _restore_empty(spark.read.options(**READ_OPTIONS).csv(path))
+    df = spark.read.options(**READ_OPTIONS).csv(path)
+    return df.select([_restored(c) for c in df.columns])
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -90,18 +87,4 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
             "preferDate": "true", "dateFormat": "yyyy-MM-dd"}
     df = spark.read.options(**opts).csv(path)
     text_cols = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
-    return df.select([
-        (F.when(F.col(f"`{c}`") == F.lit(_EMPTY_MARKER), F.lit("")).otherwise(F.col(f"`{c}`"))
-         if c in text_cols else F.col(f"`{c}`")).alias(c)
-        for c in df.columns
-    ])
-
-
-def export_single_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as exactly one headered CSV file (no index column) under ``path``.
-
-    A single file can only be written by one task, so the rows are shuffled to
-    one partition at the very end; everything before it runs in parallel.
-    Use ``write_csv`` for tables too large for one writer.
-    """
-    timestamps_as_text(df).repartition(1).write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
+    return df.select([_restored(c) if c in text_cols else F.col(f"`{c}`") for c in df.columns])

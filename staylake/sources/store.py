@@ -116,14 +116,13 @@ class BucketedTable:
 
     Rows live in ``<root>/data/<snapshot>/__bucket=<k>/``.  A snapshot's manifest,
     ``<root>/_manifests/<snapshot>.json``, maps every bucket to the data folder
-    that currently holds it, plus the ids of the batches applied so far.  An
+    that currently holds it.  An
     update rewrites only the buckets its rows touch and then publishes one new
     manifest, so readers see the old table or the new one, never a mix, and
     the untouched buckets are not copied.
     """
 
     BUCKET = "__bucket"
-    writers_per_bucket = 4
 
     def __init__(self, spark: SparkSession, root: str, key: list[str], buckets: int = 64,
                  bucket_expr: Column | None = None):
@@ -169,10 +168,6 @@ class BucketedTable:
         finally:
             out.close()
 
-    def applied(self) -> set[str]:
-        m = self.latest_manifest()
-        return set(m["applied"]) if m else set()
-
     # -- reading -----------------------------------------------------------------
     def read(self, only_buckets: list[int] | None = None) -> DataFrame | None:
         """The current rows (optionally only some buckets), without the bucket column."""
@@ -188,20 +183,19 @@ class BucketedTable:
         return self.spark.read.schema(schema).parquet(*paths)
 
     # -- writing -----------------------------------------------------------------
-    def replace_buckets(self, rows: DataFrame, touched: list[int], batch_id: str | None = None) -> None:
+    def replace_buckets(self, rows: DataFrame, touched: list[int]) -> None:
         """Publish ``rows`` as the full content of the ``touched`` buckets.
 
         Every row must belong to a touched bucket.  A touched bucket without rows
-        becomes empty.  ``batch_id`` is recorded in the manifest.
+        becomes empty.
         """
         snapshot = _new_snapshot_id()
         data = f"{self.root}/data/{snapshot}"
-        old = self.latest_manifest() or {"buckets": {}, "applied": [], "schema": None}
+        old = self.latest_manifest() or {"buckets": {}, "schema": None}
         with_bucket = rows.withColumn(self.BUCKET, self.bucket_of())
-        # Rows are clustered by bucket and spread over a few hash slices of the
-        # key: few files per bucket, yet a large bucket has several writers.
-        spread = F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.writers_per_bucket))
-        (with_bucket.repartition(self.BUCKET, spread).write.mode("errorifexists")
+        # Rows of a bucket go to few files, and a large bucket is split over as many
+        # writers as its size asks for.
+        (with_bucket.hint("rebalance", F.col(self.BUCKET)).write.mode("errorifexists")
          .partitionBy(self.BUCKET).parquet(data))
         written = {int(s.getPath().getName().split("=")[1])
                    for s in self._fs.listStatus(self._Path(data))
@@ -215,6 +209,5 @@ class BucketedTable:
         stray = written - set(touched)
         if stray:
             raise ValueError(f"rows outside the touched buckets: {sorted(stray)[:5]}")
-        applied = list(old["applied"]) + ([batch_id] if batch_id else [])
-        self._publish({"buckets": buckets, "applied": applied,
+        self._publish({"buckets": buckets,
                        "schema": old["schema"] or rows.schema.json()}, snapshot)

@@ -2,8 +2,8 @@
 
 Each micro-batch is merged by booking_id into a bucketed table: only the
 buckets the batch touches are rewritten, the newest version per booking wins
-(update time, then status text), and the merge is published atomically with
-the batch id, so a re-delivered batch after a restart is a no-op.
+(update time, then status text), and the merge is published atomically.  Merging
+a batch again gives the same table, so re-delivery after a restart does no harm.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ class BookingUpsertJob:
         self.table = BucketedTable(spark, f"{self.root}/table", ["booking_id"], buckets=buckets)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(self.table, batch, RANK, batch_id=f"batch-{batch_id}")
+        upsert_latest(self.table, batch, RANK)
 
     def run(self, stream: DataFrame, checkpoint: str | None = None):
         return run_foreach_batch(stream, self.handle, checkpoint or f"{self.root}/_checkpoint")

@@ -67,3 +67,10 @@ def test_failure_is_raised_after_trying_all(spark):
         layers.extract_source_tables({"bad": bad, "good": good}, store)
     assert "bad" in err.value.failures
     assert store.read("good", reader=read_csv_text).count() == 3
+
+
+def test_first_run_without_views_succeeds(spark, odd_dir):
+    sources = read_tables(spark, odd_dir)
+    sources["user_viewing"] = sources["user_viewing"].limit(0)
+    report = layers.run_all_layers(sources, layers.Warehouse.at(spark, tempfile.mkdtemp(prefix="first-run-")))
+    assert len({name for layer, name, _ in report if layer == "presentation"}) == 7

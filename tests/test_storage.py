@@ -2,9 +2,11 @@ import os
 import tempfile
 from decimal import Decimal
 
-from staylake.plans.incremental import upsert_latest
+from staylake.plans.incremental import fold_revenue, revenue_table_view, upsert_latest
 from staylake.sources.csv import read_csv_text, write_csv
 from staylake.sources.store import BucketedTable, TableStore
+from staylake.streaming.bookings import BookingUpsertJob
+from staylake.streaming.viewing import hourly_counts
 
 
 def test_csv_round_trip_keeps_text(spark):
@@ -29,10 +31,44 @@ def test_table_store_replaces(spark):
 def test_bucketed_upsert_is_idempotent_and_keeps_newest(spark):
     table = BucketedTable(spark, tempfile.mkdtemp(prefix="bucketed-"), ["k"], buckets=4)
     first = spark.createDataFrame([(1, 10, "a"), (2, 10, "a"), (3, 10, "a")], "k bigint, ts bigint, v string")
-    upsert_latest(table, first, ["ts", "v"], batch_id="b0")
+    upsert_latest(table, first, ["ts", "v"])
     batch = spark.createDataFrame([(1, 5, "old"), (2, 20, "new"), (2, 20, "new"), (9, 1, "ins")],
                                   "k bigint, ts bigint, v string")
-    assert upsert_latest(table, batch, ["ts", "v"], batch_id="b1")
-    assert not upsert_latest(table, batch, ["ts", "v"], batch_id="b1")
+    upsert_latest(table, batch, ["ts", "v"])
+    upsert_latest(table, batch, ["ts", "v"])
     assert sorted(tuple(r) for r in table.read().collect()) == [
         (1, 10, "a"), (2, 20, "new"), (3, 10, "a"), (9, 1, "ins")]
+
+
+def test_values_do_not_depend_on_the_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 did not exist on that day in New York; the marker character is made-up text.
+        df = spark.sql("SELECT timestamp_ntz'2024-03-10 02:30:00' AS ts, '\u0001' AS marker, '' AS empty, "
+                       "'2024-03-10 02:30:00' AS viewed_at, 1L AS apartment_id, 2L AS user_id")
+        path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "t")
+        write_csv(df, path)
+        assert tuple(read_csv_text(spark, path).first())[:3] == ("2024-03-10 02:30:00", "\u0001", "")
+        assert str(hourly_counts(df).first().window_start) == "2024-03-10 02:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_revenue_rows_count_once_in_any_batch(spark):
+    rows = spark.sql("""SELECT id AS booking_id, 1L AS user_id, id % 2 AS apartment_id, date'2024-01-03' AS booking_date,
+                        10.50BD AS total_price, 'confirmed' AS booking_status, timestamp_ntz'2024-01-03 10:00:00' AS updated_at
+                        FROM range(6)""")
+    table = BucketedTable(spark, tempfile.mkdtemp(prefix="revenue-"), ["apartment_id", "week"], buckets=4)
+    for part in (rows.where("booking_id < 4"), rows, rows.union(rows.limit(0))):
+        fold_revenue(table, part)
+    assert {(r.apartment_id, r.week): r.total_revenue for r in revenue_table_view(table).collect()} == {
+        (0, 1): Decimal("31.50"), (1, 1): Decimal("31.50")}
+
+
+def test_a_second_booking_stream_loses_nothing(spark):
+    job = BookingUpsertJob(spark, tempfile.mkdtemp(prefix="bookings-"), buckets=4)
+    rows = spark.sql("SELECT id AS booking_id, timestamp_ntz'2024-01-01 00:00:00' AS updated_at, 'x' AS booking_status FROM range(8)")
+    job.handle(rows.where("booking_id < 4"), 0)
+    job.handle(rows.where("booking_id >= 4"), 0)
+    assert job.result().count() == 8
