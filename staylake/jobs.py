@@ -331,6 +331,12 @@ def approx_top_viewed_listings(spark: SparkSession, source_dir: str) -> DataFram
     return sketches.top_viewed_listings(read_table(spark, source_dir, "user_viewing"))
 
 
+def key_concentration_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of views and bookings held by the 100 busiest listings and users each."""
+    return metrics.key_concentration(read_tables(spark, source_dir, ("user_viewing", "bookings")),
+                                     ("apartment_id", "user_id"))
+
+
 # --- profiles ---------------------------------------------------------------
 
 def _sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -414,6 +420,16 @@ def run_all_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(report, "layer string, table_name string, row_count bigint")
 
 
+def run_layers_with_repaired_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All layers built from date text repaired first; rows and null dates per table.
+
+    The tables lie beside those of ``run_all_layers``, in ``repaired-dates``.
+    """
+    wh = layers.Warehouse.at(spark, f"{warehouse_root(spark)}/repaired-dates")
+    layers.run_all_layers(layers.repair_source_dates(read_tables(spark, source_dir)), wh)
+    return layers.null_date_report(wh)
+
+
 def landing_bookings_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """The landing CSV of bookings read back with every column as text."""
     wh, _ = _landed(spark, source_dir, ("bookings",))

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.functions.dates import format_date_iso, parse_date_dayfirst, parse_date_strict
+from staylake.functions.dates import format_date_iso, iso_date, parse_date_dayfirst, parse_date_strict
 
 
 def normalize_dates(df: DataFrame, cols: tuple[str, ...], strict: bool = False) -> DataFrame:
@@ -21,6 +21,12 @@ def normalize_dates(df: DataFrame, cols: tuple[str, ...], strict: bool = False)
     return df.withColumns({c: format_date_iso(parse(F.col(c))) for c in cols})
 
 
+def repair_dates(df: DataFrame, cols: tuple[str, ...], strict: bool = False) -> DataFrame:
+    """As ``normalize_dates``, but text that already starts with an ISO date keeps its date."""
+    parse = parse_date_strict if strict else parse_date_dayfirst
+    return df.withColumns({c: format_date_iso(F.coalesce(iso_date(c), parse(F.col(c)))) for c in cols})
+
+
 def unparsed_counts(tables: dict[str, tuple[DataFrame, tuple[str, ...]]]) -> DataFrame:
     """Per table and normalized column: rows whose value is NULL, and the row count.
 

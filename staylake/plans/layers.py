@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from staylake.operators.cleaning import (
     curate_table,
     raw_table,
 )
+from staylake.operators.normalize import repair_dates
 from staylake.plans.kpis import (
     AVERAGE_LISTING_PRICE_SQL,
     AVG_BOOKING_DURATION_SQL,
@@ -39,7 +41,7 @@ from staylake.plans.kpis import (
     TOP_LISTINGS_SQL,
     compute_kpis,
 )
-from staylake.schemas import SOURCE_COLUMNS, SOURCE_TABLES
+from staylake.schemas import DATE_COLUMNS, SOURCE_COLUMNS, SOURCE_TABLES
 from staylake.sources.csv import read_csv_text, write_csv
 from staylake.sources.store import TableStore
 
@@ -198,6 +200,25 @@ def run_all_layers(sources: dict[str, DataFrame], warehouse: Warehouse) -> list[
     return report
 
 
+def repair_source_dates(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The source tables with day-first date text rewritten, so that the layers can read it."""
+    return {name: repair_dates(df, DATE_COLUMNS[name], strict=name == "apartments") if name in DATE_COLUMNS else df
+            for name, df in sources.items()}
+
+
+def null_date_report(warehouse: Warehouse) -> DataFrame:
+    """Rows, and nulls in all date columns together, of each typed table of the warehouse."""
+    parts = []
+    for layer in ("raw", "curated", "presentation"):
+        store = getattr(warehouse, layer)
+        for name in store.tables():
+            table = store.read(name)
+            nulls = [F.count_if(F.col(c).isNull()) for c, kind in table.dtypes if kind == "date"]
+            parts.append(table.agg(F.count("*").alias("row_count"), sum(nulls, F.lit(0)).cast("long").alias("null_dates"))
+                         .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count", "null_dates"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def stage_report(spark: SparkSession, results: list[StageResult]) -> DataFrame:
     """The per-table results of a stage as a DataFrame (table_name, rows_read, rows_written)."""
     return spark.createDataFrame(

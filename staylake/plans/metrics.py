@@ -8,6 +8,8 @@ ordered logic goes through the bucketed scans of ``operators.ordered``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -322,6 +324,27 @@ def user_viewing_sessions(views: DataFrame, gap_minutes: int = SESSION_GAP_MINUT
     return sessionize_views(timed_views(views), gap_minutes)
 
 
+def key_concentration(tables: dict[str, DataFrame], keys: tuple[str, ...], most: int = 100) -> DataFrame:
+    """The ``most`` key values with the most rows per table and key column, and their share of all rows.
+
+    A null key counts like any other; among equals it comes first, then the smaller value.
+    """
+    parts = []
+    for name, table in tables.items():
+        total = table.count()
+        for key in keys:
+            top = (table.groupBy(F.col(key).alias("key_value")).agg(F.count("*").alias("row_count"))
+                   .orderBy(F.desc("row_count"), F.asc_nulls_first("key_value")).limit(most))
+            # Only the few rows of the top list share a window.
+            order = Window.orderBy(F.desc("row_count"), F.asc_nulls_first("key_value"))
+            so_far = F.sum("row_count").over(order.rowsBetween(Window.unboundedPreceding, 0))
+            parts.append(top.select(
+                F.lit(name).alias("table_name"), F.lit(key).alias("key_column"), F.row_number().over(order).alias("key_rank"),
+                "key_value", "row_count", (F.col("row_count") / total).alias("share"),
+                (so_far / total).alias("cumulative_share")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # Equivalent SQL (DuckDB dialect) over views named after the source tables.
 _CB_CTE = f"WITH cb AS ({CURATED_BOOKINGS_SQL})"
 

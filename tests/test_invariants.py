@@ -53,3 +53,11 @@ def test_raw_keeps_rows_and_quarantine_partitions_bookings(spark, sf001):
 def test_repeat_customers_never_exceed_bookers(spark, sf001):
     for r in jobs.repeat_customer_share(spark, sf001).collect():
         assert 0 <= r.repeaters <= r.bookers and 0.0 <= r.share <= 1.0
+
+
+def test_key_concentration_shares(spark, sf001):
+    rows = jobs.key_concentration_report(spark, sf001).collect()
+    views = spark.read.parquet(f"{sf001}/user_viewing.parquet").groupBy("apartment_id").count()
+    top = [r for r in rows if (r.table_name, r.key_column) == ("user_viewing", "apartment_id")]
+    assert [r.key_rank for r in top] == list(range(1, 101)) and top[0].row_count == views.agg({"count": "max"}).first()[0]
+    assert all(a.cumulative_share <= b.cumulative_share <= 1 for a, b in zip(top, top[1:]))

@@ -74,3 +74,9 @@ def test_first_run_without_views_succeeds(spark, odd_dir):
     sources["user_viewing"] = sources["user_viewing"].limit(0)
     report = layers.run_all_layers(sources, layers.Warehouse.at(spark, tempfile.mkdtemp(prefix="first-run-")))
     assert len({name for layer, name, _ in report if layer == "presentation"}) == 7
+
+
+def test_day_first_dates_survive_repair(spark, odd_dir):
+    report = {(r.layer, r.table_name): r for r in jobs.run_layers_with_repaired_dates(spark, odd_dir).collect()}
+    assert len(report) == 15 and all(r.null_dates == 0 for (layer, _), r in report.items() if layer == "curated")
+    assert report["curated", "bookings"].row_count > jobs.curated_bookings(spark, odd_dir).dropna().count()
