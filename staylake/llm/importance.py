@@ -107,7 +107,7 @@ def gumbel_top(weights: DataFrame, share: float, id_column: str = "doc_id", seed
     """
     checkpoint_root(weights.sparkSession)
     even = (F.pmod(F.xxhash64(F.lit(seed), F.col(id_column).cast("string")), F.lit(1 << 52)) + 0.5) / (1 << 52)
-    noisy = weights.withColumn("priority", F.col("log_weight") - F.log(-F.log(even)))
+    noisy = weights.withColumn("priority", F.col("log_weight") - F.log(-F.log(even))).checkpoint()
     order = [F.desc("priority"), F.asc(id_column)]
     ranges = noisy.repartitionByRange(*order).withColumn("range", F.spark_partition_id()).checkpoint()
     sizes = sorted((r["range"], r["count"]) for r in ranges.groupBy("range").count().collect())
