@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.llm.graph import components, stored
@@ -78,10 +78,10 @@ def _bridges(groups: DataFrame) -> DataFrame:
         bits = f"filter(sequence(0, 63), i -> i < {low} or i >= {high})"
         keys.append(f"array({kept}), {_flip(kept, bits)}")
     variants = groups.select("f", "g", F.explode(F.expr(f"concat({', '.join(keys)})")).alias("middle"))
-    # Few values join two groups; once they are stored, Spark knows that and need not shuffle the variants again.
-    shared = stored(variants.groupBy("middle").agg(F.min("g").alias("low"), F.max("g").alias("high"))
-                    .where("low <> high").select("middle"), "simhash")
-    met = variants.join(shared, "middle").checkpoint()
+    # A window finds the few values where groups meet and keeps their rows in one shuffle of the variants.
+    meeting = Window.partitionBy("middle")
+    met = (variants.withColumns({"low": F.min("g").over(meeting), "high": F.max("g").over(meeting)})
+           .where("low <> high").select("f", "g", "middle").checkpoint())
     left, right = met.alias("l"), met.alias("r")
     return (left.join(right, F.expr("l.middle = r.middle and l.g < r.g and bit_count(l.f ^ r.f) <= 3"))
             .select(F.col("l.g").alias("a"), F.col("r.g").alias("b")).distinct())
