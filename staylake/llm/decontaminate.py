@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from staylake.llm.text import as_text, encoded, keyed_texts, restore_key, word_bytes
+from staylake.session import checkpoint_root
 
 # The words that text.word_bytes finds, in the original text.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
-# Test items are held by every Python worker; more than this are searched for in turn.
-BLOCK_BYTES = 8 << 20
+# Every Python worker holds an automaton of about 600 bytes for each byte of test items;
+# more items than this are searched for in turn.
+BLOCK_BYTES = 1 << 20
 
 SCHEMA = "n_words long, hits array<struct<first:long,last:long,start:long,end:long>>, item_ids array<string>"
 
@@ -111,6 +113,7 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, id_column: str = "doc
     if len(blocks) == 1:
         found = _scan(texts, blocks[0], window)
     else:
+        checkpoint_root(docs.sparkSession)
         rows = texts.select(F.struct(F.monotonically_increasing_id().alias("row"), "key").alias("key"), "text")
         rows = rows.select(F.to_json("key", {"ignoreNullFields": "false"}).alias("key"), "text").checkpoint()
         parts = _scan(rows, blocks[0], window)
@@ -128,10 +131,17 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, id_column: str = "doc
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, text_column: str = "text",
-                      item_text_column: str = "text", window: int = 10) -> DataFrame:
-    """The documents without any stretch of words from a test item, with all their columns."""
+                      item_text_column: str = "text", window: int = 10, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The documents without any stretch of words from a test item, with all their columns.
+
+    Null and empty texts stay, repeated rows stay or go together, and an empty table of
+    either kind is fine.
+    """
+    checkpoint_root(docs.sparkSession)
     clean = docs
-    for block in _blocks(items, item_text_column, item_text_column, BLOCK_BYTES):
+    for number, block in enumerate(_blocks(items, item_text_column, item_text_column, block_bytes)):
+        # What one block leaves is stored, so that a worker holds one automaton at a time.
+        clean = clean.checkpoint() if number else clean
         clean = clean.where(~_hit_column(clean, block, text_column, window))
     return clean
 

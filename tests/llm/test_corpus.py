@@ -110,6 +110,10 @@ def test_benchmark_words_equal_brute_force(spark, docs, block_bytes):
         assert (got.n_words, got.n_hit, list(got.item_ids)) == (len(text), len(hit), sorted(named))
         covered = {w for h in got.hits for w in range(h["first"], h["last"])}
         assert covered == hit and all(split(row.text[h.start:h.end]) == text[h.first:h["last"]] for h in got.hits)
+    clean = decontaminate.drop_contaminated(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"),
+                                            block_bytes=block_bytes)
+    assert clean.columns == docs.columns
+    assert sorted(str(r.doc_id) for r in clean.collect()) == sorted(str(r.doc_id) for r in found.where("n_hit = 0").collect())
 
 
 def test_packing_keeps_every_token_once(docs):
