@@ -88,8 +88,8 @@ def numeric_profile(tables: dict[str, DataFrame], exact: bool = True,
     """count, mean, sample std, min, quartiles and max of every numeric column.
 
     Present values only (NULL and NaN skipped).  ``exact`` quartiles interpolate
-    linearly at ``q * (count - 1)`` and are found by histogram refinement
-    (``operators.quantiles``), so no column's values are held in one place;
+    linearly at ``q * (count - 1)`` (see ``operators.quantiles``), and no column's
+    values are held in one place;
     ``exact=False`` uses one pass of ``percentile_approx`` instead.
     """
     spark = next(iter(tables.values())).sparkSession
@@ -105,14 +105,7 @@ def numeric_profile(tables: dict[str, DataFrame], exact: bool = True,
     moments = [F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
                F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max")]
     if exact:
-        # One aggregation gives the moments and the count/min/max that seed the
-        # quantile search; it is one small row per column.
-        rows = present.groupBy(*keys).agg(*moments).collect()
-        moment_df = spark.createDataFrame(rows, "table_name string, column_name string, count bigint, "
-                                                "mean double, std double, min double, max double")
-        seeds = [{"table_name": r.table_name, "column_name": r.column_name,
-                  "__n": r["count"], "__lo": r["min"], "__hi": r["max"]} for r in rows]
-        stats = moment_df.join(exact_quantiles(present, keys, "value", qs, group_stats=seeds), keys)
+        stats = present.groupBy(*keys).agg(*moments).join(exact_quantiles(present, keys, "value", qs), keys)
     else:
         stats = present.groupBy(*keys).agg(
             *moments, F.percentile_approx("value", qs, accuracy).cast("array<double>").alias("q"))

@@ -1,159 +1,59 @@
-"""Exact quantiles with bounded memory, by histogram refinement.
+"""Exact quantiles of groups of any size, as one lazy plan.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer, which does not fit for high-cardinality columns at scale.
-Here each wanted order statistic (a *target*: group and 0-based rank) starts
-with a bracket ``[lo, hi]`` holding it and the number of values below ``lo``.
-Every round:
-
-1. rows inside their target's bracket are binned into ``bins`` equal-width bins
-   (the target table has a few rows per group and is broadcast to the scan
-   when it holds at most ``BROADCAST_TARGET_ROWS`` rows);
-2. per target and bin, count/min/max are aggregated (partial aggregates, at
-   most ``bins`` rows per target);
-3. a window over each target's bins finds the bin holding the rank, whose
-   actual min and max become the new bracket.
-
-Once a bracket holds at most ``final_rows`` values (or a single value), the
-values in it are ranked with a window per target and the exact order statistic
-is picked.  Per round, at most one row per target reaches the driver.
-Linear interpolation between the two order statistics around ``q * (n - 1)``
-gives the same result as ``percentile``.
+Rows are first counted per group and value.  Each value then gets a bucket that never
+decreases as the value grows; running sums over the buckets tell which ones hold the
+wanted ranks, and only the values in those are put in order.  So no task sorts a whole
+group, equal values cost one row however often they occur, and nothing is collected.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
-
-
-# The target table (a few rows per group) is broadcast to the value scan only up
-# to this many rows; beyond it the join is left to the planner.
-BROADCAST_TARGET_ROWS = 200_000
 
 
-def _small(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_TARGET_ROWS else df
+def _bucket(value: Column, resolution: int) -> Column:
+    """Buckets of equal width in the logarithm of the value's distance from zero."""
+    return F.signum(value) * F.rint(F.log1p(F.abs(value)) * resolution)
 
 
-def _bin(v, lo, hi, bins: int):
-    """Equal-width bin of ``v`` in ``[lo, hi]``.  Each term is scaled before it is
-    subtracted so extreme finite ranges do not overflow; the ends get their own
-    bins, and with an infinite end all finite values share bin 1 (their bracket
-    is finite in the next round)."""
-    n = F.lit(float(bins))
-    scaled = (v / n - lo / n) / (hi / n - lo / n) * n
-    infinite_end = lo.isin(float("-inf")) | hi.isin(float("inf"))
-    return (F.when(v == lo, F.lit(0)).when(v == hi, F.lit(bins - 1)).when(infinite_end, F.lit(1))
-            .otherwise(F.greatest(F.lit(0), F.least(F.floor(scaled), F.lit(bins - 1)))).cast("int"))
+def _holding(rows: DataFrame, keys: list[str], order: str, before: Column, ranks: list[Column]) -> DataFrame:
+    """The rows that hold a wanted rank, with the ranks ``low`` to ``high`` (exclusive) that each covers.
 
-
-def _targets(values: DataFrame, groups: list[str], qs: Sequence[float],
-             group_stats: list[dict] | None) -> tuple[list[tuple], StructType]:
-    """Target rows (group, n, lo, hi, qi, pos, rank, below) built on the driver
-    from one small row per group: its value count, minimum and maximum."""
-    if group_stats is None:
-        group_stats = [r.asDict() for r in values.groupBy(*groups).agg(
-            F.count(F.lit(1)).alias("__n"), F.min("__v").alias("__lo"), F.max("__v").alias("__hi")).collect()]
-    schema = StructType([values.schema[g] for g in groups] + [
-        StructField("__n", LongType()), StructField("__lo", DoubleType()), StructField("__hi", DoubleType()),
-        StructField("qi", IntegerType()), StructField("pos", DoubleType()), StructField("rank", LongType()),
-        StructField("below", LongType())])
-    rows = []
-    for g in group_stats:
-        n = int(g["__n"])
-        if n == 0:
-            continue
-        for qi, q in enumerate(qs):
-            pos = q * (n - 1)
-            lower = math.floor(pos)
-            for rank in sorted({lower, min(lower + 1, n - 1)}):
-                rows.append((*[g[k] for k in groups], n, float(g["__lo"]), float(g["__hi"]), qi, pos, rank, 0))
-    return rows, schema
+    ``before`` counts the values of the group that precede all rows of the same ``keys``.
+    """
+    running = F.sum("count").over(Window.partitionBy(*keys).orderBy(order))
+    rows = rows.withColumn("high", before + running).withColumn("low", F.col("high") - F.col("count"))
+    wanted = F.exists(F.array(*ranks), lambda r: (r >= F.col("low")) & (r < F.col("high")))
+    return rows.where(wanted)
 
 
 def exact_quantiles(values: DataFrame, groups: Sequence[str], value: str, qs: Sequence[float],
-                    bins: int = 1024, final_rows: int = 1_000_000, max_rounds: int = 64,
-                    group_stats: list[dict] | None = None) -> DataFrame:
-    """Exact linear-interpolation quantiles of ``value`` (non-NULL, non-NaN double)
-    per group: one row per group with ``q`` as an array in the order of ``qs``.
+                    resolution: int = 4096) -> DataFrame:
+    """One row per group with the quantiles ``qs`` of ``value`` as the array ``q``.
 
-    ``group_stats`` may pass, per group, the keys with ``__n``, ``__lo`` and
-    ``__hi`` (count, min and max) when the caller has aggregated them already.
+    They are interpolated linearly between the values around position ``q * (count - 1)``,
+    as ``percentile`` does.  Values must be neither null nor NaN, and group keys not null.
+    ``resolution`` sets how fine the buckets are; the result is the same for all.
     """
     groups = list(groups)
-    values = values.select(*groups, F.col(value).cast("double").alias("__v"))
-    return _refine(values, groups, qs, bins, final_rows, max_rounds, group_stats)
-
-
-def _refine(values: DataFrame, groups: list[str], qs: Sequence[float], bins: int,
-            final_rows: int, max_rounds: int, group_stats: list[dict] | None) -> DataFrame:
-    spark = values.sparkSession
-    rows, schema = _targets(values, groups, qs, group_stats)
-    names = schema.fieldNames()
-    small = [r for r in rows if r[names.index("__n")] <= final_rows]
-    done: list = []
-    active = [r for r in rows if r[names.index("__n")] > final_rows]
-    for _ in range(max_rounds):
-        if not active:
-            break
-        t = spark.createDataFrame(active, schema)
-        inside = values.join(_small(t, len(active)), groups).filter((F.col("__v") >= F.col("__lo"))
-                                                            & (F.col("__v") <= F.col("__hi")))
-        b = _bin(F.col("__v"), F.col("__lo"), F.col("__hi"), bins)
-        keys = [*groups, "__n", "qi", "rank", "below", "pos", "__lo", "__hi"]
-        hist = inside.groupBy(*keys, b.alias("bin")).agg(
-            F.count(F.lit(1)).alias("c"), F.min("__v").alias("bmin"), F.max("__v").alias("bmax"))
-        w = Window.partitionBy(*groups, "qi", "rank").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
-        hist = hist.withColumn("cum", F.sum("c").over(w))
-        chosen = hist.filter((F.col("below") + F.col("cum") > F.col("rank"))
-                             & (F.col("below") + F.col("cum") - F.col("c") <= F.col("rank")))
-        nxt = chosen.select(*groups, "__n", F.col("bmin").alias("__lo"), F.col("bmax").alias("__hi"), "qi", "pos",
-                            "rank", (F.col("below") + F.col("cum") - F.col("c")).alias("below"),
-                            F.col("c").alias("__c")).collect()
-        active = []
-        for r in nxt:
-            d = r.asDict()
-            c = d.pop("__c")
-            row = tuple(d[f.name] for f in schema.fields)
-            if d["__lo"] == d["__hi"] or c <= final_rows:
-                done.append(row)
-            else:
-                active.append(row)
-    if active:
-        raise RuntimeError("quantile refinement did not converge")
-    # A bracket reduced to one value is its own answer; no duplicates are ranked.
-    single = [r for r in done if r[schema.fieldNames().index("__lo")] == r[schema.fieldNames().index("__hi")]]
-    ranged = [r for r in done if r not in single]
-    final = spark.createDataFrame(ranged, schema)
-    inside = values.join(_small(final, len(ranged)), groups).filter(
-        (F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi")))
-    rank_w = Window.partitionBy(*groups, "qi", "rank").orderBy("__v")
-    picked = (inside.withColumn("__r", F.col("below") + F.row_number().over(rank_w) - 1)
-              .filter(F.col("__r") == F.col("rank"))
-              .select(*groups, "qi", "pos", "rank", F.col("__v").alias("x")))
-    if small:
-        # Groups small enough to sort in one task are ranked once, not per target.
-        st = _small(spark.createDataFrame(small, schema).select(*groups, "qi", "pos", "rank"), len(small))
-        sizes = st.select(*groups).distinct()
-        group_w = Window.partitionBy(*groups).orderBy("__v")
-        ranked = (values.join(sizes, groups).withColumn("rank", (F.row_number().over(group_w) - 1).cast("bigint")))
-        picked = picked.unionByName(ranked.join(st, [*groups, "rank"]).select(
-            *groups, "qi", "pos", "rank", F.col("__v").alias("x")))
-    if single:
-        picked = picked.unionByName(spark.createDataFrame(single, schema).select(
-            *groups, "qi", "pos", "rank", F.col("__lo").alias("x")))
-    # Spark's percentile: (ceil - pos) * x0 + (pos - floor) * x1, or x0 at a whole position.
-    lo_pos, hi_pos = F.floor("pos"), F.floor("pos") + 1
-    interp = picked.groupBy(*groups, "qi", "pos").agg(
-        F.min_by("x", "rank").alias("x0"), F.max_by("x", "rank").alias("x1")).select(
-        *groups, "qi", F.when(F.col("pos") == lo_pos, F.col("x0")).otherwise(
-            (hi_pos - F.col("pos")) * F.col("x0") + (F.col("pos") - lo_pos) * F.col("x1")).alias("x"))
-    result = interp.groupBy(*groups).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("qi", "x"))), lambda s: s["x"]).alias("q"))
-    # One row per group with len(qs) values: small enough to hold on the driver.
-    return spark.createDataFrame(result.collect(), result.schema)
+    counts = (values.select(*groups, F.col(value).cast("double").alias("value")).groupBy(*groups, "value")
+              .agg(F.count("*").alias("count")).withColumn("bucket", _bucket(F.col("value"), resolution)))
+    positions = [F.lit(float(q)) * (F.col("total") - 1) for q in qs]
+    ranks = [rank for p in positions for rank in (F.floor(p), F.ceil(p))]
+
+    buckets = counts.groupBy(*groups, "bucket").agg(F.sum("count").alias("count"))
+    buckets = buckets.withColumn("total", F.sum("count").over(Window.partitionBy(*groups)))
+    buckets = _holding(buckets, groups, "bucket", F.lit(0), ranks).select(
+        *groups, "bucket", "total", F.col("low").alias("before"))
+    found = _holding(counts.join(buckets, [*groups, "bucket"]), [*groups, "bucket"], "value", F.col("before"), ranks)
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank >= F.col("low")) & (rank < F.col("high")), F.col("value")))
+
+    ends = found.groupBy(*groups, "total").agg(*(at(rank).alias(f"x{i}") for i, rank in enumerate(ranks)))
+    quantiles = [F.when(F.floor(p) == p, F.col(f"x{2 * i}")).otherwise(
+        (F.ceil(p) - p) * F.col(f"x{2 * i}") + (p - F.floor(p)) * F.col(f"x{2 * i + 1}")) for i, p in enumerate(positions)]
+    return ends.select(*groups, F.array(*quantiles).alias("q"))

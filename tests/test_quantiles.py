@@ -1,8 +1,9 @@
-"""Exact quantiles by histogram refinement against Spark's percentile, on small
+"""Exact quantiles against Spark's percentile, on small
 rows with a heavily repeated value, a single-row group and extreme magnitudes."""
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from staylake.operators.quantiles import exact_quantiles
@@ -22,15 +23,10 @@ def _expected(df):
     return {r.g: r.q for r in df.groupBy("g").agg(F.percentile("v", QS).alias("q")).collect()}
 
 
-def test_refinement_path_matches_percentile(spark):
+@pytest.mark.parametrize("resolution", [1, 30, 4096])
+def test_any_resolution_matches_percentile(spark, resolution):
     df = _data(spark)
-    got = {r.g: r.q for r in exact_quantiles(df, ["g"], "v", QS, bins=4, final_rows=20).collect()}
-    assert got == _expected(df)
-
-
-def test_single_task_path_matches_percentile(spark):
-    df = _data(spark)
-    got = {r.g: r.q for r in exact_quantiles(df, ["g"], "v", QS).collect()}
+    got = {r.g: r.q for r in exact_quantiles(df, ["g"], "v", QS, resolution).collect()}
     assert got == _expected(df)
 
 
@@ -39,5 +35,5 @@ def test_extreme_and_infinite_values(spark):
     df = spark.createDataFrame([("x", v) for v in vals], "g string, v double")
     qs = [0.0, 0.1, 0.5, 0.9, 1.0]
     want = df.groupBy("g").agg(F.percentile("v", qs).alias("q")).collect()[0].q
-    got = exact_quantiles(df, ["g"], "v", qs, bins=4, final_rows=3).collect()[0].q
+    got = exact_quantiles(df, ["g"], "v", qs, resolution=1).collect()[0].q
     assert got == want
