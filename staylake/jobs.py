@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.operators import cleaning, normalize, profiling, quality, sketches, versions
-from staylake.plans import kpis, layers, metrics, model
+from staylake.plans import kpis, layers, metrics, model, reviews
 from staylake.schemas import DATE_COLUMNS, SOURCE_TABLES
 from staylake.session import warehouse_root, workspace
 from staylake.sources.csv import read_csv_inferred, read_csv_text
@@ -250,6 +250,29 @@ def listing_monthly_occupancy(spark: SparkSession, source_dir: str) -> DataFrame
     return metrics.listing_monthly_occupancy(curated_bookings(spark, source_dir))
 
 
+def city_monthly_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Booked nights over nights on offer per listing city and calendar month."""
+    return reviews.city_monthly_occupancy(curated_bookings(spark, source_dir),
+                                          read_table(spark, source_dir, "apartment_attributes"),
+                                          read_table(spark, source_dir, "listing_periods"))
+
+
+def booking_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many users of each first-booking month book again in later months."""
+    return reviews.cohort_retention(curated_bookings(spark, source_dir))
+
+
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What cleaning drops of confirmed revenue, and what the revenue KPI counts more than once."""
+    return reviews.revenue_reconciliation(read_table(spark, source_dir, "bookings"))
+
+
+def call_to_action_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Confirmed bookings and revenue by the call to action of the last view before booking."""
+    return reviews.call_to_action_attribution(curated_bookings(spark, source_dir),
+                                              read_table(spark, source_dir, "user_viewing"))
+
+
 def city_weekly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Confirmed bookings and exact revenue per listing city, ISO year and week."""
     return metrics.city_weekly_revenue(curated_bookings(spark, source_dir),
