@@ -4,14 +4,14 @@ Each booking (its latest version) becomes one feature row built with
 DataFrame joins and aggregates:
 
 * stay features: lead time from booking to check-in, nights, total price;
-* viewing behaviour: how often the booker viewed the listing, whether they
-  wishlisted it, and how much they browse overall;
-* booker activity: the user's other bookings;
+* viewing behaviour: how often the booker had viewed the listing, how often with it
+  on their wishlist, and how much they had browsed overall;
+* booker activity: the user's earlier bookings;
 * listing features: bedrooms and bathrooms of its first attribute row.
 
-Viewing and attribute data are pre-aggregated per (user, listing), per user and
-per listing before they are joined to bookings, so hot listings and heavy
-viewers add one row each.  The label is whether the latest status is a
+Views and bookings count only from before the day of the booking.  They are summed
+per day first, so a heavy viewer adds one row a day.  Every booking is scored: one
+without a date or a user has no history, and one without a status teaches nothing.  The label is whether the latest status is a
 cancellation ('canceled'/'cancelled', any case or padding).  Training uses the
 bookings made before a cut-off date and scoring the rest, so the held-out rows
 measure how well the model predicts future bookings.
@@ -22,47 +22,51 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylake.functions.dates import iso_date
+from staylake.functions.dates import iso_date, parse_date_dayfirst
 from staylake.functions.flags import is_wishlisted
 from staylake.operators.versions import latest_version
 
 FEATURES = ["lead_days", "nights", "price", "pair_views", "pair_wishlisted", "user_views",
-            "other_bookings", "bedrooms", "bathrooms"]
+            "earlier_bookings", "bedrooms", "bathrooms"]
+
+
+def _history(events: DataFrame, keys: list[str], names: dict[str, str]) -> DataFrame:
+    """Sums of the named event counts over all days before each day of the same keys."""
+    before = Window.partitionBy(*keys).orderBy("booking_date").rowsBetween(Window.unboundedPreceding, -1)
+    daily = events.groupBy(*keys, "booking_date").agg(*(F.sum(c).alias(c) for c in names))
+    return daily.select(*keys, "booking_date", *(F.sum(c).over(before).alias(name) for c, name in names.items()))
 
 
 def booking_features(bookings: DataFrame, views: DataFrame, attributes: DataFrame) -> DataFrame:
-    """One row per booking id with the model features and the label ``canceled``."""
-    latest = latest_version(bookings, "booking_id", ["updated_at", "booking_status"])
-    b = latest.select(
-        "booking_id", "user_id", "apartment_id",
-        iso_date("booking_date").alias("booking_date"),
-        F.datediff(iso_date("checkin_date"), iso_date("booking_date")).alias("lead_days"),
-        F.datediff(iso_date("checkout_date"), iso_date("checkin_date")).alias("nights"),
+    """One row per booking id with the model features and the label ``canceled`` (null without a status)."""
+    def day(name: str) -> Column:
+        return F.coalesce(iso_date(name), parse_date_dayfirst(name))
+
+    b = latest_version(bookings, "booking_id", ["updated_at", "booking_status"]).select(
+        "booking_id", "user_id", "apartment_id", day("booking_date").alias("booking_date"),
+        F.datediff(day("checkin_date"), day("booking_date")).alias("lead_days"),
+        F.datediff(day("checkout_date"), day("checkin_date")).alias("nights"),
         F.col("total_price").cast("double").alias("price"),
-        F.lower(F.trim("booking_status")).isin("canceled", "cancelled").cast("double").alias("canceled"),
-    ).filter(F.col("booking_date").isNotNull() & F.col("user_id").isNotNull()
-             & F.col("canceled").isNotNull())
-    per_booker = b.groupBy("user_id").agg((F.count(F.lit(1)) - 1).alias("other_bookings"))
-    pair = views.groupBy("user_id", "apartment_id").agg(
-        F.count(F.lit(1)).alias("pair_views"),
-        F.max(is_wishlisted().cast("int")).alias("pair_wishlisted"))
-    per_user = views.groupBy("user_id").agg(F.count(F.lit(1)).alias("user_views"))
+        F.lower(F.trim("booking_status")).isin("canceled", "cancelled").cast("double").alias("canceled"))
+    keys = ["user_id", "apartment_id", "booking_date"]
+    seen = views.select("user_id", "apartment_id", day("viewed_at").alias("booking_date"), F.lit(1).alias("views"),
+                        F.coalesce(is_wishlisted().cast("int"), F.lit(0)).alias("wished"), F.lit(0).alias("booked"))
+    events = seen.union(b.select(*keys, F.lit(0), F.lit(0), F.lit(1))).where("user_id is not null and booking_date is not null")
     listing = attributes.groupBy(F.col("id").alias("apartment_id")).agg(
         F.min("bedrooms").alias("bedrooms"), F.min("bathrooms").alias("bathrooms"))
-    j = (b.join(pair, ["user_id", "apartment_id"], "left")
-         .join(per_user, "user_id", "left")
-         .join(per_booker, "user_id", "left")
+    j = (b.join(_history(events, keys[:2], {"views": "pair_views", "wished": "pair_wishlisted"}), keys, "left")
+         .join(_history(events, keys[:1], {"views": "user_views", "booked": "earlier_bookings"}),
+               ["user_id", "booking_date"], "left")
          .join(listing, "apartment_id", "left"))
-    filled = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in FEATURES}
-    filled["bathrooms"] = F.coalesce(F.nanvl(F.col("bathrooms"), F.lit(0.0)), F.lit(0.0))
-    return j.withColumns(filled)
+    return j.withColumns({c: F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)) for c in FEATURES})
 
 
 def train_and_score(features: DataFrame, cutoff: str = "2023-07-01") -> DataFrame:
-    """Fit a logistic regression on bookings made before ``cutoff`` and score all.
+    """Fit a logistic regression on bookings made before ``cutoff`` and score all;
+    bookings without a date are not trained on.
 
     Features are scaled to unit deviation and fitted with Spark ML; scoring then
     applies the fitted coefficients as one column expression
@@ -78,7 +82,7 @@ def train_and_score(features: DataFrame, cutoff: str = "2023-07-01") -> DataFram
         StandardScaler(inputCol="raw_features", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="canceled", maxIter=50, regParam=0.01),
     ])
-    fitted = pipeline.fit(labeled.filter(F.col("split") == "train"))
+    fitted = pipeline.fit(labeled.filter((F.col("split") == "train") & F.col("canceled").isNotNull()))
     scaler, lr = fitted.stages[1], fitted.stages[2]
     margin = F.lit(float(lr.intercept))
     for name, w, sd in zip(FEATURES, lr.coefficients.toArray(), scaler.std.toArray()):
