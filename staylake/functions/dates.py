@@ -95,6 +95,11 @@ def view_time(c: Column | str) -> Column:
     return F.coalesce(hms, midnight)
 
 
+def arrival_period(c: Column | str, days: int = 1) -> Column:
+    """Number of the period of ``days`` days that a time lies in, counted from 1970; -1 for NULL."""
+    return F.coalesce(F.floor(F.unix_date(F.to_date(_col(c))) / days), F.lit(-1)).cast("int")
+
+
 def iso_week(c: Column | str) -> Column:
     """ISO-8601 week number (1-53) as int; NULL for NULL."""
     return F.weekofyear(_col(c)).cast("int")

@@ -34,24 +34,30 @@ def with_neighbor(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
 
     Equivalent to ``lead``/``lag`` over ``Window.partitionBy(keys).orderBy(order)``.
     """
-    if direction not in ("next", "prev"):
+    return with_neighbors(df, keys, order, bucket, {out: (value, direction)}, keep_bucket)
+
+
+def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
+                   values: dict[str, tuple[str, str]], keep_bucket: bool = False) -> DataFrame:
+    """``with_neighbor`` for several columns in one pass: ``{out: (value, direction)}``."""
+    if any(direction not in ("next", "prev") for _, direction in values.values()):
         raise ValueError("direction must be 'next' or 'prev'")
-    keys = list(keys)
+    keys, ordering = list(keys), _order_struct(order)
+    shift, edge = {"next": F.lead, "prev": F.lag}, {"next": F.min_by, "prev": F.max_by}
+    wrapped = {out: F.struct(F.col(value).alias("v")) for out, (value, _) in values.items()}
+    inside = Window.partitionBy(*keys, _B).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     d = df.withColumn(_B, bucket)
-    local_w = Window.partitionBy(*keys, _B).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    shift = F.lead if direction == "next" else F.lag
-    d = d.withColumn("__local", shift(F.struct(F.col(value).alias("v")), 1).over(local_w))
+    d = d.withColumns({f"__local_{out}": shift[way](wrapped[out], 1).over(inside) for out, (_, way) in values.items()})
 
-    ordering = _order_struct(order)
-    wrapped = F.struct(F.col(value).alias("v"))
-    edge = F.min_by(wrapped, ordering) if direction == "next" else F.max_by(wrapped, ordering)
-    summary = d.groupBy(*keys, _B).agg(edge.alias("__edge"))
-    bucket_w = Window.partitionBy(*keys).orderBy(_B)
-    summary = summary.select(*keys, _B, shift("__edge", 1).over(bucket_w).alias("__across"))
+    summary = d.groupBy(*keys, _B).agg(*(
+        edge[way](wrapped[out], ordering).alias(f"__edge_{out}") for out, (_, way) in values.items()))
+    across = Window.partitionBy(*keys).orderBy(_B)
+    summary = summary.select(*keys, _B, *(
+        shift[way](f"__edge_{out}", 1).over(across).alias(f"__across_{out}") for out, (_, way) in values.items()))
 
     joined = d.join(summary, on=[*keys, _B], how="inner")
-    out_df = joined.withColumn(out, F.coalesce("__local", "__across").getField("v")).drop(
-        "__local", "__across")
+    found = {out: F.coalesce(f"__local_{out}", f"__across_{out}").getField("v") for out in values}
+    out_df = joined.withColumns(found).drop(*(f"__{part}_{out}" for part in ("local", "across") for out in values))
     return out_df if keep_bucket else out_df.drop(_B)
 
 

@@ -55,16 +55,21 @@ def columns_with_nulls(tables: dict[str, DataFrame]) -> DataFrame:
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and column: 1-based position, type name and count of present values."""
+    return _counted_columns(tables).drop("missing")
+
+
+def _counted_columns(tables: dict[str, DataFrame]) -> DataFrame:
+    """``column_profile`` with the missing values too, from one scan of each table."""
     spark = next(iter(tables.values())).sparkSession
     counts = []
     for t, df in tables.items():
         n = F.count(F.lit(1))
         agg = df.agg(n.alias("__n"), *[F.count_if(_is_missing(df, c)).alias(c) for c in df.columns])
         stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                               (F.col("__n") - F.col(f"`{c}`")).alias("present"))
+                                               (F.col("__n") - F.col(f"`{c}`")).alias("present"),
+                                               F.col(f"`{c}`").alias("missing"))
                                       for c in df.columns]))
-        counts.append(agg.select(F.lit(t).alias("table_name"), stacked.alias("s"))
-                      .select("table_name", "s.column_name", "s.present"))
+        counts.append(agg.select(F.lit(t).alias("table_name"), stacked.alias("s")).select("table_name", "s.*"))
     present = reduce(DataFrame.unionByName, counts)
     return _inventory(spark, tables).join(present, ["table_name", "column_name"], "inner")
 
@@ -152,17 +157,28 @@ def categorical_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 def profile_table(tables: dict[str, DataFrame]) -> DataFrame:
     """Exploration report: one row per table and column combining the inventory,
-    missing counts, numeric summary and text summary (NULL where not applicable)."""
-    inv = column_profile(tables)
-    miss = null_counts(tables)
+    missing counts, numeric summary, text summary (NULL where not applicable) and
+    ``preview``: the column's values, as text, in the table's first five rows."""
+    inv = _counted_columns(tables)
     num = numeric_profile(tables).drop("count").withColumnsRenamed({
         "min": "num_min", "max": "num_max"})
     cat = categorical_profile(tables).withColumnRenamed("count", "text_count")
     keys = ["table_name", "column_name"]
-    return (inv.join(miss, keys, "left").join(num, keys, "left").join(cat, keys, "left")
+    return (inv.join(num, keys, "left").join(cat, keys, "left").join(_previews(tables), keys, "left")
             .orderBy("table_name", "position"))
 
 
+def _previews(tables: dict[str, DataFrame]) -> DataFrame:
+    """The first rows of each table, ordered by all columns, as one list of values per column."""
+    parts = []
+    for name, df in tables.items():
+        rows = preview_rows(df, df.columns).agg(F.array_sort(F.collect_list(F.struct(*df.columns))).alias("rows"))
+        columns = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col("rows").getField(c).cast("array<string>")
+                                     .alias("preview")) for c in df.columns))
+        parts.append(rows.select(F.lit(name).alias("table_name"), F.explode(columns).alias("s")).select("table_name", "s.*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def preview_rows(df: DataFrame, order: list[str], n: int = 5, tail: bool = False) -> DataFrame:
     """First (or last) ``n`` rows by ``order``, as a bounded top-n."""
     cols = [F.col(c).desc() if tail else F.col(c).asc() for c in order]

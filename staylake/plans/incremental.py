@@ -1,35 +1,43 @@
 """Incremental maintenance of keyed tables: upserts and revenue.
 
-Both operations rewrite only the hash buckets that a batch touches
-(``sources.store.BucketedTable``) and publish the result atomically, so a
-stopped merge leaves the previous table in force.  Merging the same rows again,
-in any batch, changes nothing: what is stored decides, not a batch's name.
+Both operations rewrite only the parts of a table that a batch touches and publish
+the result atomically, so a stopped merge leaves the previous table in force.
+Tables made by ``arrival_table`` are parted by update time: new rows touch the last
+part or two, however large the table and whatever their keys.  Merging the same rows
+again, in any batch, changes nothing: what is stored decides, not a batch's name.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.functions.dates import iso_week
+from staylake.functions.dates import arrival_period, iso_week
 from staylake.operators.versions import latest_version
 from staylake.schemas import CONFIRMED
 from staylake.sources.store import BucketedTable
 
 
+def arrival_table(spark: SparkSession, root: str, key: Sequence[str], days: int = 1,
+                  time_column: str = "updated_at") -> BucketedTable:
+    """A keyed table with one part for every ``days`` days of update time."""
+    return BucketedTable(spark, root, list(key), bucket_expr=arrival_period(time_column, days))
+
+
 def _touched(table: BucketedTable, batch: DataFrame) -> list[int]:
-    # At most ``table.buckets`` small integers reach the driver.
+    # One small integer per touched part reaches the driver.
     return sorted(r[0] for r in batch.select(table.bucket_of().alias("b")).distinct().collect())
 
 
 def upsert_latest(table: BucketedTable, batch: DataFrame, rank_cols: Sequence[str]) -> None:
     """Merge ``batch`` into ``table`` by its single key column.
 
-    For every key in the batch the stored row and the batch rows compete; the
-    one ranking highest by ``rank_cols`` (NULL lowest) wins, so an older
-    version never overwrites a newer one and keys are never deleted.
+    For every key in the batch the stored row and the batch rows of the same part
+    compete; the one ranking highest by ``rank_cols`` (NULL lowest) wins, so an older
+    version never overwrites a newer one and keys are never deleted.  In a table parted
+    by update time a key may have a row in several parts; ``current_rows`` picks its last.
     """
     (key,) = table.key
     touched = _touched(table, batch)
@@ -38,11 +46,15 @@ def upsert_latest(table: BucketedTable, batch: DataFrame, rank_cols: Sequence[st
     table.replace_buckets(latest_version(combined, key, rank_cols), touched)
 
 
+def current_rows(table: BucketedTable, rank_cols: Sequence[str]) -> DataFrame:
+    """The winning row of every key over all parts of ``table``."""
+    return latest_version(table.read(), table.key[0], rank_cols)
+
+
 def fold_revenue(table: BucketedTable, curated_bookings: DataFrame, status: str = CONFIRMED) -> None:
     """Add the confirmed revenue of newly arrived curated bookings to ``table``.
 
-    The table, keyed by listing and week, keeps one narrow row per distinct
-    booking row, so a row that comes again is known and not counted twice.
+    The table keeps one narrow row per distinct booking row, so a row that comes again is known and not counted twice.
     ``copies`` is for rows that only differed before they were curated; these
     share their update time and so arrive together.
     """

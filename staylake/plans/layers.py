@@ -43,7 +43,7 @@ from staylake.plans.kpis import (
 )
 from staylake.schemas import DATE_COLUMNS, SOURCE_COLUMNS, SOURCE_TABLES
 from staylake.sources.csv import read_csv_text, write_csv
-from staylake.sources.store import TableStore
+from staylake.sources.store import BucketedTable, TableStore, new_snapshot_id
 
 
 @dataclass
@@ -138,6 +138,27 @@ def build_raw_layer(landing: TableStore, raw: TableStore,
     return _type_landing(landing, raw, "raw", raw_table, tables)
 
 
+def raw_history(spark: SparkSession, root: str, table: str) -> BucketedTable:
+    """The stored extracts of one table, a part per year of loading."""
+    return BucketedTable(spark, f"{root.rstrip('/')}/{table}", [], bucket_expr=F.col("load_year"))
+
+
+def append_extract(history: BucketedTable, rows: DataFrame, table: str, load_year: int) -> None:
+    """Add one extract to a table's raw history, typed like the raw layer.
+
+    Other extracts stay as they are.  Loading one again replaces its own rows, and a
+    stopped load leaves the history as it was.
+    """
+    history.replace_buckets(raw_table(rows, table).withColumn("load_year", F.lit(load_year)), [load_year])
+
+
+def history_report(histories: dict[str, BucketedTable]) -> DataFrame:
+    """Stored rows per table and extract."""
+    return reduce(DataFrame.unionByName, (
+        history.read().groupBy(F.lit(name).alias("table_name"), "load_year").agg(F.count("*").alias("row_count"))
+        for name, history in histories.items()))
+
+
 def build_curated_layer(landing: TableStore, curated: TableStore,
                         tables: tuple[str, ...] = SOURCE_TABLES) -> list[StageResult]:
     """Clean the landing text (de-duplicate, fill, drop incomplete), then type it."""
@@ -152,17 +173,17 @@ def _empty_curated(spark: SparkSession, table: str) -> DataFrame:
 def build_presentation_layer(curated: TableStore, presentation: TableStore) -> list[StageResult]:
     """Compute the seven KPIs from the curated layer and publish them together.
 
-    All seven tables are written before any is committed, so a failure leaves
-    the previous presentation tables in force and raises.
+    All seven tables are written first and then appear with one commit, so a failure
+    or a stop at any point leaves all previous presentation tables in force.
     """
     frames = {t: curated.read(t) if curated.exists(t) else _empty_curated(curated.spark, t) for t in SOURCE_TABLES}
     kpi_frames = compute_kpis(frames)
     counted = {t: _counted(df, f"kpi_{t}") for t, df in kpi_frames.items()}
-    staged, failures = _each_table(counted, lambda t: (t, presentation.stage(t, counted[t][0])))
+    snapshot = new_snapshot_id()
+    _, failures = _each_table(counted, lambda t: presentation.stage(t, counted[t][0], snapshot=snapshot))
     if failures:
         raise StageError("presentation", failures, [])
-    for t, snap in staged:
-        presentation.commit(t, snap)
+    presentation.commit(snapshot)
     return [StageResult(t, None, _rows(obs), "written") for t, (_, obs) in counted.items()]
 
 

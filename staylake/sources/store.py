@@ -1,13 +1,12 @@
 """A folder of named tables with atomic replacement.
 
 Each write of a table goes to a new snapshot folder, ``<root>/<table>/<snapshot>``,
-and becomes visible only when a commit marker ``<root>/<table>/_commits/<snapshot>``
-is created afterwards.  Readers take the newest committed snapshot, so:
+and becomes visible only when a commit marker ``<root>/_commits/<snapshot>`` is
+created afterwards.  Readers take the newest committed snapshot, so:
 
 * a rerun replaces a table instead of appending to it;
 * a job stopped mid-write leaves the previous snapshot in force;
-* a group of tables written with ``write_group`` appears together: all data is
-  written before the first marker.
+* tables staged under one snapshot id share its marker and appear together.
 
 Nothing is ever deleted: superseded snapshots stay until the operator's own
 retention policy removes them.  Paths go through the Hadoop FileSystem API, so
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def _new_snapshot_id() -> str:
+def new_snapshot_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -42,18 +41,16 @@ class TableStore:
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     # -- paths ---------------------------------------------------------------
-    def _commit_dir(self, table: str) -> str:
-        return f"{self.root}/{table}/_commits"
+    def _names(self, folder: str) -> set[str]:
+        path = self._Path(f"{self.root}/{folder}")
+        return {s.getPath().getName() for s in self._fs.listStatus(path)} if self._fs.exists(path) else set()
 
     def snapshot_path(self, table: str, snapshot: str) -> str:
         return f"{self.root}/{table}/{snapshot}"
 
     def snapshots(self, table: str) -> list[str]:
         """Committed snapshot ids of ``table``, oldest first."""
-        d = self._Path(self._commit_dir(table))
-        if not self._fs.exists(d):
-            return []
-        return sorted(s.getPath().getName() for s in self._fs.listStatus(d))
+        return sorted(self._names(table) & self._names("_commits"))
 
     def current_path(self, table: str) -> str | None:
         snaps = self.snapshots(table)
@@ -67,13 +64,13 @@ class TableStore:
         if not self._fs.exists(root):
             return []
         return sorted(s.getPath().getName() for s in self._fs.listStatus(root)
-                      if s.isDirectory() and self.exists(s.getPath().getName()))
+                      if s.isDirectory() and s.getPath().getName() != "_commits" and self.exists(s.getPath().getName()))
 
     # -- writing ---------------------------------------------------------------
     def stage(self, table: str, df: DataFrame,
-              writer: Callable[[DataFrame, str], None] | None = None) -> str:
-        """Write ``df`` into a new, not yet visible snapshot; returns its id."""
-        snap = _new_snapshot_id()
+              writer: Callable[[DataFrame, str], None] | None = None, snapshot: str | None = None) -> str:
+        """Write ``df`` into a not yet visible snapshot, a new one unless given; returns its id."""
+        snap = snapshot or new_snapshot_id()
         path = self.snapshot_path(table, snap)
         if writer is None:
             df.write.mode("errorifexists").format(self.fmt).save(path)
@@ -81,24 +78,25 @@ class TableStore:
             writer(df, path)
         return snap
 
-    def commit(self, table: str, snapshot: str) -> None:
-        """Make a staged snapshot the current one."""
-        marker = self._Path(f"{self._commit_dir(table)}/{snapshot}")
+    def commit(self, snapshot: str) -> None:
+        """Make a staged snapshot the current one of every table that has it."""
+        marker = self._Path(f"{self.root}/_commits/{snapshot}")
         self._fs.mkdirs(marker.getParent())
         self._fs.create(marker, False).close()
 
     def write(self, table: str, df: DataFrame,
               writer: Callable[[DataFrame, str], None] | None = None) -> str:
         snap = self.stage(table, df, writer)
-        self.commit(table, snap)
+        self.commit(snap)
         return snap
 
-    def write_group(self, frames: dict[str, DataFrame]) -> dict[str, str]:
+    def write_group(self, frames: dict[str, DataFrame]) -> str:
         """Write several tables so that either all new snapshots appear or none."""
-        staged = {t: self.stage(t, df) for t, df in frames.items()}
-        for t, snap in staged.items():
-            self.commit(t, snap)
-        return staged
+        snap = new_snapshot_id()
+        for table, df in frames.items():
+            self.stage(table, df, snapshot=snap)
+        self.commit(snap)
+        return snap
 
     # -- reading ---------------------------------------------------------------
     def read(self, table: str,
@@ -189,7 +187,7 @@ class BucketedTable:
         Every row must belong to a touched bucket.  A touched bucket without rows
         becomes empty.
         """
-        snapshot = _new_snapshot_id()
+        snapshot = new_snapshot_id()
         data = f"{self.root}/data/{snapshot}"
         old = self.latest_manifest() or {"buckets": {}, "schema": None}
         with_bucket = rows.withColumn(self.BUCKET, self.bucket_of())

@@ -2,11 +2,14 @@ import os
 import tempfile
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from staylake.plans import layers
 from staylake.plans.incremental import fold_revenue, revenue_table_view, upsert_latest
 from staylake.sources.csv import read_csv_text, write_csv
 from staylake.sources.store import BucketedTable, TableStore
 from staylake.streaming.bookings import BookingUpsertJob
-from staylake.streaming.viewing import hourly_counts
+from staylake.streaming.viewing import PERIOD, ViewingStreamJob, hourly_counts, hourly_views
 
 
 def test_csv_round_trip_keeps_text(spark):
@@ -50,7 +53,7 @@ def test_values_do_not_depend_on_the_time_zone(spark):
         path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "t")
         write_csv(df, path)
         assert tuple(read_csv_text(spark, path).first())[:3] == ("2024-03-10 02:30:00", "\u0001", "")
-        assert str(hourly_counts(df).first().window_start) == "2024-03-10 02:00:00"
+        assert str(hourly_counts(hourly_views(df.withColumn(PERIOD, F.lit(0)))).first().window_start) == "2024-03-10 02:00:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
 
@@ -67,8 +70,50 @@ def test_revenue_rows_count_once_in_any_batch(spark):
 
 
 def test_a_second_booking_stream_loses_nothing(spark):
-    job = BookingUpsertJob(spark, tempfile.mkdtemp(prefix="bookings-"), buckets=4)
+    job = BookingUpsertJob(spark, tempfile.mkdtemp(prefix="bookings-"))
     rows = spark.sql("SELECT id AS booking_id, timestamp_ntz'2024-01-01 00:00:00' AS updated_at, 'x' AS booking_status FROM range(8)")
     job.handle(rows.where("booking_id < 4"), 0)
     job.handle(rows.where("booking_id >= 4"), 0)
-    assert job.result().count() == 8
+    assert job.publish().count() == 8
+
+
+def test_a_group_of_tables_appears_with_one_commit(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="group-"))
+    store.write_group({"a": spark.range(2), "b": spark.range(2)})
+    snapshot = store.stage("a", spark.range(5))
+    store.stage("b", spark.range(5), snapshot=snapshot)
+    assert [store.read(t).count() for t in ("a", "b")] == [2, 2] and store.tables() == ["a", "b"]
+    store.commit(snapshot)
+    assert [store.read(t).count() for t in ("a", "b")] == [5, 5]
+
+
+def test_extracts_are_appended_and_replace_only_themselves(spark):
+    history = layers.raw_history(spark, tempfile.mkdtemp(prefix="history-"), "user_viewing")
+    rows = spark.sql("SELECT id AS user_id, 1L AS apartment_id, '2024-01-01' AS viewed_at, 'True' AS is_wishlisted, "
+                     "'' AS call_to_action, timestamp_ntz'2024-01-01 00:00:00' AS ingested_at FROM range(4)")
+    for year, part in ((2023, rows), (2024, rows.union(rows)), (2023, rows.limit(3))):
+        layers.append_extract(history, part, "user_viewing", year)
+    report = layers.history_report({"user_viewing": history}).collect()
+    assert {(r.load_year, r.row_count) for r in report} == {(2023, 3), (2024, 8)}
+
+
+def test_a_batch_rewrites_only_the_days_it_arrived_in(spark):
+    # Made-up views: the second batch brings a late one that joins two sessions, and a copy.
+    def views(*rows):
+        return spark.createDataFrame([(1, a, seen, day) for a, seen, day in rows],
+                                     "user_id long, apartment_id long, viewed_at string, day string").selectExpr(
+            "user_id", "apartment_id", "viewed_at", "cast(day as timestamp_ntz) AS ingested_at")
+
+    job = ViewingStreamJob(spark, tempfile.mkdtemp(prefix="views-"), "sessions")
+    first = views((1, "2024-01-01 10:00:00", "2024-01-01"), (2, "2024-01-01 10:50:00", "2024-01-01"))
+    job.handle(first, 0)
+    before = job.table.latest_manifest()["buckets"]
+    assert sorted((r.views, r.listings) for r in job.result().collect()) == [(1, 1), (1, 1)]
+    late = views((1, "2024-01-01 10:25:00", "2024-01-03"), (1, "2024-01-01 10:25:00", "2024-01-03"), (3, "N/A", "2024-01-03"))
+    job.handle(late, 1)
+    job.handle(late, 1)
+    after = job.table.latest_manifest()["buckets"]
+    assert {k: after[k] for k in before} == before and len(after) == 2
+    (session,) = job.result().collect()
+    assert (str(session.session_start), str(session.session_end), session.views, session.listings) == (
+        "2024-01-01 10:00:00", "2024-01-01 10:50:00", 3, 2)
