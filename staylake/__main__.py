@@ -4,16 +4,19 @@
     python -m staylake report top_listings /data/rental --show 20
     python -m staylake report popular_cities /data/rental --output /reports/popular_cities
     python -m staylake warehouse /data/rental /warehouse/rental
+    python -m staylake warehouse jdbc:postgresql://host/rental /warehouse/rental --user reader
 
 ``report`` prints the first rows or writes the report as Parquet to a new
 folder; ``warehouse`` runs the extract, raw, curated and presentation stages
-into a warehouse root and prints the rows written per table.
+into a warehouse root and prints the rows written per table.  Its source is a folder or a
+database; the database password is read from the environment variable STAYLAKE_DB_PASSWORD.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import os
 import sys
 
 from staylake import jobs
@@ -35,8 +38,10 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     rep.add_argument("--output", help="write the report as Parquet to this new folder")
     wh = sub.add_parser("warehouse", help="build landing, raw, curated and presentation layers")
-    wh.add_argument("source_dir")
+    wh.add_argument("source", help="folder of Parquet tables, or JDBC URL")
     wh.add_argument("warehouse_root")
+    wh.add_argument("--user", help="database user")
+    wh.add_argument("--driver", help="class name of the JDBC driver")
     wh.add_argument("--cluster", action="store_true", help="use the large-cluster sizing profile")
     args = parser.parse_args(argv)
 
@@ -59,9 +64,15 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     from staylake.plans.layers import Warehouse, run_all_layers
-    from staylake.sources.tables import read_tables
-    for layer, table, rows in run_all_layers(read_tables(spark, args.source_dir),
-                                             Warehouse.at(spark, args.warehouse_root)):
+    from staylake.schemas import SOURCE_COLUMNS, SOURCE_TABLES
+    from staylake.sources import jdbc, tables
+    if args.source.startswith("jdbc:"):
+        keys = {table: SOURCE_COLUMNS[table][0][0] for table in SOURCE_TABLES}
+        sources = jdbc.jdbc_tables(spark, args.source, keys, user=args.user, driver=args.driver,
+                                   password=os.environ.get("STAYLAKE_DB_PASSWORD"))
+    else:
+        sources = tables.read_tables(spark, args.source)
+    for layer, table, rows in run_all_layers(sources, Warehouse.at(spark, args.warehouse_root)):
         print(f"{layer:13s} {table:24s} {rows}")
     return 0
 

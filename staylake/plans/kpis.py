@@ -71,7 +71,7 @@ def popular_cities(bookings: DataFrame, attributes: DataFrame) -> DataFrame:
     cities = attributes.select(F.col("id").alias("apartment_id"), "cityname")
     return (per_listing.join(cities, "apartment_id", "inner")
             .groupBy("cityname", "week")
-            .agg(F.sum("n").cast("int").alias("booking_count"))
+            .agg(F.sum("n").try_cast("int").alias("booking_count"))
             .orderBy(F.col("booking_count").desc()))
 
 
@@ -96,7 +96,7 @@ def revenue_by_listing_week(bookings: DataFrame, status: str = CONFIRMED) -> Dat
 def bookings_per_user(bookings: DataFrame) -> DataFrame:
     """Bookings per user and ISO week of booking, all statuses, user ascending."""
     return (bookings.groupBy("user_id", iso_week("booking_date").alias("week"))
-            .agg(F.count("booking_id").cast("int").alias("total_bookings"))
+            .agg(F.count("booking_id").try_cast("int").alias("total_bookings"))
             .orderBy(F.col("user_id").asc_nulls_first()))
 
 
@@ -131,7 +131,7 @@ def repeat_customers(bookings: DataFrame, window_days: int = REPEAT_WINDOW_DAYS)
     booking made that week; weeks with none are absent."""
     return (qualifying_repeat_days(bookings, window_days)
             .groupBy(iso_week("booking_date").alias("week"))
-            .agg(F.count_distinct("user_id").cast("int").alias("repeat_customers"))
+            .agg(F.count_distinct("user_id").try_cast("int").alias("repeat_customers"))
             .orderBy(F.col("week").asc_nulls_first()))
 
 

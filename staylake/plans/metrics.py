@@ -232,20 +232,16 @@ def view_to_booking_conversion(views: DataFrame, bookings: DataFrame) -> DataFra
 
     Views and bookings are each reduced to one row per (user, listing) before
     they are joined, so neither the hot listing nor the crawler is replicated.
+    Views without a user only make sure that their listing is there.
     """
-    v = (views.filter(F.col("user_id").isNotNull())
-         .groupBy("user_id", "apartment_id").agg(F.min(iso_date("viewed_at")).alias("first_view")))
+    v = (views.groupBy("user_id", "apartment_id").agg(F.min(iso_date("viewed_at")).alias("first_view")))
     b = (bookings.filter(F.col("user_id").isNotNull())
          .groupBy("user_id", "apartment_id").agg(F.max(iso_date("booking_date")).alias("last_booking")))
     pairs = v.join(b, ["user_id", "apartment_id"], "left")
     converted = F.col("last_booking").isNotNull() & F.col("first_view").isNotNull() & (
         F.col("last_booking") >= F.col("first_view"))
-    listed = views.select("apartment_id").distinct()
-    return (listed.join(pairs.groupBy("apartment_id").agg(
-                F.count(F.lit(1)).alias("viewers"), F.count_if(converted).alias("converted")),
-                "apartment_id", "left")
-            .select("apartment_id", F.coalesce("viewers", F.lit(0)).alias("viewers"),
-                    F.coalesce("converted", F.lit(0)).alias("converted"))
+    return (pairs.groupBy("apartment_id")
+            .agg(F.count("user_id").alias("viewers"), F.count_if(converted).alias("converted"))
             .withColumn("conversion", F.when(F.col("viewers") > 0,
                                              (F.col("converted") / F.col("viewers")).cast("double"))))
 

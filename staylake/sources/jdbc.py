@@ -37,6 +37,22 @@ def jdbc_scan(spark: SparkSession, url: str, table: str, **kwargs) -> DataFrame:
     return spark.read.format("jdbc").options(**jdbc_options(url, table, **kwargs)).load()
 
 
+def jdbc_tables(spark: SparkSession, url: str, keys: dict[str, str], slices: int = 64, **login) -> dict[str, DataFrame]:
+    """Whole tables, each read in ``slices`` ranges of its numeric key column.
+
+    ``keys`` maps table names to key columns.  The database is asked for the bounds of
+    each key; rows outside them or without a key are read too.  A table without any
+    key value is read in one piece.
+    """
+    tables = {}
+    for table, key in keys.items():
+        low, high = jdbc_scan(spark, url, f"(SELECT min({key}) AS low, max({key}) AS high FROM {table}) bounds", **login).first()
+        ranges = {} if low is None else {"partition_column": key, "lower_bound": low, "upper_bound": high + 1,
+                                         "num_partitions": slices}
+        tables[table] = jdbc_scan(spark, url, table, **ranges, **login)
+    return tables
+
+
 def jdbc_sink(df: DataFrame, url: str, table: str, mode: str = "overwrite",
               user: str | None = None, password: str | None = None, driver: str | None = None,
               batch_size: int = 10000) -> None:

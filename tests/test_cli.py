@@ -12,3 +12,8 @@ def test_list_names_every_report(capsys):
 def test_report_prints_rows(spark, data_dir, capsys):
     assert main(["report", "occupancy_rate", f"{data_dir}/sf0.001", "--show", "3"]) == 0
     assert "occupancy_rate" in capsys.readouterr().out
+
+
+def test_warehouse_from_a_folder(spark, data_dir, tmp_path, capsys):
+    assert main(["warehouse", f"{data_dir}/sf0.001", str(tmp_path / "warehouse")]) == 0
+    assert sum(line.startswith("presentation") for line in capsys.readouterr().out.splitlines()) == 7

@@ -1,6 +1,7 @@
 import pytest
 
 from staylake.operators.profiling import preview_rows
+from staylake.sources import jdbc
 from staylake.sources.jdbc import jdbc_options
 
 
@@ -21,3 +22,19 @@ def test_preview_head_and_tail(spark):
     df = spark.createDataFrame([(i,) for i in [5, 3, 9, 1, 7, 2, 8]], "k int")
     assert [r.k for r in preview_rows(df, ["k"], n=3).collect()] == [1, 2, 3]
     assert [r.k for r in preview_rows(df, ["k"], n=3, tail=True).collect()] == [9, 8, 7]
+
+
+def test_tables_are_read_in_ranges_of_their_key(spark, monkeypatch):
+    # Stands in for the database, which has ids 3 to 9 in one table and nothing in the other.
+    asked = []
+
+    def scan(spark, url, table, **options):
+        asked.append((table, options))
+        return spark.createDataFrame([(3, 9) if "bookings" in table else (None, None)], "low long, high long")
+
+    monkeypatch.setattr(jdbc, "jdbc_scan", scan)
+    assert list(jdbc.jdbc_tables(spark, "jdbc:x", {"bookings": "booking_id", "views": "user_id"}, slices=4, user="reader")) == [
+        "bookings", "views"]
+    assert asked[1] == ("bookings", {"partition_column": "booking_id", "lower_bound": 3, "upper_bound": 10,
+                                     "num_partitions": 4, "user": "reader"})
+    assert asked[3] == ("views", {"user": "reader"})
