@@ -1,14 +1,16 @@
 """Licence statements in text, found by a trained paragraph classifier.
 
 A logistic regression over hashed words and word pairs names the licence family of a
-paragraph.  It learns from the phrasing of well-known notices and from ordinary
-paragraphs of the corpus, which form the class of unknown text.  A prediction counts
-if its probability reaches a threshold calibrated on paragraphs kept from training,
-and if the paragraph has the words of one of that family's names.
+paragraph.  It learns from the phrasing of well-known notices and licence texts, and from
+ordinary paragraphs of the corpus, which form the class of unknown text.  A prediction
+counts if its probability reaches a threshold calibrated on paragraphs kept from training,
+and if the paragraph has the words of one of that family's names or clauses.
 Everything is DataFrame or Spark ML code on the JVM.
 
-Only paragraphs with a word that some notice starts from (such as "licence" or
-"copyright") are classified: all others would miss the second condition.
+A paragraph is a line, with the lines after it for as long as a name or clause runs on
+over the line break.  Only paragraphs that speak of licences (with a word such as
+"licence" or "copyright") or have the words of a clause are classified: all others would
+miss the second condition.
 """
 
 from __future__ import annotations
@@ -46,6 +48,50 @@ NAMES = {
     "CC0": ("CC0 1.0", "CC0 public domain dedication", "Creative Commons Zero licence"),
     "proprietary": ("All rights reserved", "proprietary license, all rights reserved"),
 }
+# What the licence texts themselves say, which need not name the licence.
+CLAUSES = {
+    "MIT": (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the \"Software\"), to deal in the Software without restriction,",
+        "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+        "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+        "following conditions:",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of "
+        "the Software.",
+        "The software is provided \"as is\", without warranty of any kind, express or implied, including but not limited to "
+        "the warranties of merchantability, fitness for a particular purpose and noninfringement.",
+        "In no event shall the authors or copyright holders be liable for any claim, damages or other liability, whether in "
+        "an action of contract, tort or otherwise, arising from, out of or in connection with the software or the use or "
+        "other dealings in the software."),
+    "BSD": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met:",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+        "disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+        "following disclaimer in the documentation and/or other materials provided with the distribution.",
+        "nor the names of its contributors may be used to endorse or promote products derived from this software without "
+        "specific prior written permission.",
+        "This software is provided by the copyright holders and contributors \"as is\" and any express or implied "
+        "warranties, including, but not limited to, the implied warranties of merchantability and fitness for a particular "
+        "purpose are disclaimed.",
+        "In no event shall the copyright holder or contributors be liable for any direct, indirect, incidental, special, "
+        "exemplary, or consequential damages (including, but not limited to, procurement of substitute goods or services; "
+        "loss of use, data, or profits; or business interruption) however caused and on any theory of liability, whether "
+        "in contract, strict liability, or tort (including negligence or otherwise) arising in any way out of the use of "
+        "this software, even if advised of the possibility of such damage."),
+    "CC-BY-SA": (
+        "If you remix, transform, or build upon the material, you must distribute your contributions under the same "
+        "license as the original.",),
+    "CC-BY-NC": ("You may not use the material for commercial purposes.",),
+    "CC0": (
+        "The person who associated a work with this deed has dedicated the work to the public domain by waiving all of his "
+        "or her rights to the work worldwide under copyright law,",
+        "You can copy, modify, distribute and perform the work, even for commercial purposes, all without asking permission."),
+    "proprietary": (
+        "No part of this publication may be reproduced, distributed, or transmitted in any form or by any means, without "
+        "the prior written permission of the publisher.",),
+}
 # What notices say before the name.
 OPENINGS = ("Licensed under the {}.", "This work is licensed under the {}.", "Released under the {}.",
             "Licensed under {}.", "Distributed under the terms of the {}.", "Copyright (c) 2020 the authors. {}.",
@@ -56,29 +102,90 @@ OTHER = ("A driving licence is required for this job.", "The licence fee rose ag
          "Copyright law differs between countries.", "The public domain has no such limits.",
          "He lost his license to practise medicine.", "The film was released under another title.",
          "Leaflets were distributed under every door.", "Ask before you copy; permission is not automatic.")
-# Words, or parts of words, that notices start from.
-SIGNS = ("licens", "licenc", "copyright", "released under", "distributed under", "permission is", "rights reserved",
-         "creative commons", "cc by", "cc0", "cc-by", "public domain")
+# The share of the words of a name or clause that a paragraph must have.
+ENOUGH = 0.75
+
+
+def _split(text: str) -> list[str]:
+    return re.findall(r"\w+", text.lower())
+
+
+TEMPLATES = {family: [_split(t) for t in (*names, *CLAUSES.get(family, ()))] for family, names in NAMES.items()}
+
+
+def _signs() -> tuple[str, ...]:
+    """Words, or parts of words, that speak of licences; every name has one."""
+    signs = ["licens", "licenc", "copyright", "released under", "distributed under", "permission is", "rights reserved",
+             "creative commons", "cc by", "cc0", "cc-by", "public domain"]
+    for name in (n.lower() for names in NAMES.values() for n in names):
+        if not any(sign in name for sign in signs):
+            signs.append(max(_split(name), key=len))
+    return tuple(signs)
+
+
+def _clause_words() -> tuple[str, ...]:
+    """Words of which every text with enough of a clause has at least one.
+
+    Such a text may lack a quarter of the clause's words, so one word more than that is listed.
+    """
+    listed: set[str] = set()
+    for clause in (set(_split(c)) for clauses in CLAUSES.values() for c in clauses):
+        spare = int(len(clause) * (1 - ENOUGH)) + 1 - len(clause & listed)
+        listed |= set(sorted(clause - listed, key=lambda w: (-len(w), w))[:max(0, spare)])
+    return tuple(sorted(listed))
+
+
+def _joints() -> list[str]:
+    """Neighbouring words of names and clauses, except where a whole name starts."""
+    every = [t for templates in TEMPLATES.values() for t in templates]
+    return sorted({f"{t[i - 1]} {t[i]}" for t in every for i in range(1, len(t)) if t[i:] not in every})
+
+
+SIGNS, JOINTS = _signs(), _joints()
+# Texts with none of these have no paragraph to classify; a sign of several words may be wrapped.
+TEXT_WORDS = tuple(dict.fromkeys([w for s in SIGNS for w in ((s, s.replace(" ", "\n")) if s.startswith("cc") else (max(s.split(), key=len),))]
+                                 + list(_clause_words())))
 
 
+def _has(text: Column, parts: tuple[str, ...]) -> Column:
+    return reduce(or_, (text.contains(part) for part in parts))
+
+
+def _runs_on(line: Column, following: Column) -> Column:
+    """Whether a name or clause goes on from the end of one line to the start of the next."""
+    last = F.regexp_extract(F.substring(line, -60, 60), r"([\p{L}\p{N}]+)[^\p{L}\p{N}]*$", 1)
+    first = F.regexp_extract(F.substring(following, 1, 60), r"^[^\p{L}\p{N}]*([\p{L}\p{N}]+)", 1)
+    return F.lower(F.concat(last, F.lit(" "), first)).isin(JOINTS)
 
 
 def notice_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``(id, number, paragraph)``: the lines with a sign of a notice, numbered from 0 in their text."""
-    def signed(text: Column) -> Column:
-        return reduce(or_, (text.contains(sign) for sign in SIGNS))
+    """``(id, number, paragraph)``: the paragraphs that speak of licences or have the words of a clause.
 
+    ``number`` is that of the paragraph's first line, from 0 in its text.
+    """
     # Most texts have no sign at all and need not be split.
-    return (docs.select(docs[id_column].alias("id"), docs[text_column].cast("string").alias("text"))
-            .where(signed(F.lower("text")))
-            .select("id", F.posexplode(F.split("text", "\n")).alias("number", "paragraph"))
-            .where(signed(F.lower("paragraph"))))
+    lines = (docs.select(docs[id_column].alias("id"), docs[text_column].cast("string").alias("text"))
+             .where(_has(F.lower("text"), TEXT_WORDS)).select("id", F.split("text", "\n").alias("lines")))
+    starts = lines.withColumn("starts", F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: (i == 0) | ~_runs_on(
+        F.get("lines", i - 1), F.get("lines", i))))
+    found = starts.select("id", F.inline(F.transform("starts", lambda start, i: F.struct(start.alias("number"), F.array_join(
+        F.slice("lines", start + 1, F.coalesce(F.get("starts", i + 1), F.size("lines")) - start), "\n").alias("paragraph")))))
+    words = _words(F.col("paragraph"))
+    clauses = [set(_split(c)) for clauses in CLAUSES.values() for c in clauses]
+    return found.where(_has(F.array_join(words, " "), SIGNS) | reduce(or_, (
+        F.size(F.array_intersect(F.lit(sorted(c)), words)) >= ENOUGH * len(c) for c in clauses)))
 
 
 def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
+def _quotes_clause(words: Column) -> Column:
+    """Whether most of the words stand in one clause, as in a line of a wrapped licence text."""
+    clauses = (_split(c) for clauses in CLAUSES.values() for c in clauses)
+    return reduce(or_, (F.size(F.array_intersect(words, F.lit(sorted(set(c))))) >= ENOUGH * F.size(F.array_distinct(words)) for c in clauses))
+
+
 @dataclass
 class LicenseModel:
     """The classifier's stages and the probability that a prediction must reach."""
@@ -90,18 +197,18 @@ class LicenseModel:
     def classify(self, found: DataFrame) -> DataFrame:
         """``found`` with ``license``, ``probability`` and ``similarity`` of each ``paragraph``.
 
-        ``similarity`` is the share of words of the family's closest name that the
-        paragraph has; a prediction stands if that is at least three quarters.
+        ``similarity`` is the share of words of the family's closest name or clause that
+        the paragraph has; a prediction stands if that is at least three quarters.
         """
         chances = vector_to_array("probability")
         scored = (self.stages.transform(found.withColumn("words", _words(F.col("paragraph"))))
                   .withColumn("chances", chances).withColumn("probability", F.array_max("chances"))
                   .withColumn("family", F.element_at(F.lit(self.families), F.array_position("chances", F.col("probability")).cast("int"))))
-        templates = F.create_map(*(x for family, names in NAMES.items() for x in (
-            F.lit(family), F.array(*(F.lit(re.findall(r"\w+", n.lower())) for n in names)))))
+        templates = F.create_map(*(x for family, texts in TEMPLATES.items() for x in (
+            F.lit(family), F.array(*map(F.lit, texts)))))
         shares = F.transform(templates[F.col("family")], lambda t: F.size(F.array_intersect(t, "words")) / F.size(F.array_distinct(t)))
         scored = scored.withColumn("similarity", F.coalesce(F.array_max(shares), F.lit(0.0)))
-        stands = (F.col("probability") >= self.threshold) & (F.col("similarity") >= 0.75)
+        stands = (F.col("probability") >= self.threshold) & (F.col("similarity") >= ENOUGH)
         return scored.select(*found.columns, F.when(stands, F.col("family")).otherwise(UNKNOWN).alias("license"),
                              "probability", "similarity")
 
@@ -115,11 +222,12 @@ def train_license_model(docs: DataFrame, text_column: str = "text", sample: int
     spark = docs.sparkSession
     checkpoint_root(spark)
     notices = [(opening.format(name), family) for (family, names), opening in product(NAMES.items(), OPENINGS) for name in names]
+    notices += [(text, family) for family, clauses in CLAUSES.items() for text in (*clauses, " ".join(clauses)) for _ in range(5)]
     notices += [(text, UNKNOWN) for text in OTHER for _ in range(5)]
     families = [*NAMES, UNKNOWN]
     lines = (docs.select(F.explode(F.split(docs[text_column].cast("string"), "\n")).alias("paragraph"))
              .where(F.length("paragraph") > 20).limit(sample).withColumn("family", F.lit(UNKNOWN)))
-    lines = lines.where(~F.lower("paragraph").rlike("|".join(SIGNS))).withColumn(
+    lines = lines.where(~_has(F.lower("paragraph"), SIGNS) & ~_quotes_clause(_words(F.col("paragraph")))).withColumn(
         "kept", F.pmod(F.xxhash64("paragraph"), F.lit(4)) == 0).checkpoint()
     rows = spark.createDataFrame(notices, "paragraph string, family string").unionByName(lines.where("not kept").drop("kept"))
     rows = rows.coalesce(1).select(_words(F.col("paragraph")).alias("words"), (
@@ -141,10 +249,10 @@ def train_license_model(docs: DataFrame, text_column: str = "text", sample: int
 
 def scan_licenses(docs: DataFrame, model: LicenseModel | None = None, id_column: str = "doc_id",
                   text_column: str = "text") -> DataFrame:
-    """``(id, number, paragraph, license, probability, similarity)`` for each line with a sign of a notice.
+    """``(id, number, paragraph, license, probability, similarity)`` for each paragraph that may be a notice.
 
-    ``license`` is ``unknown`` where no family is likely enough or its name is missing.
-    Texts without such lines, null and empty ones among them, give no rows.  Repeated
+    ``license`` is ``unknown`` where no family is likely enough or its words are missing.
+    ``number`` is that of the paragraph's first line.  Texts without such paragraphs, null and empty ones among them, give no rows.  Repeated
     rows are scanned once each, an empty table gives no rows, and columns other than the
     id and the text are not read.
     """

@@ -238,6 +238,20 @@ def test_license_lines(spark):
     assert found == {(0, 1): "MIT", (1, 0): "CC-BY-NC", (2, 0): "unknown", (3, 0): "Apache-2.0"}
 
 
+def test_license_texts_without_a_name_and_wrapped_names(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+           "documentation files (the \"Software\"), to deal\nin the Software without restriction, including without limitation "
+           "the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software.")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
+           "following conditions are met:")
+    lesser = ("Some prose here to read.\n# it under the terms of the GNU Lesser General Public\n# License as published by the "
+              "Free Software Foundation.\nMore of it.")
+    both = "Released under the MIT License.\nAll rights reserved.\nLicensed under CC BY-NC 4.0."
+    filler = [" ".join(words(i, 12)) for i in range(80)]
+    found = {(r.doc_id, r.number): r.license for r in licenses.scan_licenses(table(spark, [mit, bsd, lesser, both, *filler])).collect()}
+    assert found == {(0, 0): "MIT", (1, 0): "BSD", (2, 1): "LGPL", (3, 0): "MIT", (3, 1): "proprietary", (3, 2): "CC-BY-NC"}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert simhash.near_duplicate_groups(none).count() == packing.pack_documents(none).count() == 0
