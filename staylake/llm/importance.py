@@ -54,15 +54,13 @@ def ngram_buckets(texts: list[str | None], buckets: int = BUCKETS) -> tuple[np.n
 
 
 def train_models(docs: DataFrame, target_ids: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                 buckets: int = BUCKETS, sample: int = 50_000) -> np.ndarray:
+                 buckets: int = BUCKETS) -> np.ndarray:
     """The log ratio of target and raw probability of each bucket.
 
-    The raw model counts all documents.  The target model counts those in
-    ``target_ids``, of which about ``sample`` at most are used, chosen by a hash.
+    The raw model counts all documents, the target model all those in ``target_ids``.
     """
-    ids = target_ids.select(F.col(id_column).cast("string").alias("key")).dropna().distinct()
-    share = min(1.0, sample / max(1, ids.count()))
-    chosen = ids.where(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < share * (1 << 20)).withColumn("wanted", F.lit(True))
+    targets = (target_ids.select(F.col(id_column).cast("string").alias("key")).dropna().distinct()
+               .withColumn("wanted", F.lit(True)))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         raw, target = np.zeros(buckets, np.int64), np.zeros(buckets, np.int64)
@@ -75,7 +73,7 @@ def train_models(docs: DataFrame, target_ids: DataFrame, id_column: str = "doc_i
         used = np.flatnonzero(raw)
         yield pd.DataFrame({"bucket": used, "raw": raw[used], "target": target[used]})
 
-    flagged = keyed_texts(docs, id_column, text_column).join(F.broadcast(chosen), "key", "left")
+    flagged = keyed_texts(docs, id_column, text_column).join(targets, "key", "left")
     sums = (flagged.mapInPandas(count, "bucket long, raw long, target long")
             .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())
     counts = np.ones((2, buckets))

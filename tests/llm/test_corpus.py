@@ -217,6 +217,11 @@ def test_importance_draws_target_like_texts(spark):
     assert owner.tolist() == [0, 0, 0, 2, 0, 0] and grams[0] == grams[2] and grams[1] == grams[3]
 
 
+def test_importance_counts_every_target(spark):
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "concat('w', id) AS text")
+    assert not importance.train_models(docs, docs.select("doc_id")).any()
+
+
 def test_url_rules_and_models(spark):
     rules = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/")]
     known = [(i, f"http://a{i % 7}.{'good' if i % 2 else 'example'}.com/{'fr' if i % 2 else 'en'}/{i}") for i in range(200)]
