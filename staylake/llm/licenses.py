@@ -216,8 +216,9 @@ class LicenseModel:
 def train_license_model(docs: DataFrame, text_column: str = "text", sample: int = 2000) -> LicenseModel:
     """Fit on known notices and at most ``sample`` ordinary lines of the corpus.
 
-    A quarter of the ordinary lines is kept from training: the threshold is such that
-    99 of 100 of them stay unknown.
+    The lines are chosen by a hash, so all documents take part and order does not matter.
+    The threshold is such that 99 of 100 paragraphs that speak of licences but name none
+    stay unknown; those are all paragraphs of the corpus, and none is trained on.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -225,11 +226,13 @@ def train_license_model(docs: DataFrame, text_column: str = "text", sample: int
     notices += [(text, family) for family, clauses in CLAUSES.items() for text in (*clauses, " ".join(clauses)) for _ in range(5)]
     notices += [(text, UNKNOWN) for text in OTHER for _ in range(5)]
     families = [*NAMES, UNKNOWN]
-    lines = (docs.select(F.explode(F.split(docs[text_column].cast("string"), "\n")).alias("paragraph"))
-             .where(F.length("paragraph") > 20).limit(sample).withColumn("family", F.lit(UNKNOWN)))
-    lines = lines.where(~_has(F.lower("paragraph"), SIGNS) & ~_quotes_clause(_words(F.col("paragraph")))).withColumn(
-        "kept", F.pmod(F.xxhash64("paragraph"), F.lit(4)) == 0).checkpoint()
-    rows = spark.createDataFrame(notices, "paragraph string, family string").unionByName(lines.where("not kept").drop("kept"))
+    text, hashed = docs[text_column].cast("string"), F.xxhash64("paragraph")
+    total = docs.agg(F.sum(F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1)).first()[0] or 1
+    lines = (docs.select(F.explode(F.split(text, "\n")).alias("paragraph"))
+             .where((F.length("paragraph") > 20) & (F.pmod(hashed, F.lit(1 << 40)) < min(1.0, 2 * sample / total) * (1 << 40)))
+             .distinct().orderBy(hashed, "paragraph").limit(sample).withColumn("family", F.lit(UNKNOWN)))
+    lines = lines.where(~_has(F.lower("paragraph"), SIGNS) & ~_quotes_clause(_words(F.col("paragraph"))))
+    rows = spark.createDataFrame(notices, "paragraph string, family string").unionByName(lines)
     rows = rows.coalesce(1).select(_words(F.col("paragraph")).alias("words"), (
         F.array_position(F.lit(families), F.col("family")) - 1).cast("double").alias("label")).checkpoint()
     stages = Pipeline(stages=[
@@ -240,7 +243,11 @@ def train_license_model(docs: DataFrame, text_column: str = "text", sample: int
         LogisticRegression(regParam=1e-3, maxIter=40, family="multinomial"),
     ]).fit(rows)
     model = LicenseModel(stages, families)
-    other = model.stages.transform(lines.where("kept").select(_words(F.col("paragraph")).alias("words")))
+    words = F.col("words")
+    named = reduce(or_, (F.size(F.array_intersect(F.lit(sorted(set(t))), words)) >= ENOUGH * len(set(t))
+                         for templates in TEMPLATES.values() for t in templates))
+    spoken = notice_paragraphs(docs.withColumn("_id", F.lit(0)), "_id", text_column).select(_words(F.col("paragraph")).alias("words"))
+    other = model.stages.transform(spoken.where(~named & ~_quotes_clause(words)))
     known = F.array_max(F.slice(vector_to_array("probability"), 1, len(NAMES)))
     reached = other.agg(F.percentile_approx(known, 0.99)).first()[0]
     model.threshold = max(0.5, reached or 0.0)

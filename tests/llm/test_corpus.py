@@ -257,6 +257,15 @@ def test_license_texts_without_a_name_and_wrapped_names(spark):
     assert found == {(0, 0): "MIT", (1, 0): "BSD", (2, 1): "LGPL", (3, 0): "MIT", (3, 1): "proprietary", (3, 2): "CC-BY-NC"}
 
 
+def test_license_threshold_is_set_on_paragraphs_that_are_scanned(spark):
+    texts = ["\n".join(" ".join(words(i, 12)) for i in range(2500))]
+    texts += [f"Released under the Mozilla banner by {' '.join(words(i, 2))}." for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    model = licenses.train_license_model(docs)
+    found = licenses.scan_licenses(docs, model)
+    assert found.count() == 200 and found.where(found.probability > model.threshold).count() <= 4
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert simhash.near_duplicate_groups(none).count() == packing.pack_documents(none).count() == 0
