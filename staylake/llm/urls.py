@@ -5,8 +5,8 @@ probabilities lean on shorter contexts where longer ones are rare.  A URL's scor
 the mean log ratio of the two models over its characters; the threshold is the one
 that best separates known URLs kept from training.  Everything is a DataFrame expression.
 
-Characters fall into 43 classes, so the models have at most 43^3 rows whatever the
-number of URLs.  That bound is what makes broadcasting them safe.
+The models keep every character and grow with the URLs, so they are tables that URLs
+are joined to, and no process holds one whole.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ORDER = 3
-CLASSES = "abcdefghijklmnopqrstuvwxyz0._~/?=&%:#+@,;-"
+# The models see a character and the four before it.
+ORDER = 5
+# Before anything is counted, each character is as likely as one of so many.
+ALPHABET = 256
 # How many sightings a shorter context's estimate is worth.
 PRIOR = 4.0
 # Scores are compared with thresholds this far apart.
@@ -46,9 +48,8 @@ def match_rules(host: Column, path: Column, rules: list[Rule]) -> tuple[Column,
 
 
 def _line(url: Column) -> Column:
-    """A URL as the models see it: no scheme, digits alike, rare characters alike, a marked start."""
-    plain = F.regexp_replace(F.lower(F.regexp_replace(F.coalesce(url, F.lit("")), r"(?s)^.*?://", "")), "[0-9]", "0")
-    return F.concat(F.lit("^" * (ORDER - 1)), F.regexp_replace(plain, f"[^{CLASSES}]", "^"))
+    """A URL as the models see it: lower-cased, without scheme, with a marked start."""
+    return F.concat(F.lit("^" * (ORDER - 1)), F.lower(F.regexp_replace(F.coalesce(url, F.lit("")), r"(?s)^.*?://", "")))
 
 
 def _grams(lines: DataFrame) -> DataFrame:
@@ -64,29 +65,35 @@ def url_model(lines: DataFrame) -> DataFrame:
     ``yes`` and ``no`` count how often a line was accepted and rejected in training;
     lines with neither only make sure that their grams are there.
     """
-    model = _grams(lines).groupBy("gram").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
-    ratio = F.lit(0.0)
+    sums = [F.sum(name).alias(name) for name in ("yes", "no")]
+    grams = _grams(lines).groupBy("gram").agg(*sums).checkpoint()
+    model = None
     for size in range(1, ORDER + 1):
-        gram, context = F.expr(f"right(gram, {size})"), F.expr(f"substring(gram, {ORDER - size + 1}, {size - 1})")
-        model = model.withColumns({"_gram": gram, "_context": context})
-        model = model.withColumns({f"{name}_{part}": F.sum(name).over(Window.partitionBy(f"_{part}"))
-                                   for name in ("yes", "no") for part in ("gram", "context")})
-        model = model.withColumns({f"p_{name}": (
-            F.col(f"{name}_gram") + PRIOR * (F.col(f"p_{name}") if size > 1 else F.lit(1 / (len(CLASSES) + 1))))
-            / (F.col(f"{name}_context") + PRIOR) for name in ("yes", "no")})
-        ratio = F.log("p_yes") - F.log("p_no")
-    return model.select("gram", ratio.alias("ratio"))
+        # Counts of the grams' last characters, of what precedes the last one, and the shorter context's estimate.
+        counts = grams.groupBy(F.expr(f"right(gram, {size})").alias("gram")).agg(*sums)
+        counts = counts.withColumns({"context": F.expr(f"left(gram, {size - 1})"), "shorter": F.expr(f"right(gram, {size - 1})")})
+        contexts = counts.groupBy("context").agg(F.sum("yes").alias("all_yes"), F.sum("no").alias("all_no"))
+        counts = counts.join(contexts, "context")
+        if model is not None:
+            counts = counts.join(model.withColumnRenamed("gram", "shorter"), "shorter")
+        model = counts.select("gram", *(((F.col(name) + PRIOR * (F.lit(1 / ALPHABET) if model is None else F.col(f"p_{name}")))
+                                         / (F.col(f"all_{name}") + PRIOR)).alias(f"p_{name}") for name in ("yes", "no"))).checkpoint()
+    return model.select("gram", (F.log("p_yes") - F.log("p_no")).alias("ratio"))
 
 
 def _best_threshold(scored: DataFrame) -> float:
-    """The score that separates accepted from rejected lines with the highest mean recall."""
-    bins = scored.groupBy(F.floor(F.col("score") / STEP).alias("bin")).agg(
+    """The score that separates accepted from rejected lines with the highest mean recall.
+
+    It lies midway between the scores of known lines on either side.
+    """
+    bins = scored.where("known_yes + known_no > 0").groupBy(F.floor(F.col("score") / STEP).alias("bin")).agg(
         F.sum("known_yes").alias("yes"), F.sum("known_no").alias("no"))
     below, everything = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy(F.lit(1))
     gain = (F.coalesce(F.sum("no").over(below), F.lit(0)) / F.sum("no").over(everything)
             - F.coalesce(F.sum("yes").over(below), F.lit(0)) / F.sum("yes").over(everything))
-    best = bins.withColumn("gain", gain).orderBy(F.desc_nulls_last("gain"), F.abs("bin")).first()
-    return best["bin"] * STEP if best and best["gain"] is not None else 0.0
+    middle = (F.col("bin") + F.coalesce(F.lag("bin").over(Window.orderBy("bin")) + 1, F.col("bin"))) / 2
+    best = bins.withColumns({"gain": gain, "middle": middle}).orderBy(F.desc_nulls_last("gain"), F.abs("bin")).first()
+    return best["middle"] * STEP if best and best["gain"] is not None else 0.0
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], url_column: str = "url", allow: str = "allow",
@@ -105,11 +112,12 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url_column: str = "url", all
     rule, ruling = match_rules(F.col("host"), F.col("path"), rules)
     packed = packed.withColumns({"rule": rule, "ruling": ruling})
     lines = packed.groupBy("line").agg(*(F.count_if(F.col("ruling") == says).alias(f"known_{name}")
-                                         for name, says in (("yes", allow), ("no", block)))).checkpoint()
+                                         for name, says in (("yes", allow), ("no", block))))
+    lines = lines.withColumn("number", F.monotonically_increasing_id()).checkpoint()
     kept = F.pmod(F.xxhash64("line"), F.lit(4)) == 0
     model = url_model(lines.select("line", *(F.when(kept, 0).otherwise(F.col(f"known_{n}")).alias(n) for n in ("yes", "no"))))
-    scored = (_grams(lines).join(F.broadcast(model), "gram").groupBy("line", "known_yes", "known_no")
-              .agg(F.avg("ratio").alias("score")).checkpoint())
+    scores = _grams(lines).select("number", "gram").join(model, "gram").groupBy("number").agg(F.avg("ratio").alias("score"))
+    scored = lines.join(scores, "number").drop("number").checkpoint()
     threshold = _best_threshold(scored.where(kept))
     judged = packed.join(scored.select("line", "score"), "line", "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
     verdict = F.coalesce("ruling", F.when(F.col("score") >= threshold, allow).otherwise(block))

@@ -222,6 +222,17 @@ def test_importance_counts_every_target(spark):
     assert not importance.train_models(docs, docs.select("doc_id")).any()
 
 
+def test_url_models_tell_digits_letters_and_long_contexts_apart(spark):
+    rng = random.Random(5)
+    piece = lambda signs: "".join(rng.choice(signs) for _ in range(8))
+    known = [f"http://{host}.com/{piece(digits)}/{piece(letters)}/{word}" for _ in range(150) for host, digits, letters, word in
+             (("a", "1234", "éàü", "xabcy/zabcw"), ("b", "6789", "жшя", "xabcw/zabcy"))]
+    pairs = [("12431243", "67986798"), ("éàüéàü", "жшяжшя"), ("xabcy/zabcw", "xabcw/zabcy")]
+    pages = spark.createDataFrame([(u,) for u in known + [f"http://c.org/{p}" for pair in pairs for p in pair]], "url string")
+    found = {r.url: r.score for r in urls.judge_urls(pages, [("allow", "a.com", "/"), ("block", "b.com", "/")]).collect()}
+    assert all(found[f"http://c.org/{yes}"] > found[f"http://c.org/{no}"] + 0.1 for yes, no in pairs)
+
+
 def test_url_rules_and_models(spark):
     rules = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/")]
     known = [(i, f"http://a{i % 7}.{'good' if i % 2 else 'example'}.com/{'fr' if i % 2 else 'en'}/{i}") for i in range(200)]
