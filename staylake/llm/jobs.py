@@ -1,7 +1,7 @@
 """One entry point per corpus operator: ``fn(spark, source_dir) -> DataFrame``.
 
 The folder holds ``documents``, ``labels`` (quality and toxic marks), ``benchmark``
-(test items) and ``pages`` as Parquet datasets.  Models learn from all documents but
+(test items), ``pages`` and ``embeddings`` as Parquet datasets.  Models learn from all documents but
 the fifth that ``language.held_out`` names, so that they can be judged on the rest.
 """
 
@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.llm import (decontaminate, fingerprints, importance, language, licenses, packing, secrets, simhash,
-                          toxicity, urls)
+from staylake.llm import (decontaminate, fingerprints, importance, language, licenses, lines, packing, secrets, simhash,
+                          target_sampling, toxicity, urls, vector_codes)
 from staylake.sources.tables import read_table
 
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
@@ -94,3 +94,20 @@ def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The SimHash of each document and the group of near duplicates it belongs to."""
     return simhash.near_duplicate_groups(read_table(spark, source_dir, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents with their likeness to test items, and a rank for the quarter drawn by it."""
+    return target_sampling.sample_towards(read_table(spark, source_dir, "documents"),
+                                          read_table(spark, source_dir, "benchmark"), percent=25)
+
+
+def compressed_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sixteen-byte codes of all usable embeddings, and how much each loses."""
+    return vector_codes.compress_vectors(read_table(spark, source_dir, "embeddings"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many lines each document loses to later ones, and a checksum of the text that stays."""
+    cleaned = lines.drop_repeated_lines(read_table(spark, source_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
