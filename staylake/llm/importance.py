@@ -9,17 +9,18 @@ without replacement in proportion to the weights.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.llm.text import LOWER, chunks, encoded, keyed_texts, restore_key
 from staylake.session import checkpoint_root
 
 BUCKETS = 1 << 14
+FILTER_BITS = 1 << 24
 BASE = np.uint64(0x9E3779B97F4A7C15)
 UNBASE = np.uint64(pow(int(BASE), -1, 1 << 64))
 # White space and control characters are 0, punctuation is 2, the rest belongs to words.
@@ -53,31 +54,58 @@ def ngram_buckets(texts: list[str | None], buckets: int = BUCKETS) -> tuple[np.n
     return np.concatenate([owner, owner[1:][same]]), ((grams >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
 
 
+def count_grams(texts: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
+    """How many words and pairs of all texts fall into each bucket."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros(buckets, np.int64)
+        for batch in batches:
+            for part in chunks(batch, "text", 1 << 20):
+                sums += np.bincount(ngram_buckets(list(part["text"]), buckets)[1], minlength=buckets)
+        used = np.flatnonzero(sums)
+        yield pd.DataFrame({"bucket": used, "n": sums[used]})
+
+    rows = (texts.select("text").mapInPandas(count, "bucket long, n long")
+            .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
+    sums = np.zeros(buckets, np.int64)
+    sums[rows["bucket"].to_numpy(dtype=np.int64)] = rows["n"].to_numpy(dtype=np.int64)
+    return sums
+
+
+def possible_keys(keys: DataFrame) -> Callable[[Column], Column]:
+    """A quick test whether a text may be among ``keys``; it never misses one.
+
+    Hashes are marked in a bitmap of 2 MB, whatever the number of keys.  The more there
+    are, the more others pass.
+    """
+    def place(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)) + 1
+
+    marked = place(F.col("key"))
+    rows = (keys.groupBy(F.bitmap_bucket_number(marked).alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(marked)).alias("bits")).collect())
+    marks = {r["bucket"] - 1: bytes(r["bits"]) for r in rows}
+    size = 32768 // 8
+    bitmap = np.frombuffer(b"".join(marks.get(i, bytes(size)) for i in range(FILTER_BITS // 8 // size)), dtype=np.uint8)
+
+    @F.pandas_udf("boolean")
+    def marks_place(places: pd.Series) -> pd.Series:
+        at = places.to_numpy(dtype=np.int64) - 1
+        return pd.Series((bitmap[at >> 3] >> (at & 7) & 1).astype(bool))
+
+    return lambda key: marks_place(F.coalesce(place(key), F.lit(1)))
+
+
 def train_models(docs: DataFrame, target_ids: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  buckets: int = BUCKETS) -> np.ndarray:
     """The log ratio of target and raw probability of each bucket.
 
     The raw model counts all documents, the target model all those in ``target_ids``.
+    Only texts that may be targets are shuffled to meet the ids.
     """
-    targets = (target_ids.select(F.col(id_column).cast("string").alias("key")).dropna().distinct()
-               .withColumn("wanted", F.lit(True)))
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        raw, target = np.zeros(buckets, np.int64), np.zeros(buckets, np.int64)
-        for batch in batches:
-            for part in chunks(batch, "text", 1 << 20):
-                owner, grams = ngram_buckets(list(part["text"]), buckets)
-                raw += np.bincount(grams, minlength=buckets)
-                wanted = part["wanted"].notna().to_numpy()[owner]
-                target += np.bincount(grams[wanted], minlength=buckets)
-        used = np.flatnonzero(raw)
-        yield pd.DataFrame({"bucket": used, "raw": raw[used], "target": target[used]})
-
-    flagged = keyed_texts(docs, id_column, text_column).join(targets, "key", "left")
-    sums = (flagged.mapInPandas(count, "bucket long, raw long, target long")
-            .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())
-    counts = np.ones((2, buckets))
-    counts[:, sums["bucket"].to_numpy(dtype=np.int64)] += sums[["target", "raw"]].to_numpy(dtype=np.float64).T
+    targets = target_ids.select(F.col(id_column).cast("string").alias("key")).dropna().distinct()
+    texts = keyed_texts(docs, id_column, text_column)
+    wanted = texts.where(possible_keys(targets)(F.col("key"))).join(targets.hint("merge"), "key", "left_semi")
+    counts = np.stack([count_grams(wanted, buckets), count_grams(texts, buckets)]) + 1.0
     target, raw = np.log(counts / counts.sum(axis=1, keepdims=True))
     return target - raw
 

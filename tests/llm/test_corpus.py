@@ -268,6 +268,17 @@ def test_license_texts_without_a_name_and_wrapped_names(spark):
     assert found == {(0, 0): "MIT", (1, 0): "BSD", (2, 1): "LGPL", (3, 0): "MIT", (3, 1): "proprietary", (3, 2): "CC-BY-NC"}
 
 
+def test_license_names_in_any_sentence_and_spacing(spark):
+    texts = ["Shared as CC BY 4.0 by us.", "Shared as CC  BY 4.0", "Subject to the terms and conditions of this License, each "
+             "Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright "
+             "license to reproduce, prepare Derivative Works of, publicly display, publicly perform, sublicense, and distribute the Work.",
+             "If you modify the Program, your modified version must prominently offer all users interacting with it remotely\nthrough "
+             "a computer network an opportunity to receive the Corresponding Source of your version.", "Success, by the way, is a habit."]
+    filler = [" ".join(words(i, 12)) for i in range(300)]
+    found = {r.doc_id: r.license for r in licenses.scan_licenses(table(spark, texts + filler)).collect()}
+    assert found == {0: "CC-BY", 1: "CC-BY", 2: "Apache-2.0", 3: "AGPL"}
+
+
 def test_license_threshold_is_set_on_paragraphs_that_are_scanned(spark):
     texts = ["\n".join(" ".join(words(i, 12)) for i in range(2500))]
     texts += [f"Released under the Mozilla banner by {' '.join(words(i, 2))}." for i in range(200)]
