@@ -28,6 +28,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylake.llm.graph import stored
 from staylake.session import checkpoint_root
 
 UNKNOWN = "unknown"
@@ -50,6 +51,34 @@ NAMES = {
 }
 # What the licence texts themselves say, which need not name the licence.
 CLAUSES = {
+    "Apache-2.0": (
+        "You may not use this file except in compliance with the License. You may obtain a copy of the License at",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on "
+        "an \"as is\" basis, without warranties or conditions of any kind, either express or implied.",
+        "Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, worldwide, "
+        "non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of, "
+        "publicly display, publicly perform, sublicense, and distribute the Work and such Derivative Works in Source or "
+        "Object form."),
+    "GPL": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or any later version.",
+        "You may convey verbatim copies of the Program's source code as you receive it, in any medium, provided that you "
+        "conspicuously and appropriately publish on each copy an appropriate copyright notice."),
+    "LGPL": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation.",
+        "You may convey a Combined Work under terms of your choice that, taken together, effectively do not restrict "
+        "modification of the portions of the Library contained in the Combined Work and reverse engineering for debugging "
+        "such modifications."),
+    "AGPL": (
+        "If you modify the Program, your modified version must prominently offer all users interacting with it remotely "
+        "through a computer network an opportunity to receive the Corresponding Source of your version.",),
+    "MPL": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",),
+    "CC-BY": (
+        "You must give appropriate credit, provide a link to the license, and indicate if changes were made. You may do so in "
+        "any reasonable manner, but not in any way that suggests the licensor endorses you or your use.",),
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction,",
@@ -142,15 +171,21 @@ def _joints() -> list[str]:
 
 
 SIGNS, JOINTS = _signs(), _joints()
-# Texts with none of these have no paragraph to classify; a sign of several words may be wrapped.
-TEXT_WORDS = tuple(dict.fromkeys([w for s in SIGNS for w in ((s, s.replace(" ", "\n")) if s.startswith("cc") else (max(s.split(), key=len),))]
-                                 + list(_clause_words())))
+# Texts with none of these have no paragraph to classify.  The words of a sign may be any space apart,
+# so its longest word is looked for; "cc by" has only short ones and takes a pattern.
+SHORT_SIGN = r"cc[^\p{L}\p{N}]+by"
+TEXT_WORDS = tuple(dict.fromkeys([max(s.split(), key=len) for s in SIGNS if s != "cc by"] + list(_clause_words())))
 
 
 def _has(text: Column, parts: tuple[str, ...]) -> Column:
     return reduce(or_, (text.contains(part) for part in parts))
 
 
+def _may_speak(text: Column) -> Column:
+    """Whether a text has any of ``TEXT_WORDS``; it is lower-cased once for all of them."""
+    return F.exists(F.array(F.lower(text)), lambda t: _has(t, TEXT_WORDS) | (t.contains("cc") & t.rlike(SHORT_SIGN)))
+
+
 def _runs_on(line: Column, following: Column) -> Column:
     """Whether a name or clause goes on from the end of one line to the start of the next."""
     last = F.regexp_extract(F.substring(line, -60, 60), r"([\p{L}\p{N}]+)[^\p{L}\p{N}]*$", 1)
@@ -165,7 +200,7 @@ def notice_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     # Most texts have no sign at all and need not be split.
     lines = (docs.select(docs[id_column].alias("id"), docs[text_column].cast("string").alias("text"))
-             .where(_has(F.lower("text"), TEXT_WORDS)).select("id", F.split("text", "\n").alias("lines")))
+             .where(_may_speak(F.col("text"))).select("id", F.split("text", "\n").alias("lines")))
     starts = lines.withColumn("starts", F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: (i == 0) | ~_runs_on(
         F.get("lines", i - 1), F.get("lines", i))))
     found = starts.select("id", F.inline(F.transform("starts", lambda start, i: F.struct(start.alias("number"), F.array_join(
@@ -199,8 +234,9 @@ class LicenseModel:
 
         ``similarity`` is the share of words of the family's closest name or clause that
         the paragraph has; a prediction stands if that is at least three quarters.
+        ``probability`` is that of the likeliest family, also where the licence stays unknown.
         """
-        chances = vector_to_array("probability")
+        chances = F.slice(vector_to_array("probability"), 1, len(NAMES))
         scored = (self.stages.transform(found.withColumn("words", _words(F.col("paragraph"))))
                   .withColumn("chances", chances).withColumn("probability", F.array_max("chances"))
                   .withColumn("family", F.element_at(F.lit(self.families), F.array_position("chances", F.col("probability")).cast("int"))))
@@ -213,11 +249,25 @@ class LicenseModel:
                              "probability", "similarity")
 
 
-def train_license_model(docs: DataFrame, text_column: str = "text", sample: int = 2000) -> LicenseModel:
+def _with_name(line: Column) -> Column:
+    """An ordinary line with a licence name put into its middle, and the family of that name."""
+    names = F.lit([name for names in NAMES.values() for name in names])
+    families = F.lit([family for family, names in NAMES.items() for _ in names])
+    chosen = F.pmod(F.xxhash64(F.lit(1), line), F.size(names)).cast("int")
+    words = F.split(line, " ")
+    half = F.floor(F.size(words) / 2).cast("int")
+    named = F.concat_ws(" ", F.slice(words, 1, half), F.get(names, chosen), F.slice(words, half + 1, F.size(words)))
+    return F.struct(named.alias("paragraph"), F.get(families, chosen).alias("family"))
+
+
+def train_license_model(docs: DataFrame, text_column: str = "text", sample: int = 2000,
+                        paragraphs: DataFrame | None = None) -> LicenseModel:
     """Fit on known notices and at most ``sample`` ordinary lines of the corpus.
 
     The lines are chosen by a hash, so all documents take part and order does not matter.
-    The threshold is such that 99 of 100 paragraphs that speak of licences but name none
+    Each is learned twice: as it is, and with a licence name put into it, so that the
+    words around a name do not decide.  ``paragraphs`` is what ``notice_paragraphs`` finds
+    in ``docs``, if it is at hand.  The threshold is such that 99 of 100 paragraphs that speak of licences but name none
     stay unknown; those are all paragraphs of the corpus, and none is trained on.
     """
     spark = docs.sparkSession
@@ -231,8 +281,9 @@ def train_license_model(docs: DataFrame, text_column: str = "text", sample: int
     lines = (docs.select(F.explode(F.split(text, "\n")).alias("paragraph"))
              .where((F.length("paragraph") > 20) & (F.pmod(hashed, F.lit(1 << 40)) < min(1.0, 2 * sample / total) * (1 << 40)))
              .distinct().orderBy(hashed, "paragraph").limit(sample).withColumn("family", F.lit(UNKNOWN)))
-    lines = lines.where(~_has(F.lower("paragraph"), SIGNS) & ~_quotes_clause(_words(F.col("paragraph"))))
-    rows = spark.createDataFrame(notices, "paragraph string, family string").unionByName(lines)
+    lines = lines.where(~_has(F.lower("paragraph"), SIGNS) & ~_quotes_clause(_words(F.col("paragraph")))).checkpoint()
+    named = lines.select(_with_name(F.col("paragraph")).alias("x")).select("x.*")
+    rows = spark.createDataFrame(notices, "paragraph string, family string").unionByName(lines).unionByName(named)
     rows = rows.coalesce(1).select(_words(F.col("paragraph")).alias("words"), (
         F.array_position(F.lit(families), F.col("family")) - 1).cast("double").alias("label")).checkpoint()
     stages = Pipeline(stages=[
@@ -246,7 +297,9 @@ def train_license_model(docs: DataFrame, text_column: str = "text", sample: int
     words = F.col("words")
     named = reduce(or_, (F.size(F.array_intersect(F.lit(sorted(set(t))), words)) >= ENOUGH * len(set(t))
                          for templates in TEMPLATES.values() for t in templates))
-    spoken = notice_paragraphs(docs.withColumn("_id", F.lit(0)), "_id", text_column).select(_words(F.col("paragraph")).alias("words"))
+    if paragraphs is None:
+        paragraphs = notice_paragraphs(docs.withColumn("_id", F.lit(0)), "_id", text_column)
+    spoken = paragraphs.select(_words(F.col("paragraph")).alias("words"))
     other = model.stages.transform(spoken.where(~named & ~_quotes_clause(words)))
     known = F.array_max(F.slice(vector_to_array("probability"), 1, len(NAMES)))
     reached = other.agg(F.percentile_approx(known, 0.99)).first()[0]
@@ -263,5 +316,6 @@ def scan_licenses(docs: DataFrame, model: LicenseModel | None = None, id_column:
     rows are scanned once each, an empty table gives no rows, and columns other than the
     id and the text are not read.
     """
-    model = model or train_license_model(docs, text_column)
-    return model.classify(notice_paragraphs(docs, id_column, text_column)).withColumnRenamed("id", id_column)
+    found = stored(notice_paragraphs(docs, id_column, text_column), "notice-paragraphs")
+    model = model or train_license_model(docs, text_column, paragraphs=found)
+    return model.classify(found).withColumnRenamed("id", id_column)
