@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.operators import cleaning, normalize, profiling, quality, sketches, versions
-from staylake.plans import kpis, layers, metrics, model, reviews
+from staylake.plans import kpis, layers, metrics, model, model_review, reviews
 from staylake.schemas import DATE_COLUMNS, SOURCE_TABLES
 from staylake.session import warehouse_root, workspace
 from staylake.sources.csv import read_csv_inferred, read_csv_text
@@ -490,6 +490,12 @@ def listing_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def booking_cancellation_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cancellation probability of every booking from a model trained on earlier bookings."""
     feats = model.booking_features(read_table(spark, source_dir, "bookings"),
-                                   read_table(spark, source_dir, "user_viewing"),
+                                   model.recorded_views(read_table(spark, source_dir, "user_viewing")),
                                    read_table(spark, source_dir, "apartment_attributes"))
     return model.train_and_score(feats)
+
+
+def cancellation_model_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well each month's cancellations were foreseen by a model of that day's knowledge."""
+    return model_review.review_by_month(read_table(spark, source_dir, "bookings"), read_table(spark, source_dir, "user_viewing"),
+                                        read_table(spark, source_dir, "apartment_attributes"))

@@ -1,6 +1,6 @@
 """A cancellation-risk model for bookings, trained with Spark ML.
 
-Each booking (its latest version) becomes one feature row built with
+Each booking becomes one feature row built with
 DataFrame joins and aggregates:
 
 * stay features: lead time from booking to check-in, nights, total price;
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from staylake.functions.dates import iso_date, parse_date_dayfirst
 from staylake.functions.flags import is_wishlisted
-from staylake.operators.versions import latest_version
+from staylake.operators.versions import rank_key
 
 FEATURES = ["lead_days", "nights", "price", "pair_views", "pair_wishlisted", "user_views",
             "earlier_bookings", "bedrooms", "bathrooms"]
@@ -40,27 +40,55 @@ def _history(events: DataFrame, keys: list[str], names: dict[str, str]) -> DataF
     return daily.select(*keys, "booking_date", *(F.sum(c).over(before).alias(name) for c, name in names.items()))
 
 
-def booking_features(bookings: DataFrame, views: DataFrame, attributes: DataFrame) -> DataFrame:
-    """One row per booking id with the model features and the label ``canceled`` (null without a status)."""
-    def day(name: str) -> Column:
-        return F.coalesce(iso_date(name), parse_date_dayfirst(name))
+def _day(name: str) -> Column:
+    return F.coalesce(iso_date(name), parse_date_dayfirst(name))
 
-    b = latest_version(bookings, "booking_id", ["updated_at", "booking_status"]).select(
-        "booking_id", "user_id", "apartment_id", day("booking_date").alias("booking_date"),
-        F.datediff(day("checkin_date"), day("booking_date")).alias("lead_days"),
-        F.datediff(day("checkout_date"), day("checkin_date")).alias("nights"),
-        F.col("total_price").cast("double").alias("price"),
-        F.lower(F.trim("booking_status")).isin("canceled", "cancelled").cast("double").alias("canceled"))
+
+def recorded_views(views: DataFrame) -> DataFrame:
+    """Views dated by the day on which they were known: late ones count from their arrival."""
+    return views.withColumn("viewed_at", F.greatest(_day("viewed_at"), F.to_date("ingested_at")).cast("string"))
+
+
+def is_canceled(status: str) -> Column:
+    """Whether a status text is a cancellation; null for null."""
+    return F.lower(F.trim(status)).isin("canceled", "cancelled")
+
+
+def booking_features(bookings: DataFrame, views: DataFrame, attributes: DataFrame, recorded: bool = False) -> DataFrame:
+    """One row per booking id with the model features and the label ``canceled`` (null without a status).
+
+    Price and stay are those of the booking's first version, its date is the earliest that
+    a version gives, and the label is from the last.  With ``recorded``, nothing counts that
+    was written after the booking's date: a booking first written later has no price and
+    stay, and enters its user's history on the day it was written.
+    """
+    rank = rank_key(["updated_at", "booking_status"])
+    first = F.min_by(F.struct("user_id", "apartment_id", "checkin_date", "checkout_date", "total_price"), rank).alias("first")
+    last = F.max_by(F.struct("booking_status"), rank).alias("last")
+    b = (bookings.groupBy("booking_id").agg(first, last, F.min(_day("booking_date")).alias("booking_date"),
+                                            F.to_date(F.min("updated_at")).alias("written"))
+         .select("booking_id", "first.*", "last.*", "booking_date", "written"))
+    known = F.lit(True) if not recorded else F.col("written") <= F.col("booking_date")
+    b = b.select(
+        "booking_id", "user_id", "apartment_id", "booking_date", "written",
+        F.when(known, F.datediff(_day("checkin_date"), "booking_date")).alias("lead_days"),
+        F.when(known, F.datediff(_day("checkout_date"), _day("checkin_date"))).alias("nights"),
+        F.when(known, F.col("total_price").cast("double")).alias("price"),
+        is_canceled("booking_status").cast("double").alias("canceled"))
     keys = ["user_id", "apartment_id", "booking_date"]
-    seen = views.select("user_id", "apartment_id", day("viewed_at").alias("booking_date"), F.lit(1).alias("views"),
+    seen = views.select("user_id", "apartment_id", _day("viewed_at").alias("booking_date"), F.lit(1).alias("views"),
                         F.coalesce(is_wishlisted().cast("int"), F.lit(0)).alias("wished"), F.lit(0).alias("booked"))
-    events = seen.union(b.select(*keys, F.lit(0), F.lit(0), F.lit(1))).where("user_id is not null and booking_date is not null")
+    made = F.greatest("booking_date", "written") if recorded else F.col("booking_date")
+    # A booking's own day is an event without a count, so that every booking finds its history.
+    events = seen.union(b.select(*keys, F.lit(0), F.lit(0), F.lit(0))).union(
+        b.where("booking_date is not null").select(*keys[:2], made, F.lit(0), F.lit(0), F.lit(1)))
+    events = events.where("user_id is not null and booking_date is not null")
     listing = attributes.groupBy(F.col("id").alias("apartment_id")).agg(
         F.min("bedrooms").alias("bedrooms"), F.min("bathrooms").alias("bathrooms"))
     j = (b.join(_history(events, keys[:2], {"views": "pair_views", "wished": "pair_wishlisted"}), keys, "left")
          .join(_history(events, keys[:1], {"views": "user_views", "booked": "earlier_bookings"}),
                ["user_id", "booking_date"], "left")
-         .join(listing, "apartment_id", "left"))
+         .join(listing, "apartment_id", "left")).drop("written")
     return j.withColumns({c: F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)) for c in FEATURES})
 
 
