@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.operators import cleaning, normalize, profiling, quality, sketches, versions
-from staylake.plans import kpis, layers, metrics, model, model_review, reviews
+from staylake.plans import incremental, kpis, layers, metrics, model, model_review, reviews
 from staylake.schemas import DATE_COLUMNS, SOURCE_TABLES
 from staylake.session import warehouse_root, workspace
 from staylake.sources.csv import read_csv_inferred, read_csv_text
@@ -480,11 +480,10 @@ def booking_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def listing_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Validity intervals of every listing version, written as a history table."""
-    store = TableStore(spark, workspace(spark, "price-history"))
-    store.write("listing_price_history",
-                versions.price_history(read_table(spark, source_dir, "apartments")))
-    return store.read("listing_price_history")
+    """Validity intervals of every listing version, stored so that later versions can be put in."""
+    table = incremental.price_history_table(spark, workspace(spark, "price-history"))
+    incremental.update_price_history(table, read_table(spark, source_dir, "apartments"))
+    return table.read()
 
 
 def booking_cancellation_model(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -166,10 +166,20 @@ class BucketedTable:
         finally:
             out.close()
 
+    def changed_since(self, buckets: dict[str, str]) -> list[int]:
+        """The buckets that are now held by another folder than in an earlier manifest's ``buckets``."""
+        now = (self.latest_manifest() or {"buckets": {}})["buckets"]
+        return sorted(int(k) for k in now.keys() | buckets.keys() if now.get(k) != buckets.get(k))
+
     # -- reading -----------------------------------------------------------------
-    def read(self, only_buckets: list[int] | None = None) -> DataFrame | None:
-        """The current rows (optionally only some buckets), without the bucket column."""
+    def read(self, only_buckets: list[int] | None = None, buckets: dict[str, str] | None = None) -> DataFrame | None:
+        """The current rows (optionally only some buckets), without the bucket column.
+
+        ``buckets`` of an earlier manifest gives the rows of that time instead.
+        """
         m = self.latest_manifest()
+        if m is not None and buckets is not None:
+            m = m | {"buckets": buckets}
         if m is None:
             return None
         wanted = m["buckets"] if only_buckets is None else {
@@ -181,11 +191,12 @@ class BucketedTable:
         return self.spark.read.schema(schema).parquet(*paths)
 
     # -- writing -----------------------------------------------------------------
-    def replace_buckets(self, rows: DataFrame, touched: list[int]) -> None:
+    def replace_buckets(self, rows: DataFrame, touched: list[int], note: dict | None = None) -> None:
         """Publish ``rows`` as the full content of the ``touched`` buckets.
 
         Every row must belong to a touched bucket.  A touched bucket without rows
-        becomes empty.
+        becomes empty.  ``note`` is kept in the manifest; a table derived from
+        another notes there what it has taken in, so both never drift apart.
         """
         snapshot = new_snapshot_id()
         data = f"{self.root}/data/{snapshot}"
@@ -208,4 +219,5 @@ class BucketedTable:
         if stray:
             raise ValueError(f"rows outside the touched buckets: {sorted(stray)[:5]}")
         self._publish({"buckets": buckets,
-                       "schema": old["schema"] or rows.schema.json()}, snapshot)
+                       "schema": old["schema"] or rows.schema.json(),
+                       "note": old.get("note") if note is None else note}, snapshot)

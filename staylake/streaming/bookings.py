@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylake.plans.incremental import arrival_table, current_rows, upsert_latest
+from staylake.plans.incremental import arrival_table, publish_current, upsert_latest
 from staylake.sources.store import TableStore
 from staylake.streaming.runner import run_foreach_batch
 
@@ -32,5 +32,4 @@ class BookingUpsertJob:
 
     def publish(self) -> DataFrame:
         """Write the current row of every booking, in place of the last published table."""
-        self.store.write("bookings", current_rows(self.table, RANK))
-        return self.store.read("bookings")
+        return publish_current(self.table, self.store, "bookings", RANK)
