@@ -21,6 +21,7 @@ from staylake.operators.cleaning import (
     iso_date_sql,
     filter_confirmed,
 )
+from staylake.operators.intervals import by_month, covering
 from staylake.operators.ordered import (
     hour_bucket,
     month_bucket,
@@ -98,34 +99,30 @@ def user_rebooking_streaks(bookings: DataFrame, window_days: int = REPEAT_WINDOW
     )
 
 
-def stay_nights(bookings: DataFrame, status: str = CONFIRMED) -> DataFrame:
-    """(booking_id, apartment_id, night) for every night of every distinct confirmed stay.
+def booked_stretches(bookings: DataFrame, status: str = CONFIRMED) -> DataFrame:
+    """``(apartment_id, start, end, stays)``: how many confirmed bookings cover each stretch of nights.
 
     A stay covers each night from check-in up to, not including, check-out;
-    reversed, same-day or undated stays cover none.
+    reversed, same-day or undated stays cover none.  Versions of a booking with
+    different dates count as one where they overlap.
     """
-    stays = (filter_confirmed(bookings, status=status)
-             .select("booking_id", "apartment_id", "checkin_date", "checkout_date")
-             .filter(F.col("checkout_date") > F.col("checkin_date"))
-             .dropDuplicates())
-    return stays.select("booking_id", "apartment_id", F.explode(
-        F.sequence(F.col("checkin_date"), F.date_sub("checkout_date", 1))).alias("night"))
+    stays = filter_confirmed(bookings, status=status).select(
+        "apartment_id", "booking_id", F.col("checkin_date").alias("start"), F.col("checkout_date").alias("end"), F.lit(1).alias("stays"))
+    return covering(covering(stays, ["apartment_id", "booking_id"], ["stays"]).withColumn("stays", F.lit(1)), ["apartment_id"], ["stays"])
 
 
 def double_booked_nights(bookings: DataFrame, status: str = CONFIRMED) -> DataFrame:
     """Nights of a listing covered by two or more confirmed stays with different booking ids."""
-    return (stay_nights(bookings, status).groupBy("apartment_id", "night")
-            .agg(F.count_distinct("booking_id").cast("int").alias("stays"))
-            .filter(F.col("stays") >= 2))
+    return booked_stretches(bookings, status).where("stays >= 2").select(
+        "apartment_id", F.explode(F.sequence("start", F.date_sub("end", 1))).alias("night"), F.col("stays").cast("int").alias("stays"))
 
 
 def listing_monthly_occupancy(bookings: DataFrame, status: str = CONFIRMED) -> DataFrame:
     """Distinct booked nights per listing and calendar month, and their share of the month."""
-    nights = stay_nights(bookings, status).select("apartment_id", "night").dropDuplicates()
-    return (nights.groupBy("apartment_id", F.year("night").alias("year"), F.month("night").alias("month"))
-            .agg(F.count(F.lit(1)).cast("int").alias("booked_nights"),
-                 F.max(F.dayofmonth(F.last_day("night"))).cast("int").alias("days_in_month"))
-            .withColumn("occupancy", (F.col("booked_nights") / F.col("days_in_month")).cast("double")))
+    months = by_month(booked_stretches(bookings, status)).groupBy("apartment_id", "month").agg(F.sum("days").cast("int").alias("booked_nights"))
+    return months.select("apartment_id", F.year("month").alias("year"), F.month("month").alias("month"), "booked_nights",
+                         F.dayofmonth(F.last_day("month")).cast("int").alias("days_in_month")).withColumn(
+        "occupancy", (F.col("booked_nights") / F.col("days_in_month")).cast("double"))
 
 
 def city_weekly_revenue(bookings: DataFrame, attributes: DataFrame,

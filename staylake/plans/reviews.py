@@ -1,7 +1,7 @@
 """Reports for periodic business reviews: loyalty, occupancy, attribution and revenue.
 
-Heavy keys shrink before rows meet: views to one a user and day, stays to distinct
-nights, and listing periods to disjoint stretches counted by month, not by night.
+Heavy keys shrink before rows meet: views to one a user and day, and stays and listing
+periods to disjoint stretches counted by month, not by night.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from staylake.functions.dates import iso_date, parse_date_dayfirst, view_time
 from staylake.operators.cleaning import CURATED_BOOKINGS_SQL, filter_confirmed
+from staylake.operators.intervals import by_month, covering
 from staylake.operators.normalize import dayfirst_iso_sql
-from staylake.plans.metrics import VIEW_TIME_SQL, stay_nights
+from staylake.plans.metrics import VIEW_TIME_SQL, booked_stretches
 from staylake.schemas import CONFIRMED
 
 
@@ -50,34 +51,18 @@ def revenue_reconciliation(bookings: DataFrame) -> DataFrame:
                     "row_count", "revenue"))
 
 
-def _offered(periods: DataFrame, last_night: DataFrame) -> DataFrame:
-    """Disjoint stretches ``(apartment_id, start, end)`` on offer, the end exclusive.
+def city_monthly_occupancy(bookings: DataFrame, attributes: DataFrame, periods: DataFrame) -> DataFrame:
+    """Booked nights over nights on offer, per listing city and calendar month.
 
-    A period without a readable end lasts through the single value of ``last_night``.
+    A period on offer without a readable end lasts through the last booked night of all.
     """
-    start, end = parse_date_dayfirst("listed_from"), parse_date_dayfirst("delisted_on")
-    spans = (periods.select("apartment_id", start.alias("start"),
-                            F.coalesce(end, F.date_add(last_night.scalar(), 1)).alias("end"))
-             .where("start < end").distinct())
-    order = Window.partitionBy("apartment_id").orderBy("start", "end")
-    before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    spans = spans.withColumn("opens", F.coalesce(F.col("start") > before, F.lit(True)).cast("int"))
-    return (spans.withColumn("stretch", F.sum("opens").over(order)).groupBy("apartment_id", "stretch")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end")))
-
-
-def city_monthly_occupancy(bookings: DataFrame, attributes: DataFrame, periods: DataFrame) -> DataFrame:
-    """Booked nights over nights on offer, per listing city and calendar month."""
-    nights = stay_nights(bookings).select("apartment_id", "night").distinct()
-    offered = _offered(periods, nights.agg(F.max("night")))
-    months = offered.withColumn("month", F.explode(F.expr(
-        "sequence(trunc(start, 'month'), trunc(date_sub(end, 1), 'month'), interval 1 month)")))
-    listed = months.select("apartment_id", "month", F.datediff(
-        F.least("end", F.add_months("month", 1)), F.greatest("start", "month")).alias("listed"), F.lit(0).alias("booked"))
-    booked = (nights.join(offered, "apartment_id").where("night >= start and night < end")
-              .select("apartment_id", F.trunc("night", "month").alias("month"), F.lit(0), F.lit(1)))
-    per_listing = listed.union(booked).groupBy("apartment_id", "month").agg(
-        F.sum("listed").alias("listed"), F.sum("booked").alias("booked"))
+    booked = booked_stretches(bookings).select("apartment_id", "start", "end", F.lit(1).alias("booked"), F.lit(0).alias("offered"))
+    last = booked.agg(F.max("end")).scalar()
+    offered = periods.select("apartment_id", parse_date_dayfirst("listed_from").alias("start"),
+                             F.coalesce(parse_date_dayfirst("delisted_on"), last).alias("end"), F.lit(0), F.lit(1))
+    stretches = covering(booked.union(offered), ["apartment_id"], ["booked", "offered"]).where("offered > 0")
+    per_listing = by_month(stretches).groupBy("apartment_id", "month").agg(
+        F.sum("days").alias("listed"), F.sum(F.when(F.col("booked") > 0, F.col("days")).otherwise(0)).alias("booked"))
     cities = attributes.where("cityname is not null").select(F.col("id").alias("apartment_id"), "cityname").distinct()
     return (per_listing.join(cities, "apartment_id")
             .groupBy("cityname", F.year("month").alias("year"), F.month("month").alias("month"))
