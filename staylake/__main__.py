@@ -63,13 +63,11 @@ def main(argv: list[str] | None = None) -> int:
             df.show(args.show, truncate=False)
         return 0
 
-    from staylake.plans.layers import Warehouse, run_all_layers
-    from staylake.schemas import SOURCE_COLUMNS, SOURCE_TABLES
+    from staylake.plans.layers import SLICE_KEYS, Warehouse, run_all_layers
     from staylake.sources import jdbc, tables
     if args.source.startswith("jdbc:"):
-        keys = {table: SOURCE_COLUMNS[table][0][0] for table in SOURCE_TABLES}
-        sources = jdbc.jdbc_tables(spark, args.source, keys, user=args.user, driver=args.driver,
-                                   password=os.environ.get("STAYLAKE_DB_PASSWORD"))
+        login = {"user": args.user, "driver": args.driver, "password": os.environ.get("STAYLAKE_DB_PASSWORD")}
+        sources = {table: jdbc.jdbc_scan_evenly(spark, args.source, table, key, **login) for table, key in SLICE_KEYS.items()}
     else:
         sources = tables.read_tables(spark, args.source)
     for layer, table, rows in run_all_layers(sources, Warehouse.at(spark, args.warehouse_root)):

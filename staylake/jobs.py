@@ -16,7 +16,7 @@ from staylake.operators import cleaning, normalize, profiling, quality, sketches
 from staylake.plans import incremental, kpis, layers, metrics, model, model_review, reviews
 from staylake.schemas import DATE_COLUMNS, SOURCE_TABLES
 from staylake.session import warehouse_root, workspace
-from staylake.sources.csv import read_csv_inferred, read_csv_text
+from staylake.sources.csv import export_csv, read_csv_inferred, read_csv_text
 from staylake.sources.store import TableStore
 from staylake.sources.tables import read_table, read_tables
 
@@ -155,6 +155,13 @@ def normalize_booking_dates(spark: SparkSession, source_dir: str) -> DataFrame:
                                      DATE_COLUMNS["bookings"])
 
 
+def export_cleaned_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bookings with repaired dates, exported as one CSV file and read back as text."""
+    path = f"{workspace(spark, 'export')}/bookings.csv"
+    export_csv(normalize_booking_dates(spark, source_dir), path)
+    return read_csv_text(spark, path)
+
+
 def normalize_viewing_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """View times: lenient day-first text rewritten as ISO dates."""
     return normalize.normalize_dates(read_table(spark, source_dir, "user_viewing"),
@@ -415,6 +422,12 @@ def extract_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
                                  "table_name string, row_count bigint, status string")
 
 
+def extract_in_even_slices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the source tables in slices of nearly equal row count; keys and rows of each slice."""
+    landing = TableStore(spark, workspace(spark, "slices"))
+    return layers.extract_in_slices({name: read_table(spark, source_dir, name) for name in layers.SLICE_KEYS}, landing)
+
+
 def build_raw_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the source tables, then type them into the raw layer; rows read and written."""
     wh, _ = _landed(spark, source_dir)

@@ -31,6 +31,7 @@ from staylake.operators.cleaning import (
     raw_table,
 )
 from staylake.operators.normalize import repair_dates
+from staylake.operators.slices import even_cuts, with_slice
 from staylake.plans.kpis import (
     AVERAGE_LISTING_PRICE_SQL,
     AVG_BOOKING_DURATION_SQL,
@@ -116,6 +117,30 @@ def extract_source_tables(sources: dict[str, DataFrame], landing: TableStore) ->
     return results
 
 
+# The columns that the source tables are cut by.
+SLICE_KEYS = {"apartments": "id", "apartment_attributes": "id", "bookings": "booking_id", "user_viewing": "user_id"}
+
+
+def extract_in_slices(sources: dict[str, DataFrame], landing: TableStore, slices: int = 32) -> DataFrame:
+    """Land each source table in key ranges of nearly equal row count, and report the rows landed per slice.
+
+    Rows are dealt to writers by slice, and a slice that is large all the same goes to
+    several.  Rows without a key belong to the first slice; an empty table has none.
+    """
+    def extract(name: str) -> DataFrame:
+        rows = with_slice(sources[name], SLICE_KEYS[name], even_cuts(sources[name], SLICE_KEYS[name], slices))
+        landing.write(name, rows, writer=lambda df, path: df.hint("rebalance", F.col("slice")).write.partitionBy("slice").parquet(path))
+        key = F.col(SLICE_KEYS[name]).cast("long")
+        landed = landing.spark.read.schema(rows.schema).parquet(landing.current_path(name))
+        return landed.groupBy(F.lit(name).alias("table_name"), "slice").agg(
+            F.min(key).alias("key_from"), F.max(key).alias("key_to"), F.count("*").alias("row_count"))
+
+    reports, failures = _each_table(sources, extract)
+    if failures:
+        raise StageError("extract", failures, reports)
+    return reduce(DataFrame.unionByName, reports)
+
+
 def _type_landing(landing: TableStore, target: TableStore, stage: str, transform,
                   tables: tuple[str, ...]) -> list[StageResult]:
     def load(name: str) -> StageResult:

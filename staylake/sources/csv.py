@@ -16,6 +16,10 @@ keep all three apart:
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.java_gateway import JavaObject
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +68,62 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     landing_text(df).write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
+def export_csv(df: DataFrame, path: str) -> None:
+    """Write one headered CSV file to ``path``, which must not exist yet.
+
+    Rows are formatted by many tasks into parts without a header.  The parts are then
+    joined behind a header line, byte by byte: the file system links their blocks where
+    it can (HDFS), else they are copied one after another in a stream.  The file appears
+    under its name when it is complete, and the parts are removed.
+    """
+    spark = df.sparkSession
+    work = f"{path}.{uuid.uuid4().hex[:12]}"
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    place = jvm.org.apache.hadoop.fs.Path
+    files = place(path).getFileSystem(conf)
+    if files.exists(place(path)):
+        raise FileExistsError(path)
+    try:
+        landing_text(df).write.options(**WRITE_OPTIONS | {"header": "false"}).csv(f"{work}/parts")
+        names = F.to_csv(F.struct(*(F.lit(c).alias(f"c{i}") for i, c in enumerate(df.columns))), {"quote": '"', "escape": '"'})
+        out = files.create(place(f"{work}/joined"), False)
+        try:
+            out.write(bytearray((spark.range(1).select(names).first()[0] + "\n").encode()))
+        finally:
+            out.close()
+        parts = sorted((s.getPath() for s in files.listStatus(place(f"{work}/parts"))
+                        if s.getPath().getName().startswith("part-") and s.getLen() > 0), key=lambda p: p.getName())
+        _join(spark, files, place(f"{work}/joined"), place(f"{work}/copied"), parts)
+        joined = place(f"{work}/copied") if files.exists(place(f"{work}/copied")) else place(f"{work}/joined")
+        if not files.rename(joined, place(path)):
+            raise OSError(f"cannot name the exported file {path}")
+    finally:
+        files.delete(place(work), True)
+
+
+def _join(spark: SparkSession, files: JavaObject, first: JavaObject, copied: JavaObject, parts: list[JavaObject]) -> None:
+    """Append ``parts`` to ``first`` in place, or write all of them to ``copied`` where that is not supported."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    if not parts:
+        return
+    sources = gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(parts))
+    for i, part in enumerate(parts):
+        sources[i] = part
+    try:
+        files.concat(first, sources)
+    except UnsupportedOperationException:
+        out = files.create(copied, False)
+        try:
+            for part in (first, *parts):
+                source = files.open(part)
+                try:
+                    jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, 1 << 20, False)
+                finally:
+                    source.close()
+        finally:
+            out.close()
+
+
 def _restored(name: str) -> Column:
     """A text column with the marker undone: alone it stands for empty text, in front it is an escape."""
     c = F.col(f"`{name}`")

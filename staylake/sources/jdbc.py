@@ -3,6 +3,7 @@
 A plain JDBC read is one task on one connection.  ``jdbc_scan`` reads in
 parallel slices when a numeric or date partition column and its bounds are
 given: Spark then issues ``num_partitions`` range queries, one per task.
+``jdbc_scan_evenly`` cuts the slices so that each has as many rows.
 Credentials come from the caller, never from this module.
 """
 
@@ -10,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylake.operators.slices import slice_conditions
+
 
 def jdbc_options(url: str, table: str, user: str | None = None, password: str | None = None,
                  driver: str | None = None, partition_column: str | None = None,
@@ -37,12 +40,27 @@ def jdbc_scan(spark: SparkSession, url: str, table: str, **kwargs) -> DataFrame:
     return spark.read.format("jdbc").options(**jdbc_options(url, table, **kwargs)).load()
 
 
+def jdbc_scan_evenly(spark: SparkSession, url: str, table: str, key: str, slices: int = 64, **login) -> DataFrame:
+    """A whole table read in slices of nearly equal row count, whatever gaps and clusters its key has.
+
+    The database deals its rows into ``slices`` by their key and returns the greatest key of
+    each.  Every slice is then one query and one task; rows without a key come with the first.
+    """
+    dealt = f"SELECT {key} AS k, ntile({slices}) OVER (ORDER BY {key}) AS part FROM {table} WHERE {key} IS NOT NULL"
+    ends = jdbc_scan(spark, url, f"(SELECT max(k) AS cut FROM (SELECT * FROM ({dealt}) dealt) named GROUP BY part) cuts", **login)
+    cuts = sorted({r["cut"] for r in ends.collect()})[:-1]
+    options = jdbc_options(url, table, **login)
+    return spark.read.jdbc(url, table, predicates=slice_conditions(key, cuts),
+                           properties={k: v for k, v in options.items() if k not in ("url", "dbtable")})
+
+
 def jdbc_tables(spark: SparkSession, url: str, keys: dict[str, str], slices: int = 64, **login) -> dict[str, DataFrame]:
     """Whole tables, each read in ``slices`` ranges of its numeric key column.
 
     ``keys`` maps table names to key columns.  The database is asked for the bounds of
     each key; rows outside them or without a key are read too.  A table without any
-    key value is read in one piece.
+    key value is read in one piece.  Where keys have gaps or clusters, ``jdbc_scan_evenly``
+    gives slices of the same size instead, at the price of a sort in the database.
     """
     tables = {}
     for table, key in keys.items():
