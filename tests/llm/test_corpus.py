@@ -181,6 +181,42 @@ def test_secret_network_finds_unseen_shapes(spark):
     assert sum(k == [3] for k in kinds[:20]) >= 15 and kinds[20:] == [[], []]
 
 
+def test_secret_network_judges_every_candidate(spark):
+    # Invented keys of kinds that no pattern finds: without a digit, short, and at the end of a long path.
+    rng = random.Random(8)
+    draw = lambda letters, size: "".join(rng.choice(letters) for _ in range(size))
+    mixed = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    common = ["conversation", "Neighbourhood", "requirements", "development", "MANAGEMENT", "2024-05-17", "particular", "photography",
+              "celebration", "understand", "555-0147-22", "temperature", "well-known", "instruments", "background", "university"]
+    prose = lambda: " ".join(rng.choice(common + ["the", "of", "a", "room", "was", "in"]) for _ in range(30))
+    texts = [f"{prose()} password = {draw(mixed, 20)} {prose()}" if i % 4 == 0 else prose() for i in range(600)]
+    net = secrets.train_network(secrets.labelled_findings(table(spark, texts)))
+    hidden = {"no digit": lambda: draw("abcdefghijklmnopqrstuvwxyz", 18), "short": lambda: draw(mixed, 12),
+              "path": lambda: "background/instruments/development/requirements/photography/university/" + draw(mixed, 30)}
+    for name, make in hidden.items():
+        planted = [f"in the background {make()} was the room" for _ in range(60)]
+        found = secrets.all_spans(planted, net)
+        assert sum(any(k == 3 and t[a:b].strip() == t.split()[3] for a, k, b in spans) for t, spans in zip(planted, found)) >= 45, name
+    assert sum(len(spans) for spans in secrets.all_spans([prose() for _ in range(300)], net)) <= 5
+    clean = secrets.redact_secrets(table(spark, planted), net).where("doc_id = 7").first().text
+    assert clean == "in the background [SECRET] was the room"
+
+
+def test_secret_patterns_equal_plain_search(spark):
+    # Invented credentials among line breaks, non-ASCII text and near misses.
+    rng = random.Random(9)
+    pieces = ["password", "PassWd", "api_key", "apikey", "token", "secret", '"', "'", " ", ":", "=", "abc", "AKIA", "ABCDEFGHIJKL", "0a1b2c3d" * 4, "é漢", "\n",
+              "x.y/z+w-_=", "ſecret", "12345678"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 60))) for _ in range(400)]
+    for text in texts:
+        assign = [(m.start(), 0, m.end()) for m in re.finditer(
+            r"([pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])"
+            r"[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", text) if len(m[2]) >= 8]
+        access = [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+        hexes = [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
+        assert secrets.pattern_spans(text) == sorted(assign + access + hexes)
+
+
 def test_language_model_on_held_out_texts(spark):
     alphabets = {"xx": "bcdfg", "yy": "klmnp", "zz": "rstvw"}
     rows = [(i, " ".join(words(i, 80, letters)), lang) for k, (lang, letters) in enumerate(alphabets.items())
