@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from staylake.llm.convolution import ByteNetwork
+from staylake.llm.graph import stored
 from staylake.llm.text import LOWER, as_text, chunks, encoded, keyed_texts, restore_key
 
 KINDS = ("assign", "access", "hex", "model")
@@ -223,7 +224,8 @@ def _lowest(findings: DataFrame, sample: int) -> DataFrame:
         if best is not None:
             yield best
 
-    found = findings.mapInPandas(run, findings.schema).distinct()
+    # Stored, since each kind is taken from it in turn.
+    found = stored(findings.mapInPandas(run, findings.schema).distinct(), "secret-findings")
     first, *others = [found.where(F.col("kind") == kind).orderBy("hash").limit(sample) for kind in KIND_NUMBERS]
     return reduce(DataFrame.union, others, first)
 
