@@ -16,8 +16,10 @@ from staylake.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that the toxicity model does not take for toxic."""
+    """Documents that the toxicity model does not take for toxic; all of them where labels are too few for a model."""
     model = toxicity.train_toxicity_model(docs, read_table(spark, source_dir, "labels"))
+    if model.trees is None:
+        return docs
     scored = model.score(docs.withColumn("document", F.struct(*docs.columns)).select("document", "text"))
     return scored.where("score < 0.5").select("document.*")
 
@@ -33,8 +35,10 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """All documents, with secrets in their text masked and ``n_chars`` brought up to date."""
+    """All documents, with secrets in their text masked and ``n_chars``, if there is one, brought up to date."""
     clean = secrets.redact_secrets(docs, secrets.train_network(secrets.labelled_findings(docs)))
+    if "n_chars" not in docs.columns:
+        return clean
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
