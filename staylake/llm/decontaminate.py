@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.llm.text import as_text, encoded, keyed_texts, restore_key, word_bytes
@@ -26,10 +26,11 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 # more items than this are searched for in turn.
 BLOCK_BYTES = 1 << 20
 
-SCHEMA = "n_words long, hits array<struct<first:long,last:long,start:long,end:long>>, item_ids array<string>"
+HITS = "array<struct<first:long,last:long,start:long,end:long>>"
+SCHEMA = f"n_words long, hits {HITS}, item_ids array<string>"
 
 
-def build_automaton(items: list[Row], window: int):
+def build_automaton(items: list[tuple], window: int):
     """The automaton of all windows; a window's value is its word count and the items that hold it."""
     from ahocorasick import Automaton
 
@@ -68,8 +69,22 @@ def find_passages(text: str | None, automaton) -> tuple[int, list[tuple[int, int
     return len(words), stretches, sorted({i for _, (_, ids) in found for i in ids if i is not None})
 
 
-def _scan(texts: DataFrame, items: list[Row], window: int) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast([tuple(i) for i in items])
+def merged_stretches(first: pd.Series, last: pd.Series, start: pd.Series, end: pd.Series) -> pd.Series:
+    """Stretches in order, with those that overlap or touch made one."""
+    def merged(first: np.ndarray, *others: np.ndarray) -> list[tuple[int, int, int, int]]:
+        order = np.argsort(first)
+        first, last, start, end = (values[order] for values in (first, *others))
+        reach = np.maximum.accumulate(last)
+        begins = np.flatnonzero(np.append(True, first[1:] > reach[:-1])[:len(first)])
+        ends = np.append(begins[1:], len(first))[:len(begins)] - 1
+        columns = first[begins], reach[ends], start[begins], np.maximum.accumulate(end)[ends]
+        return list(zip(*(c.tolist() for c in columns), strict=True))
+
+    return pd.Series([merged(*parts) for parts in zip(first, last, start, end, strict=True)], dtype=object)
+
+
+def _scan(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast([tuple(i) for i in items.collect()])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         automaton = build_automaton(shared.value, window)
@@ -82,13 +97,12 @@ def _scan(texts: DataFrame, items: list[Row], window: int) -> DataFrame:
     return texts.mapInPandas(run, f"key string, {SCHEMA}")
 
 
-def _blocks(items: DataFrame, id_column: str, text_column: str, block_bytes: int) -> Iterator[list[Row]]:
-    """The test items, at most about ``block_bytes`` at a time."""
+def _blocks(items: DataFrame, id_column: str, text_column: str, block_bytes: int) -> list[DataFrame]:
+    """The test items in tables of about ``block_bytes`` each, so that the driver holds one at a time."""
     items = items.select(F.col(id_column).cast("string"), F.col(text_column).cast("string")).toDF("item", "text")
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     count = size // block_bytes + 1
-    for number in range(count):
-        yield items.where(F.pmod(F.xxhash64("item", "text"), F.lit(count)) == number).collect()
+    return [items.where(F.pmod(F.xxhash64("item", "text"), F.lit(count)) == number) for number in range(count)]
 
 
 def find_benchmark_text(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -100,8 +114,8 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, id_column: str = "doc
     item has too (an item of fewer words must occur whole), ``item_ids`` has those
     items as sorted text, and ``hits`` the stretches: word numbers ``first`` to
     ``last`` and code points ``start`` to ``end``, ends exclusive.  With more test
-    items than ``block_bytes`` the texts are read once per block of items, and then
-    stretches from different blocks may overlap.
+    items than ``block_bytes`` the texts are read once per block of items, with the
+    same result.
 
     Null and empty texts have no words and no hits, as have null and empty items.
     An item with a null id marks words but is not named.  Repeated rows come out as
@@ -109,7 +123,7 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, id_column: str = "doc
     not read.
     """
     texts = keyed_texts(docs, id_column, text_column)
-    blocks = list(_blocks(items, item_id_column, item_text_column, block_bytes))
+    blocks = _blocks(items, item_id_column, item_text_column, block_bytes)
     if len(blocks) == 1:
         found = _scan(texts, blocks[0], window)
     else:
@@ -120,12 +134,11 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, id_column: str = "doc
         for block in blocks[1:]:
             parts = parts.union(_scan(rows, block, window))
         found = parts.groupBy("key").agg(
-            F.first("n_words").alias("n_words"), F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"),
+            F.first("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"),
             F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"))
-        found = found.withColumn("key", F.get_json_object("key", "$.key"))
-    # Stretches are in order of their first word; each adds what lies beyond those before it.
-    hit_words = F.expr("aggregate(hits, named_struct('n', 0L, 'at', 0L), (s, h) -> named_struct("
-                       "'n', s.n + greatest(0L, h.last - greatest(h.first, s.at)), 'at', greatest(s.at, h.last)), s -> s.n)")
+        found = found.withColumn("key", F.get_json_object("key", "$.key")).withColumn(
+            "hits", F.pandas_udf(merged_stretches, HITS)("hits.first", "hits.last", "hits.start", "hits.end"))
+    hit_words = F.expr("aggregate(hits, 0L, (n, hit) -> n + hit.last - hit.first)")
     found = found.select("key", "n_words", hit_words.alias("n_hit"), "item_ids", "hits")
     return restore_key(found, docs, id_column)
 
@@ -146,8 +159,8 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, text_column: str = "tex
     return clean
 
 
-def _hit_column(docs: DataFrame, items: list[Row], text_column: str, window: int):
-    shared = docs.sparkSession.sparkContext.broadcast([tuple(i) for i in items])
+def _hit_column(docs: DataFrame, items: DataFrame, text_column: str, window: int):
+    shared = docs.sparkSession.sparkContext.broadcast([tuple(i) for i in items.collect()])
 
     @F.pandas_udf("boolean")
     def hit(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
