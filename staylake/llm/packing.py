@@ -4,18 +4,19 @@ Sequences come in several context sizes.  A document is routed to the smallest
 size that holds it (longer ones are first cut into full windows of the largest
 size), each window is then filled up with the longest shorter pieces that still
 fit, and the last gap is closed by cutting a piece.  Every window is therefore
-exactly full, but for one at the end of each input partition.  Sequences of one
-size are gathered into steps that all hold the same number of tokens.
+exactly full, but for one at the end of each input partition.  Sequences are then
+gathered into steps that all hold the same number of tokens, but for the last of each
+partition; the sequences of a step have one size as far as possible, since those cost
+the same to train on.
 
 Packing runs inside each input partition and needs no shuffle: a partition is
-read as a stream, and at most ``BUFFER_TOKENS`` and one text wait for a window.
+read as a stream, and at most ``BUFFER_TOKENS``, one step and one text wait.
 """
 
 from __future__ import annotations
 
 import bisect
 import os
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -103,7 +104,7 @@ class Packer:
         self.base = partition << PARTITION_BITS
         self.pool: list[tuple[int, int, int, int]] = []
         self.held = self.order = self.sequences = self.steps = 0
-        self.step_of: dict[int, list[int]] = defaultdict(lambda: [0, 0])
+        self.ready: list[tuple[int, list[tuple]]] = []
 
     def add(self, length: int, document: int, start: int) -> None:
         bisect.insort(self.pool, (length, self.order, document, start))
@@ -120,31 +121,45 @@ class Packer:
         self.held -= length
         return length, order, document, start
 
-    def step(self, window: int) -> int:
-        """The step of the next sequence of this size; each step holds ``step_tokens``."""
-        slot = self.step_of[window]
-        if slot[1] == 0:
-            slot[:] = self.base + self.steps, max(1, self.step_tokens // window)
-            self.steps += 1
-        slot[1] -= 1
-        return slot[0]
-
-    def window(self) -> Iterator[tuple]:
-        """One sequence: the longest waiting piece, then what fills its window."""
+    def window(self) -> tuple[int, list[tuple]]:
+        """The size and pieces of one sequence: the longest waiting piece, then what fills its window."""
         longest = min(self.pool[-1][0], self.windows[-1])
         size = self.windows[bisect.bisect_left(self.windows, longest)]
         while size > self.held and size > self.windows[0]:
             size = self.windows[self.windows.index(size) - 1]
-        sequence, step, offset = self.base + self.sequences, self.step(size), 0
-        self.sequences += 1
+        pieces, offset = [], 0
         while offset < size and self.pool:
             length, _, document, start = self.take(size - offset)
-            yield document, start, length, sequence, offset, size, step
+            pieces.append((document, start, length, self.base + self.sequences, offset, size))
             offset += length
+        self.sequences += 1
+        return size, pieces
+
+    def step(self, sequences: list[tuple[int, list[tuple]]]) -> Iterator[tuple]:
+        """The pieces of some sequences, with the number of their step."""
+        for _, pieces in sequences:
+            yield from (piece + (self.base + self.steps,) for piece in pieces)
+        self.steps += 1
 
     def drain(self, keep: int) -> Iterator[tuple]:
+        """Whole steps until at most ``keep`` tokens wait for a window; with 0, also the short last step.
+
+        Larger windows come first.  Each size divides those before it, so steps end
+        exactly where sequences do.
+        """
         while self.pool and self.held > keep:
-            yield from self.window()
+            self.ready.append(self.window())
+        self.ready.sort(key=lambda sequence: -sequence[0])
+        step, filled = [], 0
+        for sequence in self.ready:
+            if step and filled + sequence[0] > self.step_tokens:
+                yield from self.step(step)
+                step, filled = [], 0
+            step.append(sequence)
+            filled += sequence[0]
+        if not keep:
+            yield from self.step(step)
+        self.ready = step if keep else []
 
 
 SCHEMA = ("start long, length long, token_ids binary, doc_tokens long, sequence_id long, "
@@ -159,7 +174,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, id_column
     ``token_ids`` holds the piece's ids as little-endian unsigned 32-bit integers,
     ``start`` counts the document's ids before it, ``offset`` is its place in the
     sequence ``sequence_id`` of ``window_tokens`` tokens, and ``step_id`` names the
-    training step.  Each document ends with ``end_id``, so null and empty texts give
+    training step, whose windows add up to ``step_tokens``.  Each document ends with ``end_id``, so null and empty texts give
     one piece of one token.  Repeated rows are packed once each, null ids are kept,
     an empty table gives no rows, and other columns are not read.
 
