@@ -4,12 +4,16 @@ One pass stores the hash of every prefix of a text.  From these arrays the hash
 span follows by subtraction, so spans are compared in constant time and the longest
 common extension of two places is found by binary search.  A fingerprint samples the
 hashes of all spans of a fixed length, which makes fingerprints comparable.
+
+Long texts are hashed in blocks.  The hash of a span does not depend on its place, so
+results are the same, and the tables of powers stay small.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -24,6 +28,7 @@ PRIME = (1 << 31) - 1
 BASES = (911382323, 972663749)
 SPAN = 16
 SIZE = 64
+BLOCK = 1 << 20
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -51,19 +56,20 @@ POWERS = PowerTable()
 
 
 class PrefixHashes:
-    """Prefix hashes of one text (an array of code points) under one or two bases."""
+    """Prefix hashes of one text (an array of code points) under both bases."""
 
-    def __init__(self, points: np.ndarray, bases: int = 2):
+    def __init__(self, points: np.ndarray):
         self.size = len(points)
-        tables = POWERS.upto(self.size + 1)[:bases]
+        tables = POWERS.upto(self.size + 1)
         values = points.astype(np.uint64) + np.uint64(1)
         self.inverse = [inverse for _, inverse in tables]
-        self.prefix = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers[:self.size] % PRIME) % PRIME])
+        self.prefix = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers[:self.size] % PRIME) % PRIME]).astype(np.uint32)
                        for powers, _ in tables]
 
     def spans(self, starts: np.ndarray | int, length: int, base: int = 0) -> np.ndarray:
         """Hashes of the spans of ``length`` from each start; equal spans have equal hashes."""
         prefix = self.prefix[base]
+        # Two numbers of 31 bits still add up to 32.
         return (prefix[starts + length] + PRIME - prefix[starts]) % PRIME * self.inverse[base][starts] % PRIME
 
     def same(self, at: int, other: PrefixHashes, there: int, length: int) -> bool:
@@ -83,8 +89,13 @@ def points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
 
 
-def fingerprint(hashes: PrefixHashes, span: int = SPAN, size: int = SIZE) -> np.ndarray:
-    """The ``size`` smallest scrambled hashes of all spans; a shorter text is one span."""
+def hashed_blocks(text: np.ndarray, span: int = SPAN, block: int = BLOCK) -> Iterator[PrefixHashes]:
+    """Prefix hashes of a text, a block at a time; each goes on for ``span - 1`` characters, so that no span is cut."""
+    for at in range(0, max(1, len(text) - span + 1), block):
+        yield PrefixHashes(text[at:at + block + span - 1])
+
+
+def _smallest(hashes: PrefixHashes, span: int, size: int) -> np.ndarray:
     length = min(span, hashes.size)
     found = hashes.spans(np.arange(hashes.size - length + 1), length) + np.uint64(length < span)
     found = found * np.uint64(0x9E3779B97F4A7C15)
@@ -98,6 +109,20 @@ def fingerprint(hashes: PrefixHashes, span: int = SPAN, size: int = SIZE) -> np.
     return np.unique(found)[:size].astype(np.uint32)
 
 
+def fingerprint(blocks: list[PrefixHashes], span: int = SPAN, size: int = SIZE) -> np.ndarray:
+    """The ``size`` smallest scrambled hashes of all spans; a shorter text is one span."""
+    return np.unique(np.concatenate([_smallest(b, span, size) for b in blocks]))[:size]
+
+
+def common_start(one: list[PrefixHashes], other: list[PrefixHashes], block: int = BLOCK) -> int:
+    """How many characters two texts share from their start."""
+    for number, (a, b) in enumerate(zip(one, other)):
+        shared = a.extension(0, b, 0)
+        if shared < block:
+            break
+    return number * block + shared
+
+
 def likeness(one: np.ndarray, other: np.ndarray, size: int = SIZE) -> float:
     """The estimated share of spans that two texts have in common, 0 to 1 (Dice coefficient)."""
     union = np.union1d(one, other)[:size]
@@ -109,13 +134,25 @@ def as_hex(values: np.ndarray) -> str:
     return values.astype(">u4").tobytes().hex()
 
 
-def compare_with_edit(text: str, after: str, marks: np.ndarray, marks_after: np.ndarray) -> tuple:
-    """Replace a text's last quarter by the start of the next text and compare fingerprints."""
-    quarter = len(text) // 4
-    edited = text[:len(text) - quarter] + after[:quarter]
-    marks_edited = fingerprint(PrefixHashes(points(edited), 1))
-    return (len(text), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(), as_hex(marks),
-            as_hex(marks_edited), likeness(marks, marks_edited), likeness(marks, marks_after))
+@dataclass
+class Document:
+    """A text with the prefix hashes of its blocks and its fingerprint."""
+
+    key: str | None
+    text: str
+
+    def __post_init__(self):
+        self.blocks = list(hashed_blocks(points(self.text)))
+        self.marks = fingerprint(self.blocks)
+
+
+def compare_with_edit(doc: Document, after: Document) -> tuple:
+    """Replace a text's last quarter by the start of the next text and compare the two."""
+    text, quarter = doc.text, len(doc.text) // 4
+    edited = Document(None, text[:len(text) - quarter] + after.text[:quarter])
+    return (doc.key, len(text), hashlib.sha256(edited.text.encode("utf-8", "surrogatepass")).hexdigest(), as_hex(doc.marks),
+            as_hex(edited.marks), likeness(doc.marks, edited.marks), likeness(doc.marks, after.marks),
+            common_start(doc.blocks, edited.blocks))
 
 
 def _in_order(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -139,7 +176,7 @@ def _in_order(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     ).otherwise(F.array(F.struct("part", F.lit(True).alias("own"))))
     placed = ranked.join(F.broadcast(heads), "part").select("id", "rank", "text", F.explode(places).alias("place"))
     return (placed.select(F.col("id").cast("string").alias("key"), "id", "rank", "text", "place.*")
-            .repartition(parts // 2, "part").sortWithinPartitions("part", F.desc("own"), "rank", "id", "text")
+            .repartitionById(parts, F.col("part").cast("int")).sortWithinPartitions("part", F.desc("own"), "rank", "id", "text")
             .select("key", "text", "part", "own"))
 
 
@@ -149,8 +186,9 @@ def fingerprint_edits(docs: DataFrame, id_column: str = "doc_id", text_column: s
     The edited text has its last quarter replaced by as many characters (or all) of
     the next document in order of id; the last document is followed by the first.
     Returns ``(id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
-    near_edited, near_next)``, the last two being the likeness, 0 to 1, of the
-    fingerprint to those of the edited text and of the next document.
+    near_edited, near_next, n_unchanged)``: the likeness, 0 to 1, of the fingerprint
+    to those of the edited text and of the next document, and the number of characters
+    before the first one that the edit changed.
 
     Ids must be numbers; null ids come first, and repeated ids go by text.  Null texts
     are empty, and empty texts are like each other only.  A single document follows
@@ -163,14 +201,14 @@ def fingerprint_edits(docs: DataFrame, id_column: str = "doc_id", text_column: s
             for key, text, own in zip(batch["key"], map(as_text, batch["text"]), batch["own"], strict=True):
                 if last is None and not own:
                     continue
-                marks = fingerprint(PrefixHashes(points(text), 1))
+                doc = Document(key, text)
                 if last is not None:
-                    rows.append((last[0], *compare_with_edit(last[1], text, last[2], marks)))
-                last = (key, text, marks) if own else None
-            yield pd.DataFrame(rows, columns=["key", "n_chars", "edited_sha256", "fingerprint",
-                                              "edited_fingerprint", "near_edited", "near_next"])
+                    rows.append(compare_with_edit(last, doc))
+                last = doc if own else None
+            yield pd.DataFrame(rows, columns=["key", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+                                              "near_edited", "near_next", "n_unchanged"])
 
     found = _in_order(docs, id_column, text_column).mapInPandas(
         run, "key string, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-             "near_edited double, near_next double")
+             "near_edited double, near_next double, n_unchanged long")
     return restore_key(found, docs, id_column)
