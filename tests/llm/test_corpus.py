@@ -109,6 +109,7 @@ def test_benchmark_words_equal_brute_force(spark, docs, block_bytes):
         got = results[row.doc_id]
         assert (got.n_words, got.n_hit, list(got.item_ids)) == (len(text), len(hit), sorted(named))
         covered = {w for h in got.hits for w in range(h["first"], h["last"])}
+        assert len(got.hits) == sum(w - 1 not in hit for w in hit)
         assert covered == hit and all(split(row.text[h.start:h.end]) == text[h.first:h["last"]] for h in got.hits)
     clean = decontaminate.drop_contaminated(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"),
                                             block_bytes=block_bytes)
@@ -133,6 +134,19 @@ def test_packing_keeps_every_token_once(docs):
     assert len(short) <= docs.rdd.getNumPartitions() * 8 and set(short) <= {packing.WINDOWS[0]}
 
 
+def test_training_steps_hold_equal_numbers_of_tokens(spark, monkeypatch):
+    monkeypatch.setattr(packing, "BUFFER_TOKENS", 1 << 14)
+    texts = [" ".join(words(i, 20 + i * i % 3000)) for i in range(120)]
+    rows = packing.pack_documents(table(spark, texts).repartition(3), step_tokens=8192).collect()
+    steps = {}
+    for sequence, window, step in {(r.sequence_id, r.window_tokens, r.step_id) for r in rows}:
+        steps.setdefault(step, []).append(window)
+    assert len({r.sequence_id for r in rows}) == sum(map(len, steps.values()))
+    short = [step for step, windows in steps.items() if sum(windows) != 8192]
+    assert len(steps) > 12 and len({step >> packing.PARTITION_BITS for step in short}) == len(short)
+    assert all(sum(steps[step]) < 8192 for step in short)
+
+
 def test_word_ids_equal_the_tokenizer():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     ids, tokenizer = packing.WordIds(path, capacity=8), Tokenizer.from_file(path)
@@ -147,12 +161,32 @@ def test_prefix_hashes_compare_spans():
     assert a.same(4, b, 2, 5) and not a.same(0, b, 0, 3) and a.extension(len(one), b, 0) == 0
 
 
+@pytest.mark.parametrize("size", [0, 3, 16, 17, 64, 65, 700])
+def test_fingerprints_equal_plain_hashing(size):
+    text, base, prime = ("é" + " ".join(words(size, 200)))[:size], fingerprints.BASES[0], fingerprints.PRIME
+
+    def scrambled(run):
+        value = sum((ord(c) + 1) * pow(base, i, prime) for i, c in enumerate(run)) % prime + (len(run) < 16)
+        value = value * 0x9E3779B97F4A7C15 % 2**64
+        return (value ^ value >> 29) * 0xBF58476D1CE4E5B9 % 2**64 >> 32
+
+    expected = sorted({scrambled(text[i:i + 16]) for i in range(max(1, size - 15))})[:64]
+    for block in (1 << 20, 32):
+        blocks = list(fingerprints.hashed_blocks(fingerprints.points(text), block=block))
+        assert fingerprints.fingerprint(blocks).tolist() == expected
+        for at in range(0, size, 29):
+            changed = fingerprints.points(text[:at] + "#" + text[at + 1:])
+            assert fingerprints.common_start(blocks, list(fingerprints.hashed_blocks(changed, block=block)), block) == at
+
+
 def test_edited_texts_follow_the_next_document(docs):
     rows = fingerprints.fingerprint_edits(docs).collect()
     order = sorted(docs.collect(), key=lambda r: (r.doc_id is not None, r.doc_id or 0, r.text or ""))
     texts = [r.text or "" for r in order]
     edited = [t[:len(t) - len(t) // 4] + texts[(i + 1) % len(texts)][:len(t) // 4] for i, t in enumerate(texts)]
     assert sorted(r.edited_sha256 for r in rows) == sorted(hashlib.sha256(t.encode()).hexdigest() for t in edited)
+    unchanged = [len(os.path.commonprefix(pair)) for pair in zip(texts, edited, strict=True)]
+    assert sorted((r.n_chars, r.n_unchanged) for r in rows) == sorted(zip(map(len, texts), unchanged, strict=True))
     assert all(0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1 for r in rows)
     long = [r for r in rows if r.n_chars > 400 and r.n_chars != 5000]
     assert min(r.near_edited for r in long) > 0.5 > max(r.near_next for r in long if r.doc_id < 20)
