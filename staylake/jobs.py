@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.operators import cleaning, normalize, profiling, quality, sketches, versions
-from staylake.plans import incremental, kpis, layers, metrics, model, model_review, reviews
+from staylake.plans import forecast, incremental, kpis, layers, metrics, model, model_review, reviews
 from staylake.schemas import DATE_COLUMNS, SOURCE_TABLES
 from staylake.session import warehouse_root, workspace
 from staylake.sources.csv import export_csv, read_csv_inferred, read_csv_text
@@ -511,3 +511,8 @@ def cancellation_model_evaluation(spark: SparkSession, source_dir: str) -> DataF
     """How well each month's cancellations were foreseen by a model of that day's knowledge."""
     return model_review.review_by_month(read_table(spark, source_dir, "bookings"), read_table(spark, source_dir, "user_viewing"),
                                         read_table(spark, source_dir, "apartment_attributes"))
+
+
+def city_booking_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bookings each city may expect in the next twelve months, beside forecasts of the last twelve."""
+    return forecast.forecast_city_bookings(read_table(spark, source_dir, "bookings"), read_table(spark, source_dir, "apartment_attributes"))
