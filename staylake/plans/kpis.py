@@ -42,10 +42,18 @@ KPI_NAMES = (
 
 def average_listing_price(apartments: DataFrame) -> DataFrame:
     """Mean price of active listings by ISO week of creation, rounded half up to cents."""
-    active = filter_active(apartments)
-    return (active.groupBy(iso_week("listing_created_on").alias("week"))
-            .agg(F.sum("price").alias("s"), F.count("price").alias("n"))
-            .select("week", exact_mean_rounded(F.col("s"), F.col("n")).alias("average_listing_price")))
+    return mean_per_week(listing_prices(apartments), "average_listing_price")
+
+
+def listing_prices(apartments: DataFrame) -> DataFrame:
+    """``(week, s, n)``: sum and number of the prices of active listings by ISO week of creation."""
+    return (filter_active(apartments).groupBy(iso_week("listing_created_on").alias("week"))
+            .agg(F.sum("price").alias("s"), F.count("price").alias("n")))
+
+
+def mean_per_week(sums: DataFrame, name: str) -> DataFrame:
+    """The exact mean ``s / n`` of each week, rounded half up to 2 places."""
+    return sums.select("week", exact_mean_rounded(F.col("s"), F.col("n")).alias(name))
 
 
 def occupancy_rate(bookings: DataFrame, days_per_month: int = DAYS_PER_MONTH) -> DataFrame:
@@ -54,8 +62,17 @@ def occupancy_rate(bookings: DataFrame, days_per_month: int = DAYS_PER_MONTH) ->
     Not a true occupancy: it ignores nights, inventory and month length, and it
     may exceed 100.
     """
-    return (bookings.groupBy(F.month("checkin_date").cast("int").alias("month"))
-            .agg(F.count("booking_id").alias("n"))
+    return occupancy_of_months(checkin_months(bookings), days_per_month)
+
+
+def checkin_months(bookings: DataFrame) -> DataFrame:
+    """``(month, n)``: bookings by month of check-in."""
+    return bookings.groupBy(F.month("checkin_date").cast("int").alias("month")).agg(F.count("booking_id").alias("n"))
+
+
+def occupancy_of_months(counts: DataFrame, days_per_month: int = DAYS_PER_MONTH) -> DataFrame:
+    """``n / 30 * 100`` of each month, month ascending."""
+    return (counts
             .select("month", (F.col("n") / F.lit(days_per_month) * F.lit(100)).cast("double")
                     .alias("occupancy_rate"))
             .orderBy(F.col("month").asc_nulls_first()))
@@ -66,8 +83,16 @@ def popular_cities(bookings: DataFrame, attributes: DataFrame) -> DataFrame:
 
     A booking matching k attribute rows counts k times; unmatched bookings drop out.
     """
-    per_listing = (bookings.groupBy("apartment_id", iso_week("booking_date").alias("week"))
-                   .agg(F.count("booking_id").alias("n")))
+    return cities_of_listings(listing_weeks(bookings), attributes)
+
+
+def listing_weeks(bookings: DataFrame) -> DataFrame:
+    """``(apartment_id, week, n)``: bookings per listing and ISO week."""
+    return bookings.groupBy("apartment_id", iso_week("booking_date").alias("week")).agg(F.count("booking_id").alias("n"))
+
+
+def cities_of_listings(per_listing: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Bookings per listing and week summed by the city of every attribute row, most booked first."""
     cities = attributes.select(F.col("id").alias("apartment_id"), "cityname")
     return (per_listing.join(cities, "apartment_id", "inner")
             .groupBy("cityname", "week")
@@ -80,7 +105,12 @@ def top_listings(bookings: DataFrame, status: str = CONFIRMED) -> DataFrame:
 
     The sum is exact; a total that does not fit decimal(10,2) becomes NULL.
     """
-    return (revenue_by_listing_week(bookings, status)
+    return ranked_revenue(revenue_by_listing_week(bookings, status))
+
+
+def ranked_revenue(revenue: DataFrame) -> DataFrame:
+    """Revenue per listing and week in its warehouse type, highest first."""
+    return (revenue
             .select("apartment_id", "week",
                     F.col("revenue").try_cast("decimal(10,2)").alias("total_revenue"))
             .orderBy(F.col("total_revenue").desc_nulls_last()))
@@ -103,12 +133,15 @@ def bookings_per_user(bookings: DataFrame) -> DataFrame:
 def avg_booking_duration(bookings: DataFrame, status: str = CONFIRMED) -> DataFrame:
     """Mean stay ``|checkout - checkin|`` in days of confirmed bookings per ISO
     week of booking, rounded half up to 2 places, week ascending."""
+    return mean_per_week(stay_lengths(bookings, status), "avg_booking_duration").orderBy(F.col("week").asc_nulls_first())
+
+
+def stay_lengths(bookings: DataFrame, status: str = CONFIRMED) -> DataFrame:
+    """``(week, s, n)``: sum and number of the stays of confirmed bookings by ISO week of booking."""
     stay = F.abs(F.datediff("checkout_date", "checkin_date"))
     return (filter_confirmed(bookings, status=status)
             .groupBy(iso_week("booking_date").alias("week"))
-            .agg(F.sum(stay).alias("s"), F.count(stay).alias("n"))
-            .select("week", exact_mean_rounded(F.col("s"), F.col("n")).alias("avg_booking_duration"))
-            .orderBy(F.col("week").asc_nulls_first()))
+            .agg(F.sum(stay).alias("s"), F.count(stay).alias("n")))
 
 
 def qualifying_repeat_days(bookings: DataFrame, window_days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
@@ -117,8 +150,17 @@ def qualifying_repeat_days(bookings: DataFrame, window_days: int = REPEAT_WINDOW
     A user's date d qualifies when the user has another row on d, or when the
     user's next later booking date is at most ``window_days`` after d.
     """
-    days = (bookings.filter(F.col("booking_date").isNotNull() & F.col("user_id").isNotNull())
-            .groupBy("user_id", "booking_date").agg(F.count(F.lit(1)).alias("rows_that_day")))
+    known = F.col("booking_date").isNotNull() & F.col("user_id").isNotNull()
+    return repeat_days(user_days(bookings.filter(known)), window_days)
+
+
+def user_days(bookings: DataFrame) -> DataFrame:
+    """``(user_id, booking_date, rows_that_day)``."""
+    return bookings.groupBy("user_id", "booking_date").agg(F.count(F.lit(1)).alias("rows_that_day"))
+
+
+def repeat_days(days: DataFrame, window_days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
+    """``qualifying_repeat_days`` from the output of ``user_days`` without null users and dates."""
     nxt = with_neighbor(days, ["user_id"], ["booking_date"], "booking_date",
                         month_bucket("booking_date"), "next_date", "next")
     return nxt.filter((F.col("rows_that_day") >= 2)
@@ -129,8 +171,13 @@ def qualifying_repeat_days(bookings: DataFrame, window_days: int = REPEAT_WINDOW
 def repeat_customers(bookings: DataFrame, window_days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
     """Distinct users per ISO week whose next booking comes 0 to 30 days after a
     booking made that week; weeks with none are absent."""
-    return (qualifying_repeat_days(bookings, window_days)
-            .groupBy(iso_week("booking_date").alias("week"))
+    return repeat_users_per_week(qualifying_repeat_days(bookings, window_days)
+                                 .select("user_id", iso_week("booking_date").alias("week")))
+
+
+def repeat_users_per_week(weeks: DataFrame) -> DataFrame:
+    """Distinct users per week from rows of both, week ascending."""
+    return (weeks.groupBy("week")
             .agg(F.count_distinct("user_id").try_cast("int").alias("repeat_customers"))
             .orderBy(F.col("week").asc_nulls_first()))
 

@@ -70,7 +70,7 @@ class StageError(RuntimeError):
 STAGE_THREADS = 4
 
 
-def _each_table(names, work) -> tuple[list, dict[str, BaseException]]:
+def each_table(names, work) -> tuple[list, dict[str, BaseException]]:
     """Run ``work(name)`` for every table concurrently; results in input order,
     failures collected per table instead of stopping the others."""
     def guarded(name):
@@ -111,7 +111,7 @@ def extract_source_tables(sources: dict[str, DataFrame], landing: TableStore) ->
         n = _rows(obs)
         return StageResult(name, n, n, "written")
 
-    results, failures = _each_table(sources, extract)
+    results, failures = each_table(sources, extract)
     if failures:
         raise StageError("extract", failures, results)
     return results
@@ -135,7 +135,7 @@ def extract_in_slices(sources: dict[str, DataFrame], landing: TableStore, slices
         return landed.groupBy(F.lit(name).alias("table_name"), "slice").agg(
             F.min(key).alias("key_from"), F.max(key).alias("key_to"), F.count("*").alias("row_count"))
 
-    reports, failures = _each_table(sources, extract)
+    reports, failures = each_table(sources, extract)
     if failures:
         raise StageError("extract", failures, reports)
     return reduce(DataFrame.unionByName, reports)
@@ -151,7 +151,7 @@ def _type_landing(landing: TableStore, target: TableStore, stage: str, transform
         target.write(name, out)
         return StageResult(name, _rows(read_obs), _rows(write_obs), "written")
 
-    results, failures = _each_table(tables, load)
+    results, failures = each_table(tables, load)
     if failures:
         raise StageError(stage, failures, results)
     return results
@@ -190,7 +190,7 @@ def build_curated_layer(landing: TableStore, curated: TableStore,
     return _type_landing(landing, curated, "curated", curate_table, tables)
 
 
-def _empty_curated(spark: SparkSession, table: str) -> DataFrame:
+def empty_curated(spark: SparkSession, table: str) -> DataFrame:
     """The curated table of a source that has never had a row."""
     return curate_table(spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in SOURCE_COLUMNS[table])), table)
 
@@ -201,11 +201,11 @@ def build_presentation_layer(curated: TableStore, presentation: TableStore) -> l
     All seven tables are written first and then appear with one commit, so a failure
     or a stop at any point leaves all previous presentation tables in force.
     """
-    frames = {t: curated.read(t) if curated.exists(t) else _empty_curated(curated.spark, t) for t in SOURCE_TABLES}
+    frames = {t: curated.read(t) if curated.exists(t) else empty_curated(curated.spark, t) for t in SOURCE_TABLES}
     kpi_frames = compute_kpis(frames)
     counted = {t: _counted(df, f"kpi_{t}") for t, df in kpi_frames.items()}
     snapshot = new_snapshot_id()
-    _, failures = _each_table(counted, lambda t: presentation.stage(t, counted[t][0], snapshot=snapshot))
+    _, failures = each_table(counted, lambda t: presentation.stage(t, counted[t][0], snapshot=snapshot))
     if failures:
         raise StageError("presentation", failures, [])
     presentation.commit(snapshot)
