@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.operators import cleaning, normalize, profiling, quality, sketches, versions
-from staylake.plans import forecast, incremental, kpis, layers, metrics, model, model_review, reviews
+from staylake.plans import forecast, incremental, kpis, layers, metrics, model, model_review, recommendations, reviews
 from staylake.schemas import DATE_COLUMNS, SOURCE_TABLES
-from staylake.session import warehouse_root, workspace
+from staylake.session import checkpoint_root, warehouse_root, workspace
 from staylake.sources.csv import export_csv, read_csv_inferred, read_csv_text
 from staylake.sources.store import TableStore
 from staylake.sources.tables import read_table, read_tables
@@ -516,3 +516,26 @@ def cancellation_model_evaluation(spark: SparkSession, source_dir: str) -> DataF
 def city_booking_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bookings each city may expect in the next twelve months, beside forecasts of the last twelve."""
     return forecast.forecast_city_bookings(read_table(spark, source_dir, "bookings"), read_table(spark, source_dir, "apartment_attributes"))
+
+
+def _events_and_offers(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    checkpoint_root(spark)
+    events = recommendations.listing_events(read_table(spark, source_dir, "user_viewing"), read_table(spark, source_dir, "bookings"))
+    return events.checkpoint(), recommendations.listings_on_offer(read_table(spark, source_dir, "apartments")).checkpoint()
+
+
+def listing_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten listings for each user to look at next, stored with the review that tells how well such lists foresee views."""
+    events, offered = _events_and_offers(spark, source_dir)
+    users = read_table(spark, source_dir, "user_viewing").where("user_id is not null").select("user_id").distinct()
+    store = TableStore(spark, f"{warehouse_root(spark)}/recommendations")
+    store.write_group({
+        "recommendation_review": recommendations.review_recommendations(events, offered),
+        "listing_recommendations": recommendations.recommend(events, users, recommendations.popular_listings(events, offered)),
+    })
+    return store.read("listing_recommendations")
+
+
+def recommendation_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Later views that recommendations from earlier events foresaw, beside those the most popular listings did."""
+    return recommendations.review_recommendations(*_events_and_offers(spark, source_dir))
