@@ -61,12 +61,11 @@ def city_monthly_occupancy(bookings: DataFrame, attributes: DataFrame, periods:
     offered = periods.select("apartment_id", parse_date_dayfirst("listed_from").alias("start"),
                              F.coalesce(parse_date_dayfirst("delisted_on"), last).alias("end"), F.lit(0), F.lit(1))
     stretches = covering(booked.union(offered), ["apartment_id"], ["booked", "offered"]).where("offered > 0")
-    per_listing = by_month(stretches).groupBy("apartment_id", "month").agg(
-        F.sum("days").alias("listed"), F.sum(F.when(F.col("booked") > 0, F.col("days")).otherwise(0)).alias("booked"))
     cities = attributes.where("cityname is not null").select(F.col("id").alias("apartment_id"), "cityname").distinct()
-    return (per_listing.join(cities, "apartment_id")
+    # Months are summed per city at once: one row for each listing and month would be many times the stretches.
+    return (by_month(stretches.join(cities, "apartment_id"))
             .groupBy("cityname", F.year("month").alias("year"), F.month("month").alias("month"))
-            .agg(F.sum("listed").alias("listed_nights"), F.sum("booked").alias("booked_nights"))
+            .agg(F.sum("days").alias("listed_nights"), F.sum(F.when(F.col("booked") > 0, F.col("days")).otherwise(0)).alias("booked_nights"))
             .withColumn("occupancy", F.col("booked_nights") / F.col("listed_nights")))
 
 

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
-from staylake.plans import metrics
+from staylake.plans import metrics, reviews
 
 
 def stays(spark, rows):
@@ -38,3 +38,18 @@ def test_a_very_long_stay_stays_cheap(spark):
     assert sorted((r.apartment_id, r.stays) for r in stretches) == [(0, 500), (1, 500), (7, 1)]
     assert metrics.listing_monthly_occupancy(table).agg(F.sum("booked_nights")).first()[0] == sum(
         (r.end - r.start).days for r in stretches)
+
+
+def test_city_occupancy_is_summed_per_city_at_once(spark):
+    # Listing 1 has two spellings of its city; listing 2 is on offer for 30 years.
+    table = stays(spark, [(1, 1, date(2024, 1, 30), date(2024, 2, 3), "confirmed"), (2, 2, date(2024, 2, 1), date(2024, 2, 3), "confirmed")])
+    attributes = spark.createDataFrame([(1, "Austin"), (1, "austin"), (1, "Austin"), (2, "Austin"), (3, None)], "id long, cityname string")
+    periods = spark.createDataFrame([(1, "2024-01-30", "2024-03-01"), (2, "2000-01-01", "2030-01-01")],
+                                    "apartment_id long, listed_from string, delisted_on string")
+    report = reviews.city_monthly_occupancy(table, attributes, periods)
+    found = {(r.cityname, r.year, r.month): (r.listed_nights, r.booked_nights) for r in report.collect()}
+    assert found["Austin", 2024, 1] == (33, 2) and found["Austin", 2024, 2] == (58, 4) and found["austin", 2024, 2] == (29, 2)
+    assert sum(city == "Austin" for city, _, _ in found) == 360 and len(found) == 362
+    # No step keeps a row for each listing and month.
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate [apartment_id" in line and "month" in line]
