@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from staylake.functions.dates import iso_date, parse_date_dayfirst
 from staylake.functions.flags import is_wishlisted
 from staylake.operators.versions import rank_key
+from staylake.session import checkpoint_root
 
 FEATURES = ["lead_days", "nights", "price", "pair_views", "pair_wishlisted", "user_views",
             "earlier_bookings", "bedrooms", "bathrooms"]
@@ -82,7 +83,10 @@ def booking_features(bookings: DataFrame, views: DataFrame, attributes: DataFram
     # A booking's own day is an event without a count, so that every booking finds its history.
     events = seen.union(b.select(*keys, F.lit(0), F.lit(0), F.lit(0))).union(
         b.where("booking_date is not null").select(*keys[:2], made, F.lit(0), F.lit(0), F.lit(1)))
-    events = events.where("user_id is not null and booking_date is not null")
+    checkpoint_root(bookings.sparkSession)
+    # Dates are read and events summed per day once, for both histories.
+    events = events.where("user_id is not null and booking_date is not null").groupBy(*keys).agg(
+        *(F.sum(c).alias(c) for c in ("views", "wished", "booked"))).checkpoint()
     listing = attributes.groupBy(F.col("id").alias("apartment_id")).agg(
         F.min("bedrooms").alias("bedrooms"), F.min("bathrooms").alias("bathrooms"))
     j = (b.join(_history(events, keys[:2], {"views": "pair_views", "wished": "pair_wishlisted"}), keys, "left")
@@ -104,7 +108,10 @@ def train_and_score(features: DataFrame, cutoff: str = "2023-07-01") -> DataFram
     p_canceled (the predicted probability of cancellation).
     """
     cut = F.lit(cutoff).cast("date")
-    labeled = features.withColumn("split", F.when(F.col("booking_date") < cut, "train").otherwise("test"))
+    checkpoint_root(features.sparkSession)
+    # Fitting reads the features many times, so they are worked out once and kept.
+    labeled = (features.select("booking_id", "booking_date", "canceled", *FEATURES)
+               .withColumn("split", F.when(F.col("booking_date") < cut, "train").otherwise("test")).checkpoint())
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw_features", handleInvalid="keep"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
