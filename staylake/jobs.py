@@ -16,7 +16,7 @@ from staylake.operators import cleaning, normalize, profiling, quality, sketches
 from staylake.plans import forecast, incremental, kpis, layers, metrics, model, model_review, recommendations, reviews
 from staylake.schemas import DATE_COLUMNS, SOURCE_TABLES
 from staylake.session import checkpoint_root, warehouse_root, workspace
-from staylake.sources.csv import export_csv, read_csv_inferred, read_csv_text
+from staylake.sources.csv import export_csv, has_line_breaks, read_csv_inferred, read_csv_text
 from staylake.sources.store import TableStore
 from staylake.sources.tables import read_table, read_tables
 
@@ -158,8 +158,9 @@ def normalize_booking_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 def export_cleaned_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bookings with repaired dates, exported as one CSV file and read back as text."""
     path = f"{workspace(spark, 'export')}/bookings.csv"
-    export_csv(normalize_booking_dates(spark, source_dir), path)
-    return read_csv_text(spark, path)
+    bookings = normalize_booking_dates(spark, source_dir)
+    export_csv(bookings, path)
+    return read_csv_text(spark, path, has_line_breaks(bookings))
 
 
 def normalize_viewing_dates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ keep all three apart:
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import or_
 
 from py4j.java_gateway import JavaObject
 from pyspark.errors import UnsupportedOperationException
@@ -130,9 +132,18 @@ def _restored(name: str) -> Column:
     return F.when(c.startswith(_EMPTY_MARKER), F.substring(c, 2, 2**31 - 1)).otherwise(c).alias(name)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read headered CSV with every column as text, empty text kept apart from NULL."""
-    df = spark.read.options(**READ_OPTIONS).csv(path)
+def has_line_breaks(df: DataFrame) -> bool:
+    """Whether any text of ``df`` has a line break."""
+    texts = [F.col(f"`{f.name}`") for f in df.schema.fields if f.dataType.typeName() == "string"]
+    return bool(texts) and not df.where(reduce(or_, (c.rlike("[\r\n]") for c in texts))).isEmpty()
+
+
+def read_csv_text(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """Read headered CSV with every column as text, empty text kept apart from NULL.
+
+    Without ``line_breaks`` inside values, many tasks share the reading of a large file.
+    """
+    df = spark.read.options(**READ_OPTIONS | {"multiLine": str(line_breaks).lower()}).csv(path)
     return df.select([_restored(c) for c in df.columns])
 
 

@@ -6,7 +6,7 @@ import pytest
 from staylake.operators.profiling import preview_rows
 from staylake.operators.slices import even_cuts, slice_conditions, with_slice
 from staylake.sources import jdbc
-from staylake.sources.csv import export_csv, read_csv_text
+from staylake.sources.csv import export_csv, has_line_breaks, read_csv_text
 from staylake.sources.jdbc import jdbc_options
 
 
@@ -93,3 +93,20 @@ def test_exported_file_reads_back_equal(spark):
         export_csv(frame, path)
     export_csv(frame.limit(0), f"{path}-empty")
     assert read_csv_text(spark, f"{path}-empty").columns == frame.columns
+
+
+def test_large_exported_file_is_read_by_many_tasks(spark):
+    # Made-up rows without line breaks, but with quotes, padding, commas and empty text.
+    rows = [(i, ["plain", "", None, ' "q", x ', "é" * 3000][i % 5]) for i in range(3000)]
+    frame = spark.createDataFrame(rows, "id long, note string").repartition(3)
+    path = os.path.join(tempfile.mkdtemp(prefix="export-"), "one.csv")
+    export_csv(frame, path)
+    assert not has_line_breaks(frame) and has_line_breaks(spark.createDataFrame([("a", None), (None, "b\rc")], "x string, y string"))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500k")
+    try:
+        back = read_csv_text(spark, path, has_line_breaks(frame))
+        assert back.rdd.getNumPartitions() > 4
+        assert sorted((int(r[0]), r[1]) for r in back.collect()) == rows
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
