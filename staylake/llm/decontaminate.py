@@ -1,8 +1,9 @@
 """Benchmark passages in documents, found with one Aho-Corasick automaton.
 
 Test items are cut into windows of consecutive words.  The automaton of all windows
-reads each text once, in normalised form (lower-cased words joined by one space);
-word positions lead back to code points of the original text.
+reads each text once, with one letter for each lower-cased word, so its memory grows
+with the words of the items and not with their characters.  Word positions lead back
+to code points of the original text.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -22,7 +24,7 @@ from staylake.session import checkpoint_root
 # The words that text.word_bytes finds, in the original text.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
-# Every Python worker holds an automaton of about 600 bytes for each byte of test items;
+# Every Python worker holds an automaton of about 120 bytes for each byte of test items;
 # more items than this are searched for in turn.
 BLOCK_BYTES = 1 << 20
 
@@ -30,21 +32,30 @@ HITS = "array<struct<first:long,last:long,start:long,end:long>>"
 SCHEMA = f"n_words long, hits {HITS}, item_ids array<string>"
 
 
+def _letter(number: int) -> str:
+    """A code point for a word; 0 stands for all words that no item has, and surrogates are left out."""
+    return chr(number + 1 if number < 0xD7FF else number + 0x801)
+
+
 def build_automaton(items: list[tuple], window: int):
-    """The automaton of all windows; a window's value is its word count and the items that hold it."""
+    """The automaton of all windows and the letters of their words; None without any.
+
+    A window's value is its word count and the items that hold it.
+    """
     from ahocorasick import Automaton
 
-    holders = defaultdict(set)
+    holders, letters = defaultdict(set), {}
     for item_id, text in items:
         words = word_bytes(encoded(text))
+        line = "".join(letters.setdefault(w, _letter(len(letters))) for w in words)
         for at in range(max(1, len(words) - window + 1) if words else 0):
-            holders[tuple(words[at:at + window])].add(item_id)
+            holders[line[at:at + window]].add(item_id)
     automaton = Automaton()
     for words, ids in holders.items():
-        automaton.add_word(f" {b' '.join(words).decode('latin-1')} ", (len(words), ids))
+        automaton.add_word(words, (len(words), ids))
     if holders:
         automaton.make_automaton()
-    return automaton if holders else None
+    return (automaton, letters) if holders else None
 
 
 def find_passages(text: str | None, automaton) -> tuple[int, list[tuple[int, int, int, int]], list[str]]:
@@ -53,12 +64,13 @@ def find_passages(text: str | None, automaton) -> tuple[int, list[tuple[int, int
     A stretch is ``(first, last, start, end)``: word numbers and code points, ends exclusive.
     """
     words = word_bytes(encoded(text))
-    line = b" %b " % b" ".join(words)
-    found = list(automaton.iter(line.decode("latin-1"))) if automaton and words else []
+    found = []
+    if automaton and words:
+        windows, letters = automaton
+        found = list(windows.iter("".join(map(letters.get, words, repeat("\0")))))
     if not found:
         return len(words), [], []
-    spaces = np.flatnonzero(np.frombuffer(line, dtype=np.uint8) == 32)
-    last = np.searchsorted(spaces, [end for end, _ in found])
+    last = np.array([end + 1 for end, _ in found])
     edges = np.zeros(len(words) + 1, dtype=np.int64)
     np.add.at(edges, last, -1)
     np.add.at(edges, last - [count for _, (count, _) in found], 1)

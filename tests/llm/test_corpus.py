@@ -365,3 +365,13 @@ def test_empty_tables(spark, docs):
     assert language.identify_language(none, language.train_language_model(none.withColumn("lang", none.key))).count() == 0
     assert urls.judge_urls(none.withColumnRenamed("text", "url"), []).count() == 0
     assert secrets.train_network(secrets.labelled_findings(none)) is None
+
+
+def test_benchmark_automaton_grows_with_words_not_characters():
+    # Made-up items; the same words are 40 times longer in the second table.
+    def nodes(stretch):
+        words = [f"w{i}" * stretch for i in range(500)]
+        windows, _ = decontaminate.build_automaton([(1, " ".join(words))], 10)
+        return windows.get_stats()["nodes_count"]
+
+    assert nodes(1) == nodes(40) < 5000
