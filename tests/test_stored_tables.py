@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from staylake.operators.versions import price_history
 from staylake.plans.incremental import RevenueTotals, price_history_table, update_price_history
 from staylake.plans.kpis import top_listings
+from staylake.sources.store import BucketedTable
 from staylake.streaming.viewing import SessionStreamJob, ViewingStreamJob, joined_sessions, session_pieces, PERIOD
 
 
@@ -108,3 +109,9 @@ def test_daily_viewers_from_bitmaps(spark):
     job.handle(views(spark, rows[3:]), 1)
     (day,) = job.result().collect()
     assert (day.active_users, day.views) == (5, 7)
+
+
+def test_rows_of_few_buckets_are_written_where_they_are(spark):
+    table = BucketedTable(spark, tempfile.mkdtemp(prefix="buckets-"), [], bucket_expr=F.col("part"))
+    table.replace_buckets(spark.range(0, 40, 1, 4).withColumn("part", F.lit(1)), [1])
+    assert len(table.read().inputFiles()) == 4 and table.read().count() == 40
