@@ -11,7 +11,7 @@ from staylake.operators.versions import price_history
 from staylake.plans.incremental import RevenueTotals, price_history_table, update_price_history
 from staylake.plans.kpis import top_listings
 from staylake.sources.store import BucketedTable
-from staylake.streaming.viewing import SessionStreamJob, ViewingStreamJob, joined_sessions, session_pieces, PERIOD
+from staylake.streaming.viewing import SessionStreamJob, ViewingStreamJob, daily_views, joined_sessions, session_pieces, PERIOD
 
 
 def rows_of(frame):
@@ -111,6 +111,13 @@ def test_daily_viewers_from_bitmaps(spark):
     assert (day.active_users, day.views) == (5, 7)
 
 
+def test_a_viewer_of_a_day_is_stored_as_one_small_row(spark):
+    seen = views(spark, [(u * 40_000, 1, "2024-01-01 10:00:00", "2024-01-01") for u in (1, 2, 2)]).withColumn(PERIOD, F.lit(0))
+    stored = daily_views(seen)
+    assert sorted((r.user_id, r.views) for r in stored.collect()) == [(40_000, 1), (80_000, 2)]
+    assert "binary" not in dict(stored.dtypes).values()
+
+
 def test_rows_of_few_buckets_are_written_where_they_are(spark):
     table = BucketedTable(spark, tempfile.mkdtemp(prefix="buckets-"), [], bucket_expr=F.col("part"))
     table.replace_buckets(spark.range(0, 40, 1, 4).withColumn("part", F.lit(1)), [1])
