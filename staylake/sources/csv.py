@@ -37,6 +37,9 @@ WRITE_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+# A file is read by one task, so a large part of a table becomes several files.
+FILE_ROWS = 250_000
+
 READ_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -66,8 +69,8 @@ def landing_text(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write headered CSV part files to ``path``, one per task."""
-    landing_text(df).write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+    """Write headered CSV part files of at most ``FILE_ROWS`` rows to ``path``."""
+    landing_text(df).write.mode(mode).options(**WRITE_OPTIONS, maxRecordsPerFile=FILE_ROWS).csv(path)
 
 
 def export_csv(df: DataFrame, path: str) -> None:

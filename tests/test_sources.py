@@ -5,8 +5,8 @@ import pytest
 
 from staylake.operators.profiling import preview_rows
 from staylake.operators.slices import even_cuts, slice_conditions, with_slice
-from staylake.sources import jdbc
-from staylake.sources.csv import export_csv, has_line_breaks, read_csv_text
+from staylake.sources import csv, jdbc
+from staylake.sources.csv import export_csv, has_line_breaks, read_csv_text, write_csv
 from staylake.sources.jdbc import jdbc_options
 
 
@@ -110,3 +110,11 @@ def test_large_exported_file_is_read_by_many_tasks(spark):
         assert sorted((int(r[0]), r[1]) for r in back.collect()) == rows
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_large_parts_of_a_table_become_several_landing_files(spark, monkeypatch):
+    monkeypatch.setattr(csv, "FILE_ROWS", 10)
+    path = f"{tempfile.mkdtemp(prefix='landing-')}/numbers"
+    write_csv(spark.range(0, 35, 1, 1), path)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 4
+    assert sorted(int(r.id) for r in read_csv_text(spark, path).collect()) == list(range(35))
