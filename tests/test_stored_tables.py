@@ -2,6 +2,7 @@
 All bookings, listings and views are made up for the tests."""
 
 import random
+import re
 import tempfile
 
 import pytest
@@ -85,6 +86,19 @@ def test_sessions_are_written_when_they_close(spark):
     assert job.finish().count() == 3
 
 
+def test_sessions_meet_late_views_day_by_day(spark):
+    stored = spark.createDataFrame([(1, "2024-01-01 23:50:00", "2024-01-03 00:10:00", 5), (1, "2024-01-01 10:00:00", "2024-01-01 10:00:00", 5),
+                                    (2, "2024-01-02 23:40:00", "2024-01-02 23:40:00", 5), (3, "2024-01-09 10:00:00", "2024-01-09 10:00:00", -1)],
+                                   "user_id long, start string, last string, part int").selectExpr(
+        "user_id", "cast(start as timestamp_ntz) session_start", "1L apartment_id", "cast(last as timestamp_ntz) last_view", "1L views", "part")
+    new = spark.createDataFrame([(1, "2024-01-02 12:00:00"), (1, "2024-01-01 10:31:00"), (2, "2024-01-03 00:10:00")],
+                                "user_id long, start string").selectExpr(
+        "user_id", "cast(start as timestamp_ntz) piece_start", "2L apartment_id", "cast(start as timestamp_ntz) last_view", "1L views")
+    hit = SessionStreamJob._touched_sessions(stored, new)
+    assert sorted((r.user_id, r.session_start.hour) for r in hit.collect()) == [(1, 23), (2, 23), (3, 10)]
+    assert re.search(r"day#\d+ = day#\d+", hit._jdf.queryExecution().optimizedPlan().toString())
+
+
 @pytest.mark.parametrize("days", [1, 30])
 def test_closed_sessions_equal_batch_in_any_order(spark, days):
     rng = random.Random(days)
