@@ -15,18 +15,16 @@ _TIME = r"( ([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?)?"
 _DAY_FIRST = r"^([0-9]{1,2})([/.-])([0-9]{1,2})\2([0-9]{4})" + _TIME + "$"
 _YEAR_FIRST = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _TIME + "$"
 _STRICT_DMY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_VIEW_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-5][0-9]:[0-5][0-9]$"
-_VIEW_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_VIEW_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-5][0-9]:[0-5][0-9])?$"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _ymd(year: Column, month: Column, day: Column) -> Column:
-    """A calendar date from text parts; an impossible date gives NULL."""
-    text = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.try_to_date(text, "yyyy-MM-dd")
+def _reordered(text: Column, pattern: str, date: str) -> Column:
+    """The date in text of this pattern, ``date`` naming its groups from year to day; an impossible one gives NULL."""
+    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, date).try_cast("date"))
 
 
 def iso_date(c: Column | str) -> Column:
@@ -36,17 +34,13 @@ def iso_date(c: Column | str) -> Column:
     Date and timestamp inputs are reduced to their calendar date.
     """
     t = F.trim(_col(c).cast("string"))
-    return F.when(t.rlike(_ISO_PREFIX), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
+    return F.when(t.rlike(_ISO_PREFIX), F.substring(t, 1, 10).try_cast("date"))
 
 
 def parse_date_strict(c: Column | str) -> Column:
     """Strict day-first reading: exactly ``d/M/yyyy`` (one or two digit day and
     month, four-digit year, nothing else) and a real calendar date, else NULL."""
-    t = F.trim(_col(c))
-    day = F.regexp_extract(t, _STRICT_DMY, 1)
-    month = F.regexp_extract(t, _STRICT_DMY, 2)
-    year = F.regexp_extract(t, _STRICT_DMY, 3)
-    return F.when(t.rlike(_STRICT_DMY), _ymd(year, month, day))
+    return _reordered(F.trim(_col(c)), _STRICT_DMY, "$3-$2-$1")
 
 
 def parse_date_dayfirst(c: Column | str) -> Column:
@@ -58,41 +52,22 @@ def parse_date_dayfirst(c: Column | str) -> Column:
     one text, so the first matching form decides; an impossible date is NULL.
     """
     t = F.trim(_col(c))
-    day_first = _ymd(
-        F.regexp_extract(t, _DAY_FIRST, 4),
-        F.regexp_extract(t, _DAY_FIRST, 3),
-        F.regexp_extract(t, _DAY_FIRST, 1),
-    )
-    year_first = _ymd(
-        F.regexp_extract(t, _YEAR_FIRST, 1),
-        F.regexp_extract(t, _YEAR_FIRST, 2),
-        F.regexp_extract(t, _YEAR_FIRST, 3),
-    )
-    return F.when(t.rlike(_DAY_FIRST), day_first).when(t.rlike(_YEAR_FIRST), year_first)
+    return F.coalesce(_reordered(t, _DAY_FIRST, "$4-$3-$1"), _reordered(t, _YEAR_FIRST, "$1-$2-$3"))
 
 
 def format_date_iso(c: Column | str) -> Column:
     """Render a date as ``yyyy-MM-dd`` text (NULL stays NULL)."""
-    return F.date_format(_col(c), "yyyy-MM-dd")
+    return _col(c).cast("date").cast("string")
 
 
 def view_time(c: Column | str) -> Column:
     """Timestamp of a view: ``yyyy-MM-dd HH:mm:ss`` is that time, ``yyyy-MM-dd``
     alone its midnight; any other text or NULL has no view time.
 
-    Built with ``try_make_timestamp_ntz`` so the result never depends on the
-    session time zone.
+    Read as a time without a zone, so the result never depends on the session time zone.
     """
     t = F.trim(_col(c))
-    d = F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")
-    hms = F.when(t.rlike(_VIEW_TS), F.try_make_timestamp_ntz(
-        F.year(d), F.month(d), F.dayofmonth(d),
-        F.substring(t, 12, 2).cast("int"),
-        F.substring(t, 15, 2).cast("int"),
-        F.substring(t, 18, 2).cast("decimal(8,6)"),
-    ))
-    midnight = F.when(t.rlike(_VIEW_DAY), d.cast("timestamp_ntz"))
-    return F.coalesce(hms, midnight)
+    return F.when(t.rlike(_VIEW_TS), t.try_cast("timestamp_ntz"))
 
 
 def arrival_period(c: Column | str, days: int = 1) -> Column:

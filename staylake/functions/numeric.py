@@ -46,14 +46,10 @@ def _text_to_ntz(col: Column) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss[.ffffff]`` text (or ``T`` separator) to
     timestamp_ntz; anything else NULL."""
     t = F.trim(col)
-    pattern = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2}(\.[0-9]{1,6})?)$"
-    d = F.try_to_date(F.regexp_extract(t, pattern, 1), "yyyy-MM-dd")
-    return F.when(t.rlike(pattern), F.try_make_timestamp_ntz(
-        F.year(d), F.month(d), F.dayofmonth(d),
-        F.regexp_extract(t, pattern, 2).cast("int"),
-        F.regexp_extract(t, pattern, 3).cast("int"),
-        F.regexp_extract(t, pattern, 4).cast("decimal(8,6)"),
-    ))
+    pattern = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+    # A 60th second is the start of the next minute.
+    leap = F.regexp_replace(t, r":60(\.0+)?$", ":59").try_cast("timestamp_ntz") + F.make_dt_interval(secs=F.lit(1))
+    return F.when(t.rlike(pattern), F.coalesce(t.try_cast("timestamp_ntz"), leap))
 
 
 def exact_mean_rounded(total: Column, count: Column, scale: int = 2,

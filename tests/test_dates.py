@@ -1,6 +1,7 @@
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from staylake.functions.dates import (
     iso_date,
@@ -11,6 +12,7 @@ from staylake.functions.dates import (
     view_time,
 )
 from staylake.functions.flags import is_true
+from staylake.functions.numeric import to_warehouse_type
 
 
 def _one(spark, expr, values):
@@ -53,3 +55,13 @@ def test_iso_week_and_year_merge_years(spark):
 def test_flag_spellings(spark):
     got = _one(spark, is_true, ["True", "1", "False", "x", None, " yes ", "T", "FALSE", "0", "y"])
     assert got == [True, True, False, False, False, True, True, False, False, True]
+
+
+def test_landing_times_are_read_in_one_step(spark):
+    texts = {"2024-02-29 10:00:00": "2024-02-29 10:00:00", "2024-02-29T10:00:00.25": "2024-02-29 10:00:00.25",
+             "2024-12-31 23:59:60": "2025-01-01 00:00:00", "2024-02-30 10:00:00": None, "2024-02-29 24:00:00": None,
+             "2024-02-29 10:00": None, "2024-02-29": None}
+    times = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", to_warehouse_type(F.col("t"), "timestamp_ntz", StringType()).cast("string").alias("time"))
+    assert {r.t: r.time for r in times.collect()} == texts
+    assert "regexp_extract" not in times._jdf.queryExecution().optimizedPlan().toString().lower()
