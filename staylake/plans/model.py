@@ -35,10 +35,11 @@ FEATURES = ["lead_days", "nights", "price", "pair_views", "pair_wishlisted", "us
 
 
 def _history(events: DataFrame, keys: list[str], names: dict[str, str]) -> DataFrame:
-    """Sums of the named event counts over all days before each day of the same keys."""
+    """Sums of the named event counts over all days before each day asked for, of the same keys."""
     before = Window.partitionBy(*keys).orderBy("booking_date").rowsBetween(Window.unboundedPreceding, -1)
-    daily = events.groupBy(*keys, "booking_date").agg(*(F.sum(c).alias(c) for c in names))
-    return daily.select(*keys, "booking_date", *(F.sum(c).over(before).alias(name) for c, name in names.items()))
+    daily = events.groupBy(*keys, "booking_date").agg(*(F.sum(c).alias(c) for c in [*names, "asked"]))
+    sums = daily.select(*keys, "booking_date", "asked", *(F.sum(c).over(before).alias(name) for c, name in names.items()))
+    return sums.where("asked > 0").drop("asked")
 
 
 def _day(name: str) -> Column:
@@ -47,7 +48,7 @@ def _day(name: str) -> Column:
 
 def recorded_views(views: DataFrame) -> DataFrame:
     """Views dated by the day on which they were known: late ones count from their arrival."""
-    return views.withColumn("viewed_at", F.greatest(_day("viewed_at"), F.to_date("ingested_at")).cast("string"))
+    return views.withColumn("viewed_at", F.greatest(_day("viewed_at"), F.to_date("ingested_at")))
 
 
 def is_canceled(status: str) -> Column:
@@ -77,16 +78,18 @@ def booking_features(bookings: DataFrame, views: DataFrame, attributes: DataFram
         F.when(known, F.col("total_price").cast("double")).alias("price"),
         is_canceled("booking_status").cast("double").alias("canceled"))
     keys = ["user_id", "apartment_id", "booking_date"]
-    seen = views.select("user_id", "apartment_id", _day("viewed_at").alias("booking_date"), F.lit(1).alias("views"),
-                        F.coalesce(is_wishlisted().cast("int"), F.lit(0)).alias("wished"), F.lit(0).alias("booked"))
+    viewed = F.col("viewed_at") if dict(views.dtypes)["viewed_at"] == "date" else _day("viewed_at")
+    seen = views.select("user_id", "apartment_id", viewed.alias("booking_date"), F.lit(1).alias("views"),
+                        F.coalesce(is_wishlisted().cast("int"), F.lit(0)).alias("wished"), F.lit(0).alias("booked"), F.lit(0).alias("asked"))
     made = F.greatest("booking_date", "written") if recorded else F.col("booking_date")
     # A booking's own day is an event without a count, so that every booking finds its history.
-    events = seen.union(b.select(*keys, F.lit(0), F.lit(0), F.lit(0))).union(
-        b.where("booking_date is not null").select(*keys[:2], made, F.lit(0), F.lit(0), F.lit(1)))
+    events = seen.union(b.select(*keys, F.lit(0), F.lit(0), F.lit(0), F.lit(1))).union(
+        b.where("booking_date is not null").select(*keys[:2], made, F.lit(0), F.lit(0), F.lit(1), F.lit(0)))
     checkpoint_root(bookings.sparkSession)
     # Dates are read and events summed per day once, for both histories.
-    events = events.where("user_id is not null and booking_date is not null").groupBy(*keys).agg(
-        *(F.sum(c).alias(c) for c in ("views", "wished", "booked"))).checkpoint()
+    # Those without a user or a date are left out afterwards, as a filter before would read every date twice.
+    events = events.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in ("views", "wished", "booked", "asked"))).checkpoint().where(
+        "user_id is not null and booking_date is not null")
     listing = attributes.groupBy(F.col("id").alias("apartment_id")).agg(
         F.min("bedrooms").alias("bedrooms"), F.min("bathrooms").alias("bathrooms"))
     j = (b.join(_history(events, keys[:2], {"views": "pair_views", "wished": "pair_wishlisted"}), keys, "left")

@@ -43,27 +43,39 @@ def _sums(rows: DataFrame, months: np.ndarray, weights: np.ndarray | None) -> np
 
     Without weights: the number of rows, of cancellations, and the sums and squares of all features.
     """
+    size = 1 + len(FEATURES)
+    # A curvature is symmetric, so half of it is enough.
+    upper = np.triu_indices(size)
+    width = 2 * size if weights is None else size + len(upper[0])
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = 0.0
+        total = np.zeros((len(months), width))
         for batch in batches:
+            if batch.empty:
+                continue
+            since, until = batch["since"].to_numpy(), batch["until"].to_numpy()
+            # Rows sorted by ``since`` leave out most months that learn from none of them.
+            some = slice(*np.searchsorted(months, [since.min(), until.max()]))
             x = np.column_stack([np.ones(len(batch)), batch[FEATURES].to_numpy(dtype=np.float64)])
             y = batch["canceled"].to_numpy(dtype=np.float64)[:, None]
-            learned = ((batch["since"].to_numpy()[:, None] <= months) & (months < batch["until"].to_numpy()[:, None])).astype(np.float64)
+            learned = ((since[:, None] <= months[some]) & (months[some] < until[:, None])).astype(np.float64)
             if weights is None:
-                total += np.hstack([learned.T @ np.hstack([x[:, :1], y, x[:, 1:]]), learned.T @ x[:, 1:] ** 2])
+                total[some] += np.hstack([learned.T @ np.hstack([x[:, :1], y, x[:, 1:]]), learned.T @ x[:, 1:] ** 2])
             else:
-                chance = 1 / (1 + np.exp(-np.clip(x @ weights.T, -500, 500)))
-                squares = (x[:, :, None] * x[:, None, :]).reshape(len(x), -1)
-                total += np.hstack([(learned * (chance - y)).T @ x, (learned * chance * (1 - chance)).T @ squares])
-        if np.ndim(total):
-            yield pd.DataFrame({"month": np.arange(len(months)), "total": list(total)})
+                chance = 1 / (1 + np.exp(-np.clip(x @ weights[some].T, -500, 500)))
+                squares = x[:, upper[0]] * x[:, upper[1]]
+                total[some] += np.hstack([(learned * (chance - y)).T @ x, (learned * chance * (1 - chance)).T @ squares])
+        yield pd.DataFrame({"month": np.arange(len(months)), "total": list(total)})
 
-    width = 2 + 2 * len(FEATURES) if weights is None else (1 + len(FEATURES)) * (2 + len(FEATURES))
     found = rows.select("since", "until", "canceled", *FEATURES).mapInPandas(run, "month int, total array<double>")
     result = np.zeros((len(months), width))
     for row in found.groupBy("month").agg(F.array(*(F.sum(F.get("total", i)) for i in range(width))).alias("total")).collect():
         result[row["month"]] = row["total"]
-    return result
+    if weights is None:
+        return result
+    curvature = np.zeros((len(months), size, size))
+    curvature[:, upper[0], upper[1]] = curvature[:, upper[1], upper[0]] = result[:, size:]
+    return np.hstack([result[:, :size], curvature.reshape(len(months), -1)])
 
 
 def fit_by_month(rows: DataFrame, months: list[int], penalty: float = 0.01, passes: int = 25) -> np.ndarray:
@@ -116,7 +128,8 @@ def review_by_month(bookings: DataFrame, views: DataFrame, attributes: DataFrame
     year = (month - 1 - F.pmod(month - 1, F.lit(12))) / 12
     judged = [m for m in months if (m - 1) // 12 > (months[0] - 1) // 12]
     rows = (features.drop("canceled").join(known_labels(bookings), "booking_id")
-            .withColumn("since", F.greatest("since", month + 1)).where("since < until").checkpoint())
+            .withColumn("since", F.greatest("since", month + 1)).where("since < until")
+            .sortWithinPartitions("since").checkpoint())
     weights = fit_by_month(rows, judged)
     models = bookings.sparkSession.createDataFrame(
         [(m, *w) for m, w in zip(judged, weights.tolist(), strict=True)],

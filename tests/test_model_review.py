@@ -11,7 +11,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from staylake import jobs
 from staylake.operators.evaluation import calibration, ranking_quality
 from staylake.plans import model_review
-from staylake.plans.model import FEATURES, booking_features, recorded_views
+from staylake.plans.model import FEATURES, _history, booking_features, recorded_views
 
 BOOKINGS = ("booking_id long, user_id long, apartment_id long, booking_date string, checkin_date string, checkout_date string, "
             "price double, booking_status string, written string")
@@ -67,6 +67,13 @@ def test_features_know_nothing_written_later(spark):
     assert found == {1: (5, 2, 10, 1, 0, 1, 0), 2: (0, 0, 0, 1, 0, 1, 1), 3: (0, 0, 30, 2, 1, 2, 1)}
 
 
+def test_histories_are_given_for_the_days_asked_for(spark):
+    events = spark.sql("SELECT * FROM VALUES (7L, date'2024-01-01', 2L, 0L), (7L, date'2024-01-03', 1L, 1L), (7L, date'2024-01-05', 4L, 0L), "
+                       "(8L, date'2024-01-05', 4L, 1L) AS e(user_id, booking_date, views, asked)")
+    found = _history(events, ["user_id"], {"views": "user_views"})
+    assert sorted((r.user_id, r.booking_date.day, r.user_views) for r in found.collect()) == [(7, 3, 2), (8, 5, None)]
+
+
 def test_monthly_fits_equal_single_fits(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(900, len(FEATURES))) * 10.0 ** np.arange(-2, len(FEATURES) - 2) + 3
