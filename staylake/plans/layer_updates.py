@@ -111,6 +111,8 @@ class UpdatedLayers:
             kind = rows.schema[ARRIVALS[table]].dataType
             same = arrival.between(F.lit(first).cast(kind), F.lit(last).cast(kind))
             archived = archived.where(same | arrival.isNull() if undated else same)
+        elif rows.isEmpty():
+            return rows
         return rows.subtract(archived)
 
     def _update_kpis(self, extract: int) -> None:
@@ -134,8 +136,10 @@ class UpdatedLayers:
         if failures:
             raise StageError("sums", failures, [])
         sums = dict(found)
+        days = sums["user_days"].where("user_id is not null and booking_date is not null")
         users = self.curated["bookings"].read([extract]).select("user_id").distinct()
-        days = sums["user_days"].where("user_id is not null and booking_date is not null").join(users, "user_id", "left_semi")
+        if taken:
+            days = days.join(users, "user_id", "left_semi")
         repeats = kpis.repeat_days(days).select("user_id", iso_week("booking_date").alias("week")).distinct()
         if taken:
             repeats = repeats.unionByName(store.read("repeat_weeks").join(users, "user_id", "left_anti"))
@@ -171,6 +175,8 @@ class UpdatedLayers:
                 return *key, now.count(), *row_changes(now, before)
             table = getattr(self, layer)[name]
             changed = table.changed_since(state[key])
+            if not any(str(part) in state[key] for part in changed):
+                return *key, table.read().count(), table.read(changed).count(), 0  # new parts only add rows
             return *key, table.read().count(), *row_changes(table.read(changed), table.read(changed, state[key]))
 
         report, failures = each_table(state, compare)

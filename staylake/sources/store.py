@@ -25,6 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+# Stored tables are written once and kept, so they are packed more tightly than Spark's default.
+STORED = {"compression": "zstd"}
+
+
 def new_snapshot_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
@@ -73,7 +77,7 @@ class TableStore:
         snap = snapshot or new_snapshot_id()
         path = self.snapshot_path(table, snap)
         if writer is None:
-            df.write.mode("errorifexists").format(self.fmt).save(path)
+            df.write.mode("errorifexists").format(self.fmt).options(**STORED if self.fmt == "parquet" else {}).save(path)
         else:
             writer(df, path)
         return snap
@@ -208,7 +212,7 @@ class BucketedTable:
         # many, rows of a bucket are brought together, a large one for several writers.
         if len(touched) > self.FEW:
             with_bucket = with_bucket.hint("rebalance", F.col(self.BUCKET))
-        with_bucket.write.mode("errorifexists").partitionBy(self.BUCKET).parquet(data)
+        with_bucket.write.mode("errorifexists").options(**STORED).partitionBy(self.BUCKET).parquet(data)
         written = {int(s.getPath().getName().split("=")[1])
                    for s in self._fs.listStatus(self._Path(data))
                    if s.getPath().getName().startswith(f"{self.BUCKET}=")}

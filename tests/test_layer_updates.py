@@ -60,3 +60,15 @@ def test_row_changes_count_repeats(spark):
     b = spark.createDataFrame([(1, None), (3, "x")], "n int, t string")
     assert row_changes(a, b) == (2, 1)
     assert row_changes(a.limit(0), b.limit(0)) == (0, 0)
+
+
+def test_new_parts_are_counted_and_packed(spark, data_dir, monkeypatch):
+    sources = {t: rows for t, rows in read_tables(spark, f"{data_dir}/odd").items() if t in SOURCE_TABLES}
+    stored, compared = UpdatedLayers(spark, tempfile.mkdtemp(prefix="updates-")), []
+    before = stored.state()
+    stored.load(1, sources)
+    monkeypatch.setattr(layer_updates, "row_changes", lambda now, old: compared.append(now.columns) or row_changes(now, old))
+    changes = stored.changes_since(before)
+    # Rows of new parts have nothing to be compared with; only the seven KPI tables are.
+    assert len(compared) == 7 and all(rows == added and removed == 0 for _, _, rows, added, removed in changes)
+    assert all(".zstd." in f for f in stored.archive["bookings"].read().inputFiles() + stored.presentation.read("top_listings").inputFiles())
