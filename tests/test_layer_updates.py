@@ -62,8 +62,11 @@ def test_row_changes_count_repeats(spark):
     assert row_changes(a.limit(0), b.limit(0)) == (0, 0)
 
 
-def test_new_parts_are_counted_and_packed(spark, data_dir, monkeypatch):
-    sources = {t: rows for t, rows in read_tables(spark, f"{data_dir}/odd").items() if t in SOURCE_TABLES}
+def test_new_parts_are_counted_and_packed(spark, monkeypatch):
+    # Bookings made up for the test; the other tables are absent.
+    sources = {"bookings": spark.sql(
+        "SELECT id booking_id, id % 3 user_id, 1L apartment_id, '2024-01-03' booking_date, '2024-01-05' checkin_date, '2024-01-07' checkout_date, "
+        "2.50BD total_price, 'confirmed' booking_status, timestamp_ntz'2024-01-03 10:00:00' updated_at FROM range(9)")}
     stored, compared = UpdatedLayers(spark, tempfile.mkdtemp(prefix="updates-")), []
     before = stored.state()
     stored.load(1, sources)
